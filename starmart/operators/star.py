@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Fact rows with a NULL natural key cannot match; in a shuffle join they are
@@ -12,14 +12,21 @@ from pyspark.sql import functions as F
 NULL_KEY_SPREAD = 64
 
 
-def current_lookup(dim: DataFrame, keys: Sequence[str], sk: str) -> DataFrame:
-    """Distinct (natural key, surrogate key) pairs of a dimension's current rows.
+def current_lookup(dim: DataFrame, keys: Sequence[str], sk: str,
+                   sk_rule: Column | None = None) -> DataFrame:
+    """One (natural key, surrogate key) row per member with a current row.
 
     Rows with a NULL key part are dropped: NULL never matches a fact key.
-    Repeated current rows of one member collapse, so a lookup never adds rows.
+    Repeated current rows of one member collapse to one, so a lookup never
+    adds fact rows even when a stored history is defective; the key that
+    follows ``sk_rule`` (the dimension's key formula) is preferred, then the
+    greatest.
     """
-    return (dim.where(F.coalesce(F.col("is_current"), F.lit(False)))
-            .select(*keys, sk).dropna(how="any", subset=list(keys)).distinct())
+    current = (dim.where(F.coalesce(F.col("is_current"), F.lit(False)))
+               .dropna(how="any", subset=list(keys)))
+    follows_rule = (F.col(sk) == sk_rule) if sk_rule is not None else F.lit(True)
+    preferred = F.struct(F.coalesce(follows_rule, F.lit(False)), F.col(sk))
+    return current.groupBy(*keys).agg(F.max_by(F.col(sk), preferred).alias(sk))
 
 
 def lookup_join(fact: DataFrame, lookup: DataFrame, fact_keys: Sequence[str],

@@ -23,13 +23,19 @@ _NEVER = "9999-12-31 23:59:59.999999"
 
 def newest_first_order() -> Column:
     """Order of staged versions of one loan: latest ``last_updated`` (NULL lowest),
-    then the database feed before the API feed."""
+    then the database feed before the API feed, then (so that the choice is
+    reproducible) the greatest remaining row by column order."""
+    rest = [c for c in STAGED_COLUMNS if c not in ("loan_id", "last_updated", "source_system")]
     return F.struct(F.col("last_updated").isNotNull(), F.col("last_updated"),
-                    F.col("source_system") == F.lit("sqlserver"))
+                    F.col("source_system") == F.lit("sqlserver"), *rest)
 
 
 def latest_versions(staged: DataFrame) -> DataFrame:
-    """One row per loan id: its newest staged row (deleted rows take part)."""
+    """One row per loan id: its newest staged row (deleted rows take part).
+
+    ``max_by`` is an aggregate with a partial step, so a loan id repeated many
+    times is reduced before the shuffle.
+    """
     row = F.struct(*[c for c in STAGED_COLUMNS if c != "loan_id"])
     return (staged.groupBy("loan_id").agg(F.max_by(row, newest_first_order()).alias("_r"))
             .select("loan_id", "_r.*").select(*STAGED_COLUMNS))

@@ -192,7 +192,7 @@ def with_surrogate_keys(facts: DataFrame, dims: Mapping[str, DataFrame]) -> Data
     """
     out = facts
     for dim in FACT_LOAN_KEYS:
-        lookup = current_lookup(dims[dim.table], dim.keys, dim.sk)
+        lookup = current_lookup(dims[dim.table], dim.keys, dim.sk, dim.sk_expr())
         out = lookup_join(out, lookup, dim.fact_keys, dim.keys)
     return out.select(*FACT_LOAN_COLUMNS)
 
