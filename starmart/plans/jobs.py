@@ -463,3 +463,83 @@ def api_response_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 def api_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     return api.schema_drift(api.classify(_tables(spark, folder).api_responses()))
+
+
+# -- streams ------------------------------------------------------------------------
+
+def _stream_to_end(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_api_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Endpoint responses streamed into the raw API table kept current per loan id."""
+    from starmart.streaming import ingest
+    t = _tables(spark, folder)
+    mart = _mart(spark, "stream-api")
+    _stream_to_end(ingest.ingest_responses(spark, t.path("api_responses"), mart.store,
+                                           f"{mart.store.root}/_checkpoints/api_ingest"))
+    return mart.table(ingest.API_RECORDS)
+
+
+def stream_db_feed_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The database feed streamed into a table of the newest row per loan id."""
+    from starmart.streaming import ingest
+    t = _tables(spark, folder)
+    mart = _mart(spark, "stream-db")
+    _stream_to_end(ingest.keep_latest_rows(spark, t.path("sqlsrv_loan_data"), mart.store,
+                                           f"{mart.store.root}/_checkpoints/db_latest"))
+    return mart.table(ingest.DB_LATEST)
+
+
+def stream_daily_updates_with_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming count of loan updates per day, each day closed after a lateness allowance."""
+    from starmart.streaming import ingest
+    t = _tables(spark, folder)
+    mart = _mart(spark, "stream-daily")
+    _stream_to_end(ingest.count_daily_updates(spark, t.path("sqlsrv_loan_data"), mart.store,
+                                              f"{mart.store.root}/_checkpoints/daily"))
+    stored = mart.table(ingest.DAILY_UPDATES)
+    if stored is None:
+        return spark.createDataFrame([], "day date, n_updates bigint")
+    return stored
+
+
+# -- risk ------------------------------------------------------------------------------
+
+def default_risk_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of charge-off for each live loan still being repaid."""
+    from starmart.plans import risk
+    return risk.score_current_loans(_tables(spark, folder).staging_prev())
+
+
+# -- reruns and restarts ------------------------------------------------------------------
+
+def load_mart_rerun_noop(spark: SparkSession, folder: str,
+                         second_run_ts: str = "2025-07-02 02:00:00") -> DataFrame:
+    """The same incremental load run twice; returns the second run's audit rows."""
+    t = _tables(spark, folder)
+    mart = _mart(spark, "rerun")
+    mart.adopt(t.staging_prev(), t.customer_prev(), t.audit_prev(), PRIOR_RUN_TS)
+    mart.load(t.db_feed(), t.api_feed(), RUN_TS)
+    second = mart.load(t.db_feed(), t.api_feed(), second_run_ts)
+    return _audit_rows(mart, second)
+
+
+def load_mart_restart_after_failure(spark: SparkSession, folder: str,
+                                    stop_after: str = loans.CUSTOMER.table) -> DataFrame:
+    """An incremental load stopped after ``stop_after``, then run again to the end.
+
+    Returns the final loan fact, which equals that of an uninterrupted run.
+    """
+    from starmart.plans.load import LoadInterrupted
+    t = _tables(spark, folder)
+    mart = _mart(spark, "restart")
+    mart.adopt(t.staging_prev(), t.customer_prev(), t.audit_prev(), PRIOR_RUN_TS)
+    try:
+        mart.load(t.db_feed(), t.api_feed(), RUN_TS, stop_after=stop_after)
+    except LoadInterrupted:
+        pass
+    mart.load(t.db_feed(), t.api_feed(), RUN_TS)
+    return mart.table(loans.FACT_LOAN)
