@@ -45,26 +45,22 @@ def year_day_month_date(c: Column | str) -> Column:
     year = F.substring(text, 1, 4)
     month = F.substring(text, 9, 2)
     day = F.substring(text, 6, 2)
-    shaped = year.rlike("^[0-9]{4}$") & month.rlike("^[0-9]{1,2}$") & day.rlike("^[0-9]{1,2}$")
+    shaped = F.concat_ws("-", year, month, day).rlike("^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$")
     return F.when(shaped, _midnight(year, month, day))
 
 
 def month_day_year_date(c: Column | str) -> Column:
     """``M/d/yyyy`` with one- or two-digit month and day, as midnight."""
     text = _col(c).cast("string")
-    return F.when(
-        text.rlike(_MDY),
-        _midnight(F.regexp_extract(text, _MDY, 3), F.regexp_extract(text, _MDY, 1),
-                  F.regexp_extract(text, _MDY, 2)))
+    parts = F.split(text, "/")
+    return F.when(text.rlike(_MDY), _midnight(parts[2], parts[0], parts[1]))
 
 
 def day_month_year_date(c: Column | str) -> Column:
     """``d-M-yyyy``, optionally followed by a blank and ignored text, as midnight."""
     text = _col(c).cast("string")
-    return F.when(
-        text.rlike(_DMY),
-        _midnight(F.regexp_extract(text, _DMY, 3), F.regexp_extract(text, _DMY, 2),
-                  F.regexp_extract(text, _DMY, 1)))
+    parts = F.split(F.substring_index(text, " ", 1), "-")
+    return F.when(text.rlike(_DMY), _midnight(parts[2], parts[1], parts[0]))
 
 
 def clean_number(c: Column | str) -> Column:
@@ -73,7 +69,7 @@ def clean_number(c: Column | str) -> Column:
     ``'12,000.00'`` gives 12000.0 and ``'1,5'`` gives 15.0; ``'12.5%'``, ``'N/A'``
     and empty text give NULL (see ``unparseable``).
     """
-    text = F.regexp_replace(_col(c).cast("string"), ",", "")
+    text = F.replace(_col(c).cast("string"), F.lit(","), F.lit(""))
     return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
 
 

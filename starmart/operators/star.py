@@ -7,11 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Fact rows with a NULL natural key cannot match; in a shuffle join they are
-# spread over this many partitions instead of all hashing to one.
-NULL_KEY_SPREAD = 64
-
-
 def current_lookup(dim: DataFrame, keys: Sequence[str], sk: str,
                    sk_rule: Column | None = None) -> DataFrame:
     """One (natural key, surrogate key) row per member with a current row.
@@ -32,36 +27,44 @@ def current_lookup(dim: DataFrame, keys: Sequence[str], sk: str,
 def lookup_join(fact: DataFrame, lookup: DataFrame, fact_keys: Sequence[str],
                 lookup_keys: Sequence[str], broadcast_rows: int | None = None,
                 broadcast_max_rows: int = 200_000,
-                spread_column: str | None = "loan_id") -> DataFrame:
+                spread_nulls_by: str | None = None) -> DataFrame:
     """Left join ``lookup`` onto ``fact`` by exact key equality.
 
     The lookup must be unique on its keys (``current_lookup`` is). Its key
     columns are dropped from the result; its other columns are added.
 
     Join strategy: when the caller knows the lookup's row count
-    (``broadcast_rows``, e.g. observed when the dimension was written) and it
-    is within ``broadcast_max_rows``, the lookup is broadcast. Otherwise the
-    planner decides from the lookup's measured size (file statistics, then
-    runtime statistics under adaptive execution) against
-    ``spark.sql.autoBroadcastJoinThreshold``, and falls back to a shuffle join
-    whose skewed partitions adaptive execution splits. Either way the broadcast
-    side has a checked size. Fact rows with a NULL key get a salt that spreads
-    them over partitions in a shuffle join (they can never match).
+    (``broadcast_rows``) and it is within ``broadcast_max_rows``, the lookup
+    is broadcast. Otherwise the planner decides from the lookup's measured size
+    (file statistics, then runtime statistics under adaptive execution)
+    against ``spark.sql.autoBroadcastJoinThreshold``, and falls back to a
+    shuffle join whose skewed partitions (a hot member) adaptive execution
+    splits. Either way the broadcast side has a checked size.
+
+    ``spread_nulls_by`` names a fact column used to spread fact rows with a
+    NULL key part over the shuffle: the first key is compared as ``'v' + key``
+    on both sides, and a row with a NULL part gets ``'n' + <that column>``
+    instead, which can never equal a ``'v'`` key. Without it all such rows
+    would hash to one partition.
     """
     renamed = lookup
     for fk, lk in zip(fact_keys, lookup_keys):
         renamed = renamed.withColumnRenamed(lk, "_lk_" + fk)
+    broadcast = broadcast_rows is not None and broadcast_rows <= broadcast_max_rows
+    if broadcast:
+        renamed = F.broadcast(renamed)
+    if spread_nulls_by is None or broadcast:
+        cond = [fact[fk] == renamed["_lk_" + fk] for fk in fact_keys]
+        return fact.join(renamed, cond, "left").drop(*["_lk_" + fk for fk in fact_keys])
+    first = fact_keys[0]
     any_null = F.lit(False)
     for fk in fact_keys:
         any_null = any_null | F.col(fk).isNull()
-    salt_source = F.col(spread_column) if spread_column else F.xxhash64(*fact.columns)
-    salted = fact.withColumn(
-        "_lk_salt", F.when(any_null, F.pmod(F.hash(salt_source), F.lit(NULL_KEY_SPREAD)) + 1)
-        .otherwise(F.lit(0)))
-    right = renamed.withColumn("_lk_salt", F.lit(0))
-    if broadcast_rows is not None and broadcast_rows <= broadcast_max_rows:
-        right = F.broadcast(right)
-    cond = [salted[fk] == right["_lk_" + fk] for fk in fact_keys]
-    cond.append(salted["_lk_salt"] == right["_lk_salt"])
-    joined = salted.join(right, cond, "left")
-    return joined.drop(*["_lk_" + fk for fk in fact_keys], "_lk_salt")
+    left = fact.withColumn("_lk_join", F.when(
+        any_null, F.concat(F.lit("n"), F.col(spread_nulls_by).cast("string")))
+        .otherwise(F.concat(F.lit("v"), F.col(first).cast("string"))))
+    right = renamed.withColumn("_lk_join", F.concat(F.lit("v"), F.col("_lk_" + first)))
+    cond = [left["_lk_join"] == right["_lk_join"]]
+    cond += [left[fk] == right["_lk_" + fk] for fk in fact_keys[1:]]
+    joined = left.join(right, cond, "left")
+    return joined.drop(*["_lk_" + fk for fk in fact_keys], "_lk_join")

@@ -19,6 +19,8 @@ last finished step instead of redoing (and re-auditing) it.
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -42,6 +44,19 @@ _JOURNAL_SCHEMA = ("run_key string, model_name string, load_type string, row_cou
                    "finished_at timestamp_ntz")
 
 
+# Independent models are built by this many concurrent Spark jobs.
+MODEL_THREADS = 4
+
+
+def run_concurrently(tasks, threads: int = MODEL_THREADS) -> list:
+    """Run callables as concurrent Spark jobs; results in task order; first error raised."""
+    if threads <= 1 or len(tasks) <= 1:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
+
+
 class LoadInterrupted(RuntimeError):
     """Raised when a load is told to stop after a given step."""
 
@@ -60,6 +75,7 @@ class LoanMart:
         self.spark = spark
         self.store = TableStore(spark, warehouse)
         self.audit = AuditLog(self.store)
+        self._lock = threading.Lock()
 
     # -- access --------------------------------------------------------------
     def table(self, name: str) -> DataFrame | None:
@@ -116,16 +132,18 @@ class LoanMart:
     def _step(self, result: LoadResult, finished: dict, run_key: str, model: str, build,
               pending: list | None, stop_after: str | None) -> None:
         if model in finished:
-            result.metrics.append({"model_name": model, "load_type": result.load_type,
-                                   "row_count": finished[model]["row_count"]})
+            with self._lock:
+                result.metrics.append({"model_name": model, "load_type": result.load_type,
+                                       "row_count": finished[model]["row_count"]})
             return
         rows = self.store.replace(model, build())
-        if pending is not None:
-            pending.append((model, rows))
-        else:
+        with self._lock:
+            if pending is not None:
+                pending.append((model, rows))
+            result.metrics.append({"model_name": model, "load_type": result.load_type,
+                                   "row_count": rows})
+        if pending is None:
             self._journal(run_key, model, result.load_type, rows)
-        result.metrics.append({"model_name": model, "load_type": result.load_type,
-                               "row_count": rows})
         if stop_after == model:
             raise LoadInterrupted(f"stopped after {model}")
 
@@ -145,8 +163,8 @@ class LoanMart:
         full = result.load_type == FULL
 
         def build_staging():
-            self.store.replace(RAW_DB, db_raw)
-            self.store.replace(RAW_API, api_raw)
+            run_concurrently([lambda: self.store.replace(RAW_DB, db_raw),
+                              lambda: self.store.replace(RAW_API, api_raw)])
             conformed = loans.conform_feeds(self.store.read(RAW_DB), self.store.read(RAW_API))
             self.store.replace(loans.QUARANTINE, conform_ops.rejected_rows(conformed))
             if full:
@@ -181,21 +199,25 @@ class LoanMart:
         def step(model, build):
             self._step(result, finished, run_key, model, build, pending, stop_after)
 
-        for dim in loans.DIMENSIONS:
-            def build_dim(dim=dim):
-                previous = None if full else self.store.read(dim.table)
-                if previous is None:
-                    return loans.build_dimension(staged, dim, run_ts)
-                return loans.merge_dimension(previous, staged, dim, run_ts, null_safe=null_safe)
-            step(dim.table, build_dim)
-        flush()
+        def build_dim(dim):
+            previous = None if full else self.store.read(dim.table)
+            if previous is None:
+                return loans.build_dimension(staged, dim, run_ts)
+            return loans.merge_dimension(previous, staged, dim, run_ts, null_safe=null_safe)
 
         def build_fact_base():
             previous = None if full else self.store.read(loans.FACT_BASE)
             if previous is None:
                 return loans.build_fact_base(staged)
             return loans.incremental_fact_base(previous, staged, propagate_deletes)
-        step(loans.FACT_BASE, build_fact_base)
+
+        # The dimensions and fact_base depend only on staging: built concurrently.
+        tasks = [lambda dim=dim: step(dim.table, lambda: build_dim(dim)) for dim in loans.DIMENSIONS]
+        tasks.append(lambda: step(loans.FACT_BASE, build_fact_base))
+        try:
+            run_concurrently(tasks)
+        finally:
+            flush()
 
         def build_fact_loan():
             dims = self.dimensions()
@@ -227,11 +249,11 @@ class LoanMart:
         run_ts = loans.run_time(run_ts)
         staged = self.store.read(loans.STAGING)
         built = {d.table: loans.build_dimension(staged, d, run_ts) for d in loans.DIMENSIONS}
-        for dim in loans.DIMENSIONS:
-            if dim is loans.CUSTOMER and dim_customer is not None:
-                self.store.replace(dim.table, dim_customer.select(*dim.columns))
-            else:
-                self.store.replace(dim.table, built[dim.table])
-        self.store.replace(loans.FACT_BASE, loans.build_fact_base(staged))
+        adopted = dict(built)
+        if dim_customer is not None:
+            adopted[loans.CUSTOMER.table] = dim_customer.select(*loans.CUSTOMER.columns)
+        tasks = [lambda name=name, df=df: self.store.replace(name, df) for name, df in adopted.items()]
+        tasks.append(lambda: self.store.replace(loans.FACT_BASE, loans.build_fact_base(staged)))
+        run_concurrently(tasks)
         self.store.replace(loans.FACT_LOAN, loans.build_fact_loan(
             self.store.read(loans.FACT_BASE), built))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.keys import BAD_STATUSES, GOOD_STATUSES, status_category, surrogate_key
 from starmart.operators import conform as conform_ops
-from starmart.operators.incremental import high_watermark, newer_than, upsert
+from starmart.operators.incremental import high_watermark, newer_than, upsert, without_keys
 from starmart.operators.scd2 import open_versions, scd2_merge
 from starmart.operators.star import current_lookup, lookup_join
 
@@ -193,7 +193,10 @@ def with_surrogate_keys(facts: DataFrame, dims: Mapping[str, DataFrame]) -> Data
     out = facts
     for dim in FACT_LOAN_KEYS:
         lookup = current_lookup(dims[dim.table], dim.keys, dim.sk, dim.sk_expr())
-        out = lookup_join(out, lookup, dim.fact_keys, dim.keys)
+        # Only the customer lookup can grow with the data; the other six hold
+        # category values and are broadcast by the planner's size check.
+        spread = "loan_id" if dim is CUSTOMER else None
+        out = lookup_join(out, lookup, dim.fact_keys, dim.keys, spread_nulls_by=spread)
     return out.select(*FACT_LOAN_COLUMNS)
 
 
@@ -221,7 +224,7 @@ def incremental_fact_base(previous: DataFrame | None, staged: DataFrame,
     added = fact_base_rows(increment)
     if previous is None:
         return added
-    kept = previous.join(increment.select("loan_id").dropna().distinct(), "loan_id", "left_anti")
+    kept = without_keys(previous, increment, "loan_id")
     return kept.select(*FACT_BASE_COLUMNS).unionByName(added)
 
 
@@ -235,7 +238,7 @@ def incremental_fact_loan(previous: DataFrame | None, staged: DataFrame,
     added = with_surrogate_keys(fact_base_rows(increment), dims)
     if previous is None:
         return added
-    kept = previous.join(increment.select("loan_id").dropna().distinct(), "loan_id", "left_anti")
+    kept = without_keys(previous, increment, "loan_id")
     return kept.select(*FACT_LOAN_COLUMNS).unionByName(added)
 
 

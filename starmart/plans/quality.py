@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.checks import duplicate_values
 from starmart.operators.star import lookup_join
-from starmart.plans.loans import DIMENSIONS, FACT_LOAN, FACT_LOAN_KEYS
+from starmart.plans.loans import CUSTOMER, DIMENSIONS, FACT_LOAN, FACT_LOAN_KEYS
 
 CHECK_COLUMNS = ("table_name", "column_name", "check_name", "failures", "passed")
 
@@ -44,11 +44,14 @@ def mart_checks(dims: Mapping[str, DataFrame], fact_loan: DataFrame) -> DataFram
     parts.append(_row(fact_loan.agg(F.count(F.when(F.col("loan_id").isNull(), 1)).alias("failures")),
                       FACT_LOAN, "loan_id", "not_null"))
 
-    probed = fact_loan.select(*[d.sk for d in FACT_LOAN_KEYS])
+    probed = fact_loan.select("loan_id", *[d.sk for d in FACT_LOAN_KEYS])
     for i, dim in enumerate(FACT_LOAN_KEYS):
         parents = (dims[dim.table].select(F.col(dim.sk).alias(f"_parent_{i}"))
                    .dropna().distinct().withColumn(f"_found_{i}", F.lit(True)))
-        probed = lookup_join(probed, parents, [dim.sk], [f"_parent_{i}"], spread_column=None)
+        # Customer keys grow with the data; NULL keys are spread by loan id.
+        spread = "loan_id" if dim is CUSTOMER else None
+        probed = lookup_join(probed, parents, [dim.sk], [f"_parent_{i}"],
+                             spread_nulls_by=spread)
     orphan_counts = probed.agg(*[
         F.count(F.when(F.col(d.sk).isNotNull() & F.col(f"_found_{i}").isNull(), 1)).alias(f"o{i}")
         for i, d in enumerate(FACT_LOAN_KEYS)])

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from starmart.sources.feeds import FEED_COLUMNS
+from starmart.sources.feeds import FEED_COLUMNS, spread_over_cores
 
 RECORD_SCHEMA = StructType([StructField(c, StringType(), True) for c in FEED_COLUMNS])
 BODY_SCHEMA = StructType([StructField("data", ArrayType(RECORD_SCHEMA), True)])
@@ -36,7 +36,7 @@ def classify(responses: DataFrame) -> DataFrame:
     reason is 'status' for a non-200 status, 'invalid_json' for a body that is
     not valid JSON, 'no_data' for JSON without a ``data`` array.
     """
-    parsed = responses.withColumn("_v", F.try_parse_json("body"))
+    parsed = spread_over_cores(responses).withColumn("_v", F.try_parse_json("body"))
     data_type = _variant_type(F.try_variant_get("_v", "$.data", "variant"))
     reason = (F.when(F.col("http_status") != 200, F.lit("status"))
               .when(F.col("_v").isNull(), F.lit("invalid_json"))

@@ -69,6 +69,20 @@ API_RESPONSES_SCHEMA = StructType([
 ])
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Round-robin an input that has fewer partitions than the cluster has cores.
+
+    A small table stored as one unsplittable file is read by a single task;
+    CPU-heavy per-row work on it (text parsing, JSON) would then use one core.
+    A large input (many files or row groups) already has enough partitions and
+    is returned as it is, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_db_feed(spark: SparkSession, path: str) -> DataFrame:
     """The database loan extract (ids as bigint, ``last_updated`` a timestamp)."""
     return spark.read.schema(DB_FEED_SCHEMA).parquet(path)
