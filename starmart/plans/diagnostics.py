@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import surrogate_key
@@ -52,9 +52,28 @@ def duplicate_loan_ids(staged: DataFrame) -> DataFrame:
             .withColumn("in_both_feeds", (F.col("n_sqlserver") > 0) & (F.col("n_api") > 0)))
 
 
-def feed_repeats(raw: DataFrame, source_system: str, last_updated_text: Column) -> DataFrame:
-    """Rows identical in every column (NULL equal to NULL) and their copy counts."""
-    return (raw.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
+# Candidate row hashes up to this many are broadcast to the feed scan.
+REPEAT_CANDIDATES_MAX = 1_000_000
+
+
+def feed_repeats(raw: DataFrame, source_system: str, last_updated_text: Column,
+                 candidates_max: int = REPEAT_CANDIDATES_MAX) -> DataFrame:
+    """Rows identical in every column (NULL equal to NULL) and their copy counts.
+
+    Repeats are rare, so rows are first grouped by a 64-bit hash of all
+    columns: only hashes (and partial counts) are shuffled. Full rows are then
+    grouped exactly, but only those whose hash occurs more than once (hash
+    collisions merely add candidates). If there are too many candidate hashes
+    to broadcast, the rows are grouped directly.
+    """
+    hashed = raw.withColumn("_h", F.xxhash64(*FEED_COLUMNS))
+    candidates = (hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+                  .where(F.col("_n") > 1).select("_h"))
+    if candidates.limit(candidates_max + 1).count() <= candidates_max:
+        rows = hashed.join(F.broadcast(candidates), "_h", "left_semi").drop("_h")
+    else:
+        rows = raw
+    return (rows.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
             .where(F.col("n_copies") > 1)
             .select(F.lit(source_system).alias("source_system"),
                     F.col("id").cast("string").alias("id"),
@@ -266,7 +285,6 @@ def asof_versions(loans_df: DataFrame, dim: DataFrame, loan_key: str, dim_key: s
 
 def audit_run_summary(audit: DataFrame) -> DataFrame:
     """Audit rows grouped into runs by calendar date of load_time."""
-    from pyspark.sql import Window
     runs = (audit.groupBy(F.to_date("load_time").alias("run_date"))
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.countDistinct("model_name").alias("n_models"),
@@ -282,3 +300,27 @@ def audit_run_summary(audit: DataFrame) -> DataFrame:
         "min_id", "max_id",
         (F.col("min_id") - 1 - F.coalesce(previous_max, F.lit(0))).alias("ids_skipped_before"),
         F.col("total_row_count").cast("bigint").alias("total_row_count"))
+
+
+def quarantine_summary(failures: DataFrame) -> DataFrame:
+    """Unparseable values per feed and column: how many values and loans."""
+    return (failures.groupBy("source_system", "column_name")
+            .agg(F.count(F.lit(1)).alias("n_values"),
+                 F.countDistinct("loan_id").alias("n_loans")))
+
+
+def key_coverage(fact_loan: DataFrame) -> DataFrame:
+    """Per surrogate key of the loan fact: facts without a dimension member.
+
+    One pass over the fact: key_column, n_facts, n_missing, missing_share.
+    """
+    keys = [d.sk for d in loans.FACT_LOAN_KEYS]
+    counts = fact_loan.agg(F.count(F.lit(1)).alias("_n"),
+                           *[F.count(F.when(F.col(k).isNull(), 1)).alias(f"_m{i}")
+                             for i, k in enumerate(keys)])
+    pairs = ", ".join(f"'{k}', _m{i}" for i, k in enumerate(keys))
+    return counts.select(
+        F.expr(f"stack({len(keys)}, {pairs}) AS (key_column, n_missing)"),
+        F.col("_n").alias("n_facts")).select(
+        "key_column", "n_facts", "n_missing",
+        (F.col("n_missing") / F.col("n_facts")).alias("missing_share"))

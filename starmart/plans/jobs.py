@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from starmart.operators import conform as conform_ops
 from starmart.operators.incremental import upsert
 from starmart.operators.scd2 import open_versions, scd2_merge
-from starmart.plans import diagnostics, loans, reports
-from starmart.plans.load import LoanMart
+from starmart.plans import diagnostics, loans, reports, risk
+from starmart.operators.checks import duplicate_values, null_profile, orphans
+from starmart.plans.load import CHECK_REPORT, RAW_DB, LoadInterrupted, LoanMart
 from starmart.session import new_run_dir
 from starmart.sources import api
 from starmart.sources.feeds import LoanTables
+from starmart.streaming import ingest
 
 # Run time of the load each job performs.
 RUN_TS = "2025-07-01 02:00:00"
@@ -85,7 +87,6 @@ def extract_db_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the database loan table into the raw layer, replacing the previous snapshot."""
     t = _tables(spark, folder)
     mart = _mart(spark, "extract")
-    from starmart.plans.load import RAW_DB
     mart.store.replace(RAW_DB, t.db_feed())
     return mart.table(RAW_DB)
 
@@ -314,7 +315,6 @@ def load_mart_full(spark: SparkSession, folder: str) -> DataFrame:
 def mart_data_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The 23 data tests over the mart a first load builds."""
     mart, _ = _full_load(spark, folder)
-    from starmart.plans.load import CHECK_REPORT
     return mart.table(CHECK_REPORT)
 
 
@@ -322,7 +322,6 @@ def mart_data_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """Values of key columns of the stored tables that occur more than once."""
-    from starmart.operators.checks import duplicate_values
     t = _tables(spark, folder)
     customers = t.customer_prev()
     targets = [("stg_loans_prev", "loan_id", t.staging_prev()),
@@ -336,7 +335,6 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """NULL counts of every column of the stored staging and customer tables."""
-    from starmart.operators.checks import null_profile
     t = _tables(spark, folder)
     return null_profile(t.staging_prev(), "stg_loans_prev").unionByName(
         null_profile(t.customer_prev(), "dim_customer_prev"))
@@ -344,7 +342,6 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
     """Live staged loans whose member has no row in the stored customer dimension."""
-    from starmart.operators.checks import orphans
     t = _tables(spark, folder)
     child = loans.live(t.staging_prev())
     return orphans(child, "member_id", t.customer_prev(), "customer_id").select(
@@ -475,7 +472,6 @@ def _stream_to_end(query) -> None:
 
 def stream_api_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Endpoint responses streamed into the raw API table kept current per loan id."""
-    from starmart.streaming import ingest
     t = _tables(spark, folder)
     mart = _mart(spark, "stream-api")
     _stream_to_end(ingest.ingest_responses(spark, t.path("api_responses"), mart.store,
@@ -485,7 +481,6 @@ def stream_api_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_db_feed_latest(spark: SparkSession, folder: str) -> DataFrame:
     """The database feed streamed into a table of the newest row per loan id."""
-    from starmart.streaming import ingest
     t = _tables(spark, folder)
     mart = _mart(spark, "stream-db")
     _stream_to_end(ingest.keep_latest_rows(spark, t.path("sqlsrv_loan_data"), mart.store,
@@ -495,7 +490,6 @@ def stream_db_feed_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_updates_with_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming count of loan updates per day, each day closed after a lateness allowance."""
-    from starmart.streaming import ingest
     t = _tables(spark, folder)
     mart = _mart(spark, "stream-daily")
     _stream_to_end(ingest.count_daily_updates(spark, t.path("sqlsrv_loan_data"), mart.store,
@@ -510,8 +504,8 @@ def stream_daily_updates_with_watermark(spark: SparkSession, folder: str) -> Dat
 
 def default_risk_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of charge-off for each live loan still being repaid."""
-    from starmart.plans import risk
-    return risk.score_current_loans(_tables(spark, folder).staging_prev())
+    return risk.score_current_loans(_tables(spark, folder).staging_prev(),
+                                    new_run_dir(spark, "risk-model"))
 
 
 # -- reruns and restarts ------------------------------------------------------------------
@@ -533,7 +527,6 @@ def load_mart_restart_after_failure(spark: SparkSession, folder: str,
 
     Returns the final loan fact, which equals that of an uninterrupted run.
     """
-    from starmart.plans.load import LoadInterrupted
     t = _tables(spark, folder)
     mart = _mart(spark, "restart")
     mart.adopt(t.staging_prev(), t.customer_prev(), t.audit_prev(), PRIOR_RUN_TS)
@@ -543,3 +536,19 @@ def load_mart_restart_after_failure(spark: SparkSession, folder: str,
         pass
     mart.load(t.db_feed(), t.api_feed(), RUN_TS)
     return mart.table(loans.FACT_LOAN)
+
+
+# -- monitoring --------------------------------------------------------------------------
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Unparseable raw values per feed and column, with how many loans they hold back."""
+    t = _tables(spark, folder)
+    failures = diagnostics.raw_feed_validation(loans.conform_feeds(t.db_feed(), t.api_feed()))
+    return diagnostics.quarantine_summary(failures)
+
+
+def fact_key_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of loan facts (first build over the stored staging) lacking each dimension key."""
+    staged = _tables(spark, folder).staging_prev()
+    dims = {d.table: loans.build_dimension(staged, d, RUN_TS) for d in loans.DIMENSIONS}
+    return diagnostics.key_coverage(loans.build_fact_loan(loans.build_fact_base(staged), dims))

@@ -489,7 +489,7 @@ FROM (SELECT address_state, CAST(date_trunc('month', issue_date) AS DATE) AS mon
 
 FIRST_LOAN_COHORTS = f"""
 SELECT CAST(date_trunc('month', first_issue) AS DATE) AS cohort_month, count(*) AS n_members,
-       sum(n) AS n_loans
+       CAST(sum(n) AS BIGINT) AS n_loans
 FROM (SELECT member_id, min(issue_date) AS first_issue, count(*) AS n FROM {_LIVE}
       WHERE member_id IS NOT NULL AND issue_date IS NOT NULL GROUP BY 1)
 GROUP BY 1"""
@@ -562,7 +562,7 @@ SELECT run_date, n_rows, n_models, load_type, min_id, max_id,
 FROM (SELECT CAST(load_time AS DATE) AS run_date, count(*) AS n_rows,
              count(DISTINCT model_name) AS n_models,
              CASE WHEN count(DISTINCT load_type) = 1 THEN min(load_type) ELSE 'Mixed' END AS load_type,
-             min(id) AS min_id, max(id) AS max_id, sum(row_count) AS total_row_count
+             min(id) AS min_id, max(id) AS max_id, CAST(sum(row_count) AS BIGINT) AS total_row_count
       FROM audit_log_prev GROUP BY 1)"""
 
 
@@ -635,3 +635,15 @@ SELECT r.response_id, r.endpoint, r.http_status, r.reason,
        EXISTS (SELECT 1 FROM classified u WHERE u.reason IS NULL AND u.endpoint = r.endpoint
                AND u.requested_at > r.requested_at) AS recovered
 FROM classified r WHERE r.reason IS NOT NULL"""
+
+
+# -- monitoring ----------------------------------------------------------------------
+
+QUARANTINE_SUMMARY = ("WITH v AS (" + RAW_FEED_VALIDATION + ") SELECT source_system, column_name,"
+                      " count(*) AS n_values, count(DISTINCT loan_id) AS n_loans FROM v GROUP BY 1, 2")
+
+FACT_KEY_COVERAGE = ("WITH f AS (" + FACT_LOAN_FULL + ") " + " UNION ALL ".join(
+    f"SELECT '{k}' AS key_column, count(*) AS n_facts, count(*) - count({k}) AS n_missing,"
+    f" (count(*) - count({k})) / count(*) AS missing_share FROM f"
+    for k in ("customer_sk", "purpose_sk", "creditgrade_sk", "loanstatus_sk", "term_sk",
+              "verification_sk", "location_sk")))

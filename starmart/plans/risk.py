@@ -45,11 +45,24 @@ def pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
     return Pipeline(stages=stages)
 
 
-def fit(staged: DataFrame) -> PipelineModel:
-    """Fit the pipeline on the finished live loans of a staged table."""
-    rows = training_rows(staged).select(*CATEGORICAL, *[F.col(c).cast("double") for c in NUMERIC],
-                                        "label")
-    return pipeline().fit(rows)
+def _features(rows: DataFrame) -> DataFrame:
+    return rows.select(*CATEGORICAL, *[F.col(c).cast("double") for c in NUMERIC], "label")
+
+
+def fit(staged: DataFrame, model_path: str) -> PipelineModel:
+    """Fit the pipeline on the finished live loans of a staged table.
+
+    The fitted model is saved to ``model_path`` (a shared folder) and read
+    back; the stored model is what scores loans. Besides keeping the model, this
+    leaves out the in-memory training summary, which would otherwise be
+    shipped with every scoring task.
+    """
+    return _fit_rows(training_rows(staged), model_path)
+
+
+def _fit_rows(rows: DataFrame, model_path: str) -> PipelineModel:
+    pipeline().fit(_features(rows)).write().save(model_path)
+    return PipelineModel.load(model_path)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -59,19 +72,19 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
                          vector_to_array("probability")[1].alias("p_charged_off"))
 
 
-def score_current_loans(staged: DataFrame) -> DataFrame:
+def score_current_loans(staged: DataFrame, model_path: str) -> DataFrame:
     """Fit on finished loans and score the live loans still being repaid."""
-    model = fit(staged)
+    model = fit(staged, model_path)
     current = live(staged).where(F.col("loan_status") == "Current")
     return score(model, current)
 
 
-def held_out_auc(staged: DataFrame, test_fraction: float = 0.3, seed: int = 7) -> float:
+def held_out_auc(staged: DataFrame, model_path: str, test_fraction: float = 0.3,
+                 seed: int = 7) -> float:
     """Area under the ROC curve on a held-out share of the finished loans."""
     rows = training_rows(staged)
     train, test = rows.randomSplit([1 - test_fraction, test_fraction], seed=seed)
-    model = pipeline().fit(train.select(*CATEGORICAL,
-                                        *[F.col(c).cast("double") for c in NUMERIC], "label"))
+    model = _fit_rows(train, model_path)
     predictions = model.transform(test)
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                               metricName="areaUnderROC")

@@ -103,3 +103,16 @@ def test_db_latest_stream_matches_batch(spark):
     joined = got.join(newest, "id").where(
         ~F.col("last_updated").eqNullSafe(F.col("m.last_updated")))
     assert joined.count() == 0
+
+
+def test_endpoint_source_fetches_pages_into_raw_responses(spark, tmp_path):
+    from starmart.sources.rest import read_endpoint
+    # Two made-up pages: one valid, one truncated.
+    (tmp_path / "p1.json").write_text(json.dumps({"page": 1, "data": [{"id": "7", "dti": 2.5}]}))
+    (tmp_path / "p2.json").write_text('{"page": 2, "data": [')
+    store = TableStore(spark, new_run_dir(spark, "endpoint-test"))
+    fetched = read_endpoint(spark, [f"file://{tmp_path}/p1.json", f"file://{tmp_path}/p2.json"])
+    assert store.replace("raw_api_responses", fetched) == 2
+    classified = api.classify(store.read("raw_api_responses"))
+    assert [(r.id, r.dti) for r in api.records(classified).collect()] == [("7", "2.5")]
+    assert [r.reason for r in api.rejects(classified).collect()] == ["invalid_json"]

@@ -24,8 +24,9 @@ def staged(spark, rows):
 
 
 def customers(df):
-    return sorted((r.customer_id, r.emp_title, r.home_ownership, str(r.valid_from), str(r.valid_to),
-                   r.is_current) for r in df.collect())
+    return sorted(((r.customer_id, r.emp_title, r.home_ownership, str(r.valid_from),
+                    str(r.valid_to), r.is_current) for r in df.collect()),
+                  key=lambda row: tuple("" if v is None else str(v) for v in row))
 
 
 def test_latest_attributes_choose_newest_row(spark):

@@ -67,6 +67,8 @@ CASES = {
     "staging_change_summary": (jobs.staging_change_summary, ref.STAGING_CHANGE_SUMMARY),
     "loan_status_transitions": (jobs.loan_status_transitions, ref.LOAN_STATUS_TRANSITIONS),
     "api_response_errors": (jobs.api_response_errors, ref.API_RESPONSE_ERRORS),
+    "quarantine_summary": (jobs.quarantine_summary, ref.QUARANTINE_SUMMARY),
+    "fact_key_coverage": (jobs.fact_key_coverage, ref.FACT_KEY_COVERAGE),
 }
 
 

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from starmart.plans import reports, risk
+from starmart.session import new_run_dir
 from starmart.sources.feeds import LoanTables
 
 
@@ -40,4 +41,12 @@ def test_quantiles_within_one_percent_of_rank(spark):
 
 
 def test_classifier_beats_chance_on_held_out_loans(spark):
-    assert risk.held_out_auc(_staged(spark)) > 0.5
+    assert risk.held_out_auc(_staged(spark), new_run_dir(spark, "risk-test")) > 0.5
+
+
+def test_classifier_scores_every_current_loan(spark):
+    staged = _staged(spark)
+    scored = risk.score_current_loans(staged, new_run_dir(spark, "risk-test"))
+    current = staged.where("NOT is_deleted AND loan_status = 'Current'").count()
+    assert scored.count() == current
+    assert scored.where("p_charged_off < 0 OR p_charged_off > 1").count() == 0
