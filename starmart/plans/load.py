@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import conform as conform_ops
 from starmart.operators.audit import AuditLog, metrics_frame, utc_now
+from starmart.operators.incremental import WATERMARK_FLOOR, high_watermark
 from starmart.plans import loans
 from starmart.plans.quality import mart_checks
 from starmart.sources.store import TableStore
@@ -37,6 +38,8 @@ RAW_DB = "raw_sqlsrv_loan_data"
 RAW_API = "raw_api_loan_data"
 CHECK_REPORT = "data_checks"
 JOURNAL = "load_journal"
+# Tables whose newest last_updated is recorded when written (their watermarks).
+WATERMARKED = ("stg_loans_union", "fact_base", "fact_loan")
 FULL = "Full"
 INCREMENTAL = "Incremental"
 
@@ -129,6 +132,13 @@ class LoanMart:
         self.store.replace(CHECK_REPORT, self.check_report())
         return result
 
+    def _watermark(self, name: str):
+        """Newest last_updated of a stored table: recorded at write time, else scanned."""
+        recorded = self.store.stats(name)
+        if recorded is not None and "max_last_updated" in recorded:
+            return recorded["max_last_updated"] or WATERMARK_FLOOR
+        return high_watermark(self.store.read(name))
+
     def _step(self, result: LoadResult, finished: dict, run_key: str, model: str, build,
               pending: list | None, stop_after: str | None) -> None:
         if model in finished:
@@ -136,7 +146,8 @@ class LoanMart:
                 result.metrics.append({"model_name": model, "load_type": result.load_type,
                                        "row_count": finished[model]["row_count"]})
             return
-        rows = self.store.replace(model, build())
+        stats = loans.watermark_stats() if model in WATERMARKED else None
+        rows = self.store.replace(model, build(), stats)
         with self._lock:
             if pending is not None:
                 pending.append((model, rows))
@@ -169,7 +180,8 @@ class LoanMart:
             self.store.replace(loans.QUARANTINE, conform_ops.rejected_rows(conformed))
             if full:
                 return loans.stage_full(conformed)
-            return loans.stage_incremental(conformed, self.store.read(loans.STAGING))
+            return loans.stage_incremental(conformed, self.store.read(loans.STAGING),
+                                           self._watermark(loans.STAGING))
         self._step(result, finished, run_key, loans.STAGING, build_staging, None, stop_after)
         return result
 
@@ -209,7 +221,8 @@ class LoanMart:
             previous = None if full else self.store.read(loans.FACT_BASE)
             if previous is None:
                 return loans.build_fact_base(staged)
-            return loans.incremental_fact_base(previous, staged, propagate_deletes)
+            return loans.incremental_fact_base(previous, staged, propagate_deletes,
+                                               self._watermark(loans.FACT_BASE))
 
         # The dimensions and fact_base depend only on staging: built concurrently.
         tasks = [lambda dim=dim: step(dim.table, lambda: build_dim(dim)) for dim in loans.DIMENSIONS]
@@ -224,7 +237,8 @@ class LoanMart:
             previous = None if full else self.store.read(loans.FACT_LOAN)
             if previous is None:
                 return loans.build_fact_loan(self.store.read(loans.FACT_BASE), dims)
-            return loans.incremental_fact_loan(previous, staged, dims, propagate_deletes)
+            return loans.incremental_fact_loan(previous, staged, dims, propagate_deletes,
+                                               self._watermark(loans.FACT_LOAN))
         step(loans.FACT_LOAN, build_fact_loan)
         flush()
         return result
@@ -241,7 +255,7 @@ class LoanMart:
         builds stamped ``run_ts``; both facts are rebuilt as first builds (their
         keys follow each dimension's key rule). Nothing is audited.
         """
-        self.store.replace(loans.STAGING, staging)
+        self.store.replace(loans.STAGING, staging, loans.watermark_stats())
         if audit_log is not None:
             self.audit.adopt(audit_log)
         if run_ts is None:
@@ -253,7 +267,8 @@ class LoanMart:
         if dim_customer is not None:
             adopted[loans.CUSTOMER.table] = dim_customer.select(*loans.CUSTOMER.columns)
         tasks = [lambda name=name, df=df: self.store.replace(name, df) for name, df in adopted.items()]
-        tasks.append(lambda: self.store.replace(loans.FACT_BASE, loans.build_fact_base(staged)))
+        tasks.append(lambda: self.store.replace(loans.FACT_BASE, loans.build_fact_base(staged),
+                                                loans.watermark_stats()))
         run_concurrently(tasks)
         self.store.replace(loans.FACT_LOAN, loans.build_fact_loan(
-            self.store.read(loans.FACT_BASE), built))
+            self.store.read(loans.FACT_BASE), built), loans.watermark_stats())

@@ -99,15 +99,16 @@ def stage_full(conformed: DataFrame) -> DataFrame:
     return conform_ops.clean_rows(conformed)
 
 
-def stage_incremental(conformed: DataFrame, previous: DataFrame | None) -> DataFrame:
+def stage_incremental(conformed: DataFrame, previous: DataFrame | None,
+                      mark: datetime | None = None) -> DataFrame:
     """Staging on a later load.
 
     The batch is the clean feed rows strictly newer than the stored table's
-    newest ``last_updated`` (1900-01-01 if empty); it replaces stored rows with
-    the same loan id. Rows with NULL, equal or older timestamps are skipped,
-    even for loans not yet staged.
+    newest ``last_updated`` (1900-01-01 if empty; pass ``mark`` if it is
+    already known); it replaces stored rows with the same loan id. Rows with
+    NULL, equal or older timestamps are skipped, even for loans not yet staged.
     """
-    mark = high_watermark(previous)
+    mark = mark if mark is not None else high_watermark(previous)
     batch = newer_than(conform_ops.clean_rows(conformed), mark)
     return upsert(previous, batch, "loan_id")
 
@@ -204,21 +205,23 @@ def build_fact_loan(fact_base: DataFrame, dims: Mapping[str, DataFrame]) -> Data
     return with_surrogate_keys(fact_base.where(~F.col("is_deleted")), dims)
 
 
-def fact_increment(staged: DataFrame, previous_fact: DataFrame | None) -> tuple[DataFrame, datetime]:
+def fact_increment(staged: DataFrame, previous_fact: DataFrame | None,
+                   mark: datetime | None = None) -> tuple[DataFrame, datetime]:
     """Staged rows newer than the fact's own watermark (deleted rows included)."""
-    mark = high_watermark(previous_fact)
+    mark = mark if mark is not None else high_watermark(previous_fact)
     return newer_than(staged, mark), mark
 
 
 def incremental_fact_base(previous: DataFrame | None, staged: DataFrame,
-                          propagate_deletes: bool = True) -> DataFrame:
+                          propagate_deletes: bool = True,
+                          mark: datetime | None = None) -> DataFrame:
     """Upsert newer staged loans into fact_base.
 
     With ``propagate_deletes`` a loan soft-deleted in the increment leaves the
     fact; without it only live increment rows replace stored rows, so a loan
     deleted after it was loaded stays until a full rebuild.
     """
-    increment, _ = fact_increment(staged, previous)
+    increment, _ = fact_increment(staged, previous, mark)
     if not propagate_deletes:
         increment = live(increment)
     added = fact_base_rows(increment)
@@ -230,9 +233,10 @@ def incremental_fact_base(previous: DataFrame | None, staged: DataFrame,
 
 def incremental_fact_loan(previous: DataFrame | None, staged: DataFrame,
                           dims: Mapping[str, DataFrame],
-                          propagate_deletes: bool = True) -> DataFrame:
+                          propagate_deletes: bool = True,
+                          mark: datetime | None = None) -> DataFrame:
     """Upsert newer live loans into fact_loan with keys from the current dimensions."""
-    increment, _ = fact_increment(staged, previous)
+    increment, _ = fact_increment(staged, previous, mark)
     if not propagate_deletes:
         increment = live(increment)
     added = with_surrogate_keys(fact_base_rows(increment), dims)
@@ -242,6 +246,11 @@ def incremental_fact_loan(previous: DataFrame | None, staged: DataFrame,
     return kept.select(*FACT_LOAN_COLUMNS).unionByName(added)
 
 
+def watermark_stats() -> dict:
+    """Statistics recorded with tables that have a watermark column."""
+    return {"max_last_updated": F.max("last_updated")}
+
+
 def run_time(value) -> datetime:
     """A run time from a datetime or text."""
     if isinstance(value, datetime):

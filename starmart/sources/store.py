@@ -22,15 +22,23 @@ local disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import json
 import re
+from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^v(\d{8})$")
 
 
+def _jsonable(value):
+    if isinstance(value, datetime):
+        return {"timestamp": value.isoformat(sep=" ")}
+    return value
+
+
 class TableStore:
     """Versioned Parquet tables under one root folder (one writer at a time)."""
 
@@ -98,24 +106,69 @@ class TableStore:
         return reader.parquet(self.table_dir(name))
 
     # -- writing -------------------------------------------------------------
-    def replace(self, name: str, df: DataFrame) -> int:
+    def replace(self, name: str, df: DataFrame, stats: dict[str, Column] | None = None) -> int:
         """Write ``df`` as the next version of ``name``; return its row count.
 
-        The count is observed while writing, so the table is not read twice.
-        If the write fails, the partial version folder this call made is
-        removed and the previous version stays current.
+        The count (and any ``stats``, aggregate expressions such as the newest
+        timestamp) is observed while writing, so the table is not read twice;
+        stats are kept in a small file inside the version (see ``stat``). If
+        the write fails, the partial version folder this call made is removed
+        and the previous version stays current.
         """
         existing = self._versions(name)
         version = (existing[-1][0] + 1) if existing else 1
         target = self.version_path(name, version)
         observation = Observation(f"rows_{name}_{version}")
-        observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        metrics += [expr.alias(key) for key, expr in (stats or {}).items()]
+        observed = df.observe(observation, *metrics)
         try:
             observed.write.mode("errorifexists").parquet(target)
+            values = observation.get
+            if stats:
+                self._write_text(name, version, "_stats.json", json.dumps(
+                    {k: _jsonable(values[k]) for k in stats}))
         except Exception:
             self._fs.delete(self._path(name, f"v{version:08d}"), True)
             raise
-        return int(observation.get["rows"])
+        return int(values["rows"])
+
+    def stats(self, name: str) -> dict | None:
+        """Statistics recorded when the current version was written, or None.
+
+        Timestamps come back as datetimes. A version written without stats
+        gives None; callers then compute what they need from the table.
+        """
+        version = self.current_version(name)
+        if version is None:
+            return None
+        path = self._path(name, f"v{version:08d}", "_stats.json")
+        if not self._fs.exists(path):
+            return None
+        recorded = json.loads(self._read_text(path))
+        return {k: (datetime.fromisoformat(v["timestamp"])
+                    if isinstance(v, dict) and "timestamp" in v else v)
+                for k, v in recorded.items()}
+
+    def _write_text(self, name: str, version: int, file_name: str, text: str) -> None:
+        stream = self._fs.create(self._path(name, f"v{version:08d}", file_name), True)
+        try:
+            stream.write(bytearray(text.encode("utf-8")))
+        finally:
+            stream.close()
+
+    def _read_text(self, path) -> str:
+        stream = self._fs.open(path)
+        reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        try:
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+            return "\n".join(lines)
+        finally:
+            reader.close()
 
     def append(self, name: str, df: DataFrame) -> int:
         """Append ``df`` to an append-only table as one committed file."""
