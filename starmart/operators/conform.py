@@ -3,9 +3,9 @@
 A conformed feed is one projection (no shuffle): ids to text, dates and
 measures parsed, the deletion flag normalised, the source tagged. Every parsed
 value is checked: a non-NULL raw value that does not parse is recorded in an
-``_errors`` array column. ``split_rejects`` then gives the clean rows and the
-quarantined ones from the same plan, so one bad value holds back one row
-instead of failing the load or storing a silent NULL.
+``_errors`` array column. ``clean_rows`` and ``rejected_rows`` then give the
+clean rows and the quarantined ones from the same plan, so one bad value holds
+back one row instead of failing the load or storing a silent NULL.
 """
 
 from __future__ import annotations

@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.parsing import ntz
 from starmart.operators import conform as conform_ops
 from starmart.operators.incremental import upsert
 from starmart.operators.scd2 import open_versions, scd2_merge
@@ -179,7 +180,7 @@ def scd2_replay_history(spark: SparkSession, folder: str) -> DataFrame:
     dim = loans.CUSTOMER
     for i, cutoff in enumerate(cutoffs):
         run_ts = f"{cutoff} 02:00:00"
-        rows = staged.where(F.col("last_updated") < loans.run_time(cutoff))
+        rows = staged.where(F.col("last_updated") < ntz(f"{cutoff} 00:00:00"))
         members = loans.dimension_members(rows, dim)
         if i == 0:
             built = open_versions(members, dim.sk, dim.sk_expr(), [*dim.keys, *dim.attributes],
@@ -406,7 +407,7 @@ def loan_customer_asof(spark: SparkSession, folder: str,
     t = _tables(spark, folder)
     recent = (loans.live(t.staging_prev())
               .where(F.col("member_id").isNotNull() &
-                     (F.col("last_updated") >= loans.run_time(since)))
+                     (F.col("last_updated") >= ntz(since)))
               .select("loan_id", "member_id", "last_updated"))
     joined = diagnostics.asof_versions(recent, t.customer_prev(), "member_id", "customer_id",
                                        "last_updated", loans.CUSTOMER.attributes)
