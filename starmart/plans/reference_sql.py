@@ -647,3 +647,47 @@ FACT_KEY_COVERAGE = ("WITH f AS (" + FACT_LOAN_FULL + ") " + " UNION ALL ".join(
     f" (count(*) - count({k})) / count(*) AS missing_share FROM f"
     for k in ("customer_sk", "purpose_sk", "creditgrade_sk", "loanstatus_sk", "term_sk",
               "verification_sk", "location_sk")))
+
+
+# -- endpoint records ------------------------------------------------------------------
+
+_USABLE_RECORDS = """usable AS (
+  SELECT * FROM api_responses
+  WHERE http_status = 200 AND json_valid(body) AND json_type(body, '$.data') = 'ARRAY'),
+recs AS (
+  SELECT response_id, requested_at, unnest(CAST(json_extract(body, '$.data') AS JSON[])) AS rec
+  FROM usable)"""
+
+
+def _record_text(c: str) -> str:
+    text = f"json_extract_string(rec, '$.{c}')"
+    if c not in ("id", "member_id"):
+        return f"{text} AS {c}"
+    number = f"CAST(json_extract(rec, '$.{c}') AS DOUBLE)"
+    return (f"CASE WHEN json_type(rec, '$.{c}') IN ('DOUBLE', 'UBIGINT', 'BIGINT')"
+            f" AND {number} = floor({number}) THEN CAST(CAST({number} AS HUGEINT) AS VARCHAR)"
+            f" ELSE {text} END AS {c}")
+
+
+INGEST_API_RESPONSES = (_with(_USABLE_RECORDS) + "SELECT "
+                        + ", ".join(_record_text(c) for c in FEED_COLUMNS)
+                        + ", response_id, requested_at FROM recs")
+
+API_SCHEMA_DRIFT = _with(_USABLE_RECORDS) + """
+, fields AS (
+  SELECT k AS key_name, json_type(json_extract(rec, '$."' || k || '"')) AS t
+  FROM (SELECT rec, unnest(json_keys(rec)) AS k FROM recs WHERE json_type(rec) = 'OBJECT')),
+seen AS (
+  SELECT key_name, count(*) AS n_records,
+         count(*) FILTER (WHERE t = 'NULL') AS n_null,
+         count(*) FILTER (WHERE t = 'VARCHAR') AS n_string,
+         count(*) FILTER (WHERE t IN ('BIGINT', 'UBIGINT', 'DOUBLE')) AS n_number,
+         count(*) FILTER (WHERE t = 'BOOLEAN') AS n_boolean,
+         count(*) FILTER (WHERE t IN ('OBJECT', 'ARRAY')) AS n_object
+  FROM fields GROUP BY key_name),
+declared AS (SELECT unnest([""" + ", ".join(f"'{c}'" for c in FEED_COLUMNS) + """]) AS key_name)
+SELECT coalesce(s.key_name, d.key_name) AS key_name, d.key_name IS NOT NULL AS declared,
+       coalesce(n_records, 0) AS n_records, coalesce(n_null, 0) AS n_null,
+       coalesce(n_string, 0) AS n_string, coalesce(n_number, 0) AS n_number,
+       coalesce(n_boolean, 0) AS n_boolean, coalesce(n_object, 0) AS n_object
+FROM seen s FULL OUTER JOIN declared d ON s.key_name = d.key_name"""

@@ -68,6 +68,8 @@ CASES = {
     "loan_status_transitions": (jobs.loan_status_transitions, ref.LOAN_STATUS_TRANSITIONS),
     "api_response_errors": (jobs.api_response_errors, ref.API_RESPONSE_ERRORS),
     "quarantine_summary": (jobs.quarantine_summary, ref.QUARANTINE_SUMMARY),
+    "ingest_api_responses": (jobs.ingest_api_responses, ref.INGEST_API_RESPONSES),
+    "api_schema_drift": (jobs.api_schema_drift, ref.API_SCHEMA_DRIFT),
     "fact_key_coverage": (jobs.fact_key_coverage, ref.FACT_KEY_COVERAGE),
 }
 
