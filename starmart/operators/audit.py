@@ -11,7 +11,6 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starmart.sources.feeds import AUDIT_LOG_SCHEMA

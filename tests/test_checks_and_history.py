@@ -15,6 +15,7 @@ D = dt.datetime
 
 
 def test_checks_find_seeded_faults(spark):
+    # Keys and faults made up for the test.
     df = spark.createDataFrame([("a", "p"), ("a", "p"), ("b", None), (None, "zz")],
                                "k string, fk string")
     assert [tuple(r) for r in duplicate_values(df, "k").collect()] == [("a", 2)]

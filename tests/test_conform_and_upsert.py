@@ -13,6 +13,7 @@ from starmart.sources.feeds import API_FEED_SCHEMA, DB_FEED_SCHEMA, STAGED_COLUM
 
 
 def _db_row(**over):
+    """A database-feed row made up for the test."""
     row = {c: None for c in DB_FEED_SCHEMA.names}
     row.update(id=1, issue_date="2021-13-02", last_credit_pull_date="2/3/2021",
                last_updated=dt.datetime(2025, 1, 1), member_id=7, loan_amount="12,000.00",
@@ -22,6 +23,7 @@ def _db_row(**over):
 
 
 def _api_row(**over):
+    """An API-feed row made up for the test."""
     row = {c: None for c in API_FEED_SCHEMA.names}
     row.update(id="2", issue_date="2-3-2021", last_updated="5-1-2025 10:30:00",
                member_id=" 12", loan_amount="1,5", is_deleted="TRUE")

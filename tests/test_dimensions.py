@@ -13,7 +13,7 @@ T0, T1, T2 = "2025-01-01 02:00:00", "2025-04-01 02:00:00", "2025-07-01 02:00:00"
 
 
 def staged(spark, rows):
-    """Staged loans from partial dicts (unset columns NULL, live, from the database feed)."""
+    """Staged loans made up for the test (unset columns NULL, live, database feed)."""
     full = []
     for i, r in enumerate(rows):
         row = {c: None for c in STAGED_SCHEMA.names}
