@@ -118,18 +118,22 @@ def dim_loanstatus_full(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_location_full(spark: SparkSession, folder: str) -> DataFrame:
+    """State dimension, first build over live staged loans."""
     return _dimension_full(spark, folder, loans.LOCATION)
 
 
 def dim_purpose_full(spark: SparkSession, folder: str) -> DataFrame:
+    """Loan purpose dimension, first build over live staged loans."""
     return _dimension_full(spark, folder, loans.PURPOSE)
 
 
 def dim_term_full(spark: SparkSession, folder: str) -> DataFrame:
+    """Loan term dimension (kept as text), first build over live staged loans."""
     return _dimension_full(spark, folder, loans.TERM)
 
 
 def dim_verification_full(spark: SparkSession, folder: str) -> DataFrame:
+    """Income verification dimension, first build over live staged loans."""
     return _dimension_full(spark, folder, loans.VERIFICATION)
 
 
@@ -352,52 +356,63 @@ def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
 # -- investigations ---------------------------------------------------------------
 
 def latest_loan_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest staged row of each loan id across both feeds."""
     return diagnostics.latest_versions(_staged_feeds(_tables(spark, folder)))
 
 
 def duplicate_loan_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Loan ids staged more than once, with counts per feed."""
     return diagnostics.duplicate_loan_ids(_staged_feeds(_tables(spark, folder)))
 
 
 def raw_feed_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw feed rows delivered more than once, identical in every column."""
     t = _tables(spark, folder)
     return diagnostics.raw_feed_repeats(t.db_feed(), t.api_feed())
 
 
 def watermark_skipped_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed rows an incremental staging load skips (NULL, equal or late timestamps)."""
     t = _tables(spark, folder)
     return diagnostics.watermark_skipped_rows(_staged_feeds(t), t.staging_prev())
 
 
 def staging_change_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How the current feeds change the stored staging table, by kind of change."""
     t = _tables(spark, folder)
     return diagnostics.staging_change_summary(t.staging_prev(), _staged_feeds(t))
 
 
 def loan_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans per (stored status, current status) pair."""
     t = _tables(spark, folder)
     return diagnostics.loan_status_transitions(t.staging_prev(), _staged_feeds(t))
 
 
 def customer_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Members whose live loans disagree on their customer attributes."""
     return diagnostics.customer_attribute_conflicts(_tables(spark, folder).staging_prev())
 
 
 def surrogate_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Surrogate keys shared by distinct natural keys, per dimension."""
     return diagnostics.surrogate_key_collisions(_tables(spark, folder).staging_prev())
 
 
 def scd2_history_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose stored history breaks type 2 rules."""
     return diagnostics.history_integrity(_tables(spark, folder).customer_prev(), "customer_sk")
 
 
 def customer_change_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored customer history as attribute change events."""
     return diagnostics.change_events(_tables(spark, folder).customer_prev(), "customer_sk",
                                      loans.CUSTOMER.attributes)
 
 
 def customer_dimension_asof(spark: SparkSession, folder: str,
                             moment: str = "2024-11-15 00:00:00") -> DataFrame:
+    """Customer versions valid at ``moment``."""
     return diagnostics.versions_valid_at(_tables(spark, folder).customer_prev(), moment)
 
 
@@ -416,6 +431,7 @@ def loan_customer_asof(spark: SparkSession, folder: str,
 
 
 def audit_run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored audit log summarised per load run (calendar date)."""
     return diagnostics.audit_run_summary(_tables(spark, folder).audit_prev())
 
 
@@ -456,10 +472,12 @@ def ingest_api_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def api_response_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Unusable endpoint responses, why, and whether a later retry succeeded."""
     return api.response_errors(api.classify(_tables(spark, folder).api_responses()))
 
 
 def api_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys and JSON value types the endpoint's loan records carry."""
     return api.schema_drift(api.classify(_tables(spark, folder).api_responses()))
 
 

@@ -116,3 +116,32 @@ def test_endpoint_source_fetches_pages_into_raw_responses(spark, tmp_path):
     classified = api.classify(store.read("raw_api_responses"))
     assert [(r.id, r.dti) for r in api.records(classified).collect()] == [("7", "2.5")]
     assert [r.reason for r in api.rejects(classified).collect()] == ["invalid_json"]
+
+
+def test_daily_counts_close_days_and_drop_late_rows(spark):
+    from starmart.sources.feeds import DB_FEED_SCHEMA
+
+    def rows(day_hours):
+        # Database-feed rows made up for the test: only last_updated matters.
+        out = []
+        for i, (day, hour) in enumerate(day_hours):
+            row = {c: None for c in DB_FEED_SCHEMA.names}
+            row.update(id=i, last_updated=dt.datetime(2025, 7, day, hour))
+            out.append(row)
+        return spark.createDataFrame(out, DB_FEED_SCHEMA)
+
+    root = new_run_dir(spark, "daily-test")
+    store = TableStore(spark, f"{root}/out")
+    first = rows([(1, 1), (1, 5), (2, 3), (10, 0)])
+    # Arrives after the watermark (10 July minus two days) has passed 1 July.
+    late = rows([(1, 9), (9, 12)])
+    first.coalesce(1).write.parquet(f"{root}/in/a")
+    ingest.count_daily_updates(spark, f"{root}/in/*", store, f"{root}/cp",
+                               lateness="2 days").awaitTermination()
+    late.coalesce(1).write.parquet(f"{root}/in/b")
+    ingest.count_daily_updates(spark, f"{root}/in/*", store, f"{root}/cp",
+                               lateness="2 days").awaitTermination()
+    got = {r.day.day: r.n_updates for r in store.read(ingest.DAILY_UPDATES).collect()}
+    # 1 and 2 July closed with their on-time rows; the late 1 July row is dropped.
+    assert got[1] == 2 and got[2] == 1
+    assert 10 not in got or got[10] == 1
