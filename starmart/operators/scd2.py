@@ -57,7 +57,8 @@ def attributes_differ(old: Sequence[Column], new: Sequence[Column], null_safe: b
 
 def scd2_merge(previous: DataFrame, source: DataFrame, *, sk: str, sk_expr: Column,
                keys: Sequence[str], attributes: Sequence[str], run_ts,
-               null_safe: bool = True, null_keys_match: bool = False) -> DataFrame:
+               null_safe: bool = True, null_keys_match: bool = False,
+               mark_changes: bool = False) -> DataFrame:
     """Merge one source version per member into a dimension's full history.
 
     - Every previous row is kept, closed history and repeated rows included.
@@ -69,7 +70,8 @@ def scd2_merge(previous: DataFrame, source: DataFrame, *, sk: str, sk_expr: Colu
 
     ``source`` must hold one row per member (``keys`` plus ``attributes``).
     Previous rows are joined to it by natural key, so the join never multiplies
-    rows; only current rows can change.
+    rows; only current rows can change. With ``mark_changes`` a boolean column
+    ``_changed`` flags the rows this merge closed or opened.
     """
     prefix = "_src_"
     src = source.select(*[F.col(c).alias(prefix + c) for c in (*keys, *attributes)],
@@ -85,7 +87,8 @@ def scd2_merge(previous: DataFrame, source: DataFrame, *, sk: str, sk_expr: Colu
         *kept_columns,
         F.when(close, ntz(run_ts)).otherwise(F.col("valid_to")).alias("valid_to"),
         F.when(close, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
-    ).select(*previous.columns)
+        close.alias("_changed"),
+    ).select(*previous.columns, "_changed")
 
     still_current = (joined.where(current & in_source & ~changed)
                      .select(*[F.col(prefix + k).alias(k) for k in keys]).distinct())
@@ -94,5 +97,7 @@ def scd2_merge(previous: DataFrame, source: DataFrame, *, sk: str, sk_expr: Colu
         new_members = source.join(still_current, cond, "left_anti")
     else:
         new_members = source.join(still_current, list(keys), "left_anti")
-    opened = open_versions(new_members, sk, sk_expr, [*keys, *attributes], run_ts)
-    return history.unionByName(opened.select(*previous.columns))
+    opened = (open_versions(new_members, sk, sk_expr, [*keys, *attributes], run_ts)
+              .select(*previous.columns, F.lit(True).alias("_changed")))
+    merged = history.unionByName(opened)
+    return merged if mark_changes else merged.drop("_changed")

@@ -11,7 +11,9 @@
 7. append one audit row per mart model with its row count after the write.
 
 A load is full when the warehouse has no staging table or the caller asks for
-it. Every table is replaced atomically, so a load stopped at any point leaves
+it. A table the load leaves unchanged (no newer feed rows, no member to close
+or open, an empty fact increment) keeps its current version instead of being
+rewritten. Every table is replaced atomically, so a load stopped at any point leaves
 each table at its old or new complete version. Finished steps are recorded in
 the audit log (and, for staging, a small journal) keyed by the run time; running the same load again resumes after the
 last finished step instead of redoing (and re-auditing) it.
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import conform as conform_ops
 from starmart.operators.audit import AuditLog, metrics_frame, utc_now
-from starmart.operators.incremental import WATERMARK_FLOOR, high_watermark
+from starmart.operators.incremental import WATERMARK_FLOOR, high_watermark, upsert
 from starmart.plans import loans
 from starmart.plans.quality import mart_checks
 from starmart.sources.store import TableStore
@@ -38,6 +40,8 @@ RAW_DB = "raw_sqlsrv_loan_data"
 RAW_API = "raw_api_loan_data"
 CHECK_REPORT = "data_checks"
 JOURNAL = "load_journal"
+# Returned by a model build when the load leaves the stored table as it is.
+UNCHANGED = None
 # Tables whose newest last_updated is recorded when written (their watermarks).
 WATERMARKED = ("stg_loans_union", "fact_base", "fact_loan")
 FULL = "Full"
@@ -146,8 +150,14 @@ class LoanMart:
                 result.metrics.append({"model_name": model, "load_type": result.load_type,
                                        "row_count": finished[model]["row_count"]})
             return
-        stats = loans.watermark_stats() if model in WATERMARKED else None
-        rows = self.store.replace(model, build(), stats)
+        built = build()
+        if built is UNCHANGED:
+            # Nothing to apply: the current version stays, and is what the
+            # load reports and audits.
+            rows = self.store.row_count(model)
+        else:
+            stats = loans.watermark_stats() if model in WATERMARKED else None
+            rows = self.store.replace(model, built, stats)
         with self._lock:
             if pending is not None:
                 pending.append((model, rows))
@@ -180,8 +190,10 @@ class LoanMart:
             self.store.replace(loans.QUARANTINE, conform_ops.rejected_rows(conformed))
             if full:
                 return loans.stage_full(conformed)
-            return loans.stage_incremental(conformed, self.store.read(loans.STAGING),
-                                           self._watermark(loans.STAGING))
+            batch = loans.staging_batch(conformed, self._watermark(loans.STAGING))
+            if batch.isEmpty():
+                return UNCHANGED
+            return upsert(self.store.read(loans.STAGING), batch, "loan_id")
         self._step(result, finished, run_key, loans.STAGING, build_staging, None, stop_after)
         return result
 
@@ -215,14 +227,24 @@ class LoanMart:
             previous = None if full else self.store.read(dim.table)
             if previous is None:
                 return loans.build_dimension(staged, dim, run_ts)
-            return loans.merge_dimension(previous, staged, dim, run_ts, null_safe=null_safe)
+            merged = loans.merge_dimension(previous, staged, dim, run_ts, null_safe=null_safe,
+                                           mark_changes=True)
+            if merged.where("_changed").isEmpty():
+                return UNCHANGED
+            return merged.drop("_changed")
+
+        def unchanged_fact(name: str) -> tuple[bool, object]:
+            mark = self._watermark(name)
+            return loans.fact_batch(staged, mark, propagate_deletes).isEmpty(), mark
 
         def build_fact_base():
             previous = None if full else self.store.read(loans.FACT_BASE)
             if previous is None:
                 return loans.build_fact_base(staged)
-            return loans.incremental_fact_base(previous, staged, propagate_deletes,
-                                               self._watermark(loans.FACT_BASE))
+            empty, mark = unchanged_fact(loans.FACT_BASE)
+            if empty:
+                return UNCHANGED
+            return loans.incremental_fact_base(previous, staged, propagate_deletes, mark)
 
         # The dimensions and fact_base depend only on staging: built concurrently.
         tasks = [lambda dim=dim: step(dim.table, lambda: build_dim(dim)) for dim in loans.DIMENSIONS]
@@ -237,8 +259,10 @@ class LoanMart:
             previous = None if full else self.store.read(loans.FACT_LOAN)
             if previous is None:
                 return loans.build_fact_loan(self.store.read(loans.FACT_BASE), dims)
-            return loans.incremental_fact_loan(previous, staged, dims, propagate_deletes,
-                                               self._watermark(loans.FACT_LOAN))
+            empty, mark = unchanged_fact(loans.FACT_LOAN)
+            if empty:
+                return UNCHANGED
+            return loans.incremental_fact_loan(previous, staged, dims, propagate_deletes, mark)
         step(loans.FACT_LOAN, build_fact_loan)
         flush()
         return result

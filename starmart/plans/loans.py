@@ -99,6 +99,17 @@ def stage_full(conformed: DataFrame) -> DataFrame:
     return conform_ops.clean_rows(conformed)
 
 
+def staging_batch(conformed: DataFrame, mark: datetime) -> DataFrame:
+    """Clean feed rows strictly newer than the staging watermark ``mark``."""
+    return newer_than(conform_ops.clean_rows(conformed), mark)
+
+
+def fact_batch(staged: DataFrame, mark: datetime, propagate_deletes: bool = True) -> DataFrame:
+    """Staged rows that an incremental fact load applies (newer than ``mark``)."""
+    increment = newer_than(staged, mark)
+    return increment if propagate_deletes else live(increment)
+
+
 def stage_incremental(conformed: DataFrame, previous: DataFrame | None,
                       mark: datetime | None = None) -> DataFrame:
     """Staging on a later load.
@@ -109,8 +120,7 @@ def stage_incremental(conformed: DataFrame, previous: DataFrame | None,
     NULL, equal or older timestamps are skipped, even for loans not yet staged.
     """
     mark = mark if mark is not None else high_watermark(previous)
-    batch = newer_than(conform_ops.clean_rows(conformed), mark)
-    return upsert(previous, batch, "loan_id")
+    return upsert(previous, staging_batch(conformed, mark), "loan_id")
 
 
 def live(staged: DataFrame) -> DataFrame:
@@ -166,12 +176,17 @@ def build_dimension(staged: DataFrame, dim: Dimension, run_ts,
 
 
 def merge_dimension(previous: DataFrame, staged: DataFrame, dim: Dimension, run_ts,
-                    null_safe: bool = True, rule: StatusRule = DEFAULT_STATUS_RULE) -> DataFrame:
-    """Later build: type 2 merge of the live staged members into the stored history."""
+                    null_safe: bool = True, rule: StatusRule = DEFAULT_STATUS_RULE,
+                    mark_changes: bool = False) -> DataFrame:
+    """Later build: type 2 merge of the live staged members into the stored history.
+
+    With ``mark_changes`` the result flags closed and opened rows in ``_changed``.
+    """
     members = dimension_members(live(staged), dim, rule)
     return scd2_merge(previous.select(*dim.columns), members, sk=dim.sk, sk_expr=dim.sk_expr(),
                       keys=dim.keys, attributes=dim.attributes, run_ts=run_ts,
-                      null_safe=null_safe, null_keys_match=dim.null_keys_are_members)
+                      null_safe=null_safe, null_keys_match=dim.null_keys_are_members,
+                      mark_changes=mark_changes)
 
 
 # -- facts -------------------------------------------------------------------

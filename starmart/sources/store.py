@@ -125,14 +125,21 @@ class TableStore:
         try:
             observed.write.mode("errorifexists").parquet(target)
             values = observation.get
-            if stats:
-                self._write_text(name, version, "_stats.json", json.dumps(
-                    {k: _jsonable(values[k]) for k in stats}))
+            recorded = {"rows": int(values["rows"])}
+            recorded.update({k: _jsonable(values[k]) for k in (stats or {})})
+            self._write_text(name, version, "_stats.json", json.dumps(recorded))
         except Exception:
             self._fs.delete(self._path(name, f"v{version:08d}"), True)
             raise
         return int(values["rows"])
 
+    def row_count(self, name: str) -> int:
+        """Rows of the current version: recorded at write time, else counted."""
+        recorded = self.stats(name)
+        if recorded is not None and "rows" in recorded:
+            return int(recorded["rows"])
+        return self.read(name).count()
+
     def stats(self, name: str) -> dict | None:
         """Statistics recorded when the current version was written, or None.
 

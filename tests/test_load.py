@@ -33,7 +33,8 @@ def test_repeating_a_load_changes_only_the_audit_log(spark, tables):
     result = mart.load(tables.db_feed(), tables.api_feed(), "2025-07-03 02:00:00")
     assert result.load_type == "Incremental"
     for m in MODELS:
-        assert mart.store.current_version(m) == versions[m] + 1
+        # Nothing changed, so no table was rewritten.
+        assert mart.store.current_version(m) == versions[m], m
         assert _same_rows(before[m], mart.table(m)), m
     assert mart.audit_log().count() == audited + 9
 
