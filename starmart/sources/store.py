@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -118,7 +119,7 @@ class TableStore:
         existing = self._versions(name)
         version = (existing[-1][0] + 1) if existing else 1
         target = self.version_path(name, version)
-        observation = Observation(f"rows_{name}_{version}")
+        observation = Observation(f"rows_{name}_{version}_{uuid.uuid4().hex[:8]}")
         metrics = [F.count(F.lit(1)).alias("rows")]
         metrics += [expr.alias(key) for key, expr in (stats or {}).items()]
         observed = df.observe(observation, *metrics)
@@ -179,7 +180,7 @@ class TableStore:
 
     def append(self, name: str, df: DataFrame) -> int:
         """Append ``df`` to an append-only table as one committed file."""
-        observation = Observation(f"append_{name}")
+        observation = Observation(f"append_{name}_{uuid.uuid4().hex[:8]}")
         observed = df.coalesce(1).observe(observation, F.count(F.lit(1)).alias("rows"))
         observed.write.mode("append").parquet(self.table_dir(name))
         return int(observation.get["rows"])
