@@ -23,6 +23,7 @@ local disk, HDFS or an object store.
 from __future__ import annotations
 
 import json
+import logging
 import re
 import uuid
 from datetime import datetime
@@ -125,13 +126,17 @@ class TableStore:
         observed = df.observe(observation, *metrics)
         try:
             observed.write.mode("errorifexists").parquet(target)
-            values = observation.get
-            recorded = {"rows": int(values["rows"])}
-            recorded.update({k: _jsonable(values[k]) for k in (stats or {})})
-            self._write_text(name, version, "_stats.json", json.dumps(recorded))
         except Exception:
             self._fs.delete(self._path(name, f"v{version:08d}"), True)
             raise
+        values = observation.get
+        recorded = {"rows": int(values["rows"])}
+        recorded.update({k: _jsonable(values[k]) for k in (stats or {})})
+        try:
+            self._write_text(name, version, "_stats.json", json.dumps(recorded))
+        except Exception as error:
+            # The version is committed; without stats, readers compute instead.
+            logging.getLogger(__name__).warning("no stats for %s v%d: %s", name, version, error)
         return int(values["rows"])
 
     def row_count(self, name: str) -> int:
@@ -153,7 +158,10 @@ class TableStore:
         path = self._path(name, f"v{version:08d}", "_stats.json")
         if not self._fs.exists(path):
             return None
-        recorded = json.loads(self._read_text(path))
+        try:
+            recorded = json.loads(self._read_text(path))
+        except ValueError:
+            return None  # an incomplete stats file: compute instead
         return {k: (datetime.fromisoformat(v["timestamp"])
                     if isinstance(v, dict) and "timestamp" in v else v)
                 for k, v in recorded.items()}
