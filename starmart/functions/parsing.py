@@ -31,7 +31,7 @@ def _midnight(year: Column, month: Column, day: Column) -> Column:
 
 
 def id_text(c: Column | str) -> Column:
-    """An id as decimal text; whole-number doubles lose their ``.0``."""
+    """An integer id (bigint) as decimal text, NULL kept."""
     c = _col(c)
     return F.when(c.isNull(), None).otherwise(c.cast("string"))
 
