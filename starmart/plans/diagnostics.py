@@ -324,3 +324,19 @@ def key_coverage(fact_loan: DataFrame) -> DataFrame:
         F.col("_n").alias("n_facts")).select(
         "key_column", "n_facts", "n_missing",
         (F.col("n_missing") / F.col("n_facts")).alias("missing_share"))
+
+
+def column_change_counts(previous: DataFrame, staged_now: DataFrame) -> DataFrame:
+    """Per staged column: loans (in both tables) whose newest version changes it.
+
+    Columns compare null-safely; source_system is left out. One aggregate pass
+    over the joined newest versions, then one row per column (zeros included).
+    """
+    columns = [c for c in STAGED_COLUMNS if c not in ("loan_id", "source_system")]
+    old = latest_versions(previous).select("loan_id", *[F.col(c).alias("o_" + c) for c in columns])
+    new = latest_versions(staged_now).select("loan_id", *[F.col(c).alias("n_" + c) for c in columns])
+    both = old.join(new, "loan_id")
+    counts = both.agg(*[F.count(F.when(~F.col("o_" + c).eqNullSafe(F.col("n_" + c)), 1))
+                        .alias(f"_c{i}") for i, c in enumerate(columns)])
+    pairs = ", ".join(f"'{c}', _c{i}" for i, c in enumerate(columns))
+    return counts.select(F.expr(f"stack({len(columns)}, {pairs}) AS (column_name, n_loans)"))

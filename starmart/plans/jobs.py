@@ -571,3 +571,9 @@ def fact_key_coverage(spark: SparkSession, folder: str) -> DataFrame:
     staged = _tables(spark, folder).staging_prev()
     dims = {d.table: loans.build_dimension(staged, d, RUN_TS) for d in loans.DIMENSIONS}
     return diagnostics.key_coverage(loans.build_fact_loan(loans.build_fact_base(staged), dims))
+
+
+def staging_column_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per staged column, how many loans the current feeds change in it."""
+    t = _tables(spark, folder)
+    return diagnostics.column_change_counts(t.staging_prev(), _staged_feeds(t))

@@ -691,3 +691,12 @@ SELECT coalesce(s.key_name, d.key_name) AS key_name, d.key_name IS NOT NULL AS d
        coalesce(n_string, 0) AS n_string, coalesce(n_number, 0) AS n_number,
        coalesce(n_boolean, 0) AS n_boolean, coalesce(n_object, 0) AS n_object
 FROM seen s FULL OUTER JOIN declared d ON s.key_name = d.key_name"""
+
+_CHANGE_COLUMNS = [c for c in STAGED_COLUMNS if c not in ("loan_id", "source_system")]
+STAGING_COLUMN_CHANGES = _with(CONFORMED_CTE) + (
+    ", o AS " + _LATEST.format(src="stg_loans_prev") + ", n AS " + _LATEST.format(src="staged")
+    + ", j AS (SELECT " + ", ".join(f"o.{c} AS o_{c}, n.{c} AS n_{c}" for c in _CHANGE_COLUMNS)
+    + " FROM o JOIN n ON o.loan_id = n.loan_id) "
+    + " UNION ALL ".join(f"SELECT '{c}' AS column_name, count(*) FILTER"
+                         f" (WHERE o_{c} IS DISTINCT FROM n_{c}) AS n_loans FROM j"
+                         for c in _CHANGE_COLUMNS))

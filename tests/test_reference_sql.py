@@ -71,6 +71,7 @@ CASES = {
     "ingest_api_responses": (jobs.ingest_api_responses, ref.INGEST_API_RESPONSES),
     "api_schema_drift": (jobs.api_schema_drift, ref.API_SCHEMA_DRIFT),
     "fact_key_coverage": (jobs.fact_key_coverage, ref.FACT_KEY_COVERAGE),
+    "staging_column_changes": (jobs.staging_column_changes, ref.STAGING_COLUMN_CHANGES),
 }
 
 
