@@ -577,3 +577,9 @@ def staging_column_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Per staged column, how many loans the current feeds change in it."""
     t = _tables(spark, folder)
     return diagnostics.column_change_counts(t.staging_prev(), _staged_feeds(t))
+
+
+def incremental_check_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The 23 data tests over the mart as an incremental load on stored state leaves it."""
+    mart, _ = _incremental_mart(spark, folder)
+    return mart.table(CHECK_REPORT)

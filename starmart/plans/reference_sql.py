@@ -392,7 +392,8 @@ WHERE NOT is_deleted AND member_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM dim_customer_prev d WHERE d.customer_id = s.member_id)"""
 
 
-def _mart_checks() -> str:
+def _checks_select() -> str:
+    """The 23 tests over CTEs named like the mart's tables."""
     dims = (("dim_customer", "customer_sk"), ("dim_creditgrade", "creditgrade_sk"),
             ("dim_loanstatus", "loanstatus_sk"), ("dim_location", "location_sk"),
             ("dim_purpose", "purpose_sk"), ("dim_term", "term_sk"),
@@ -412,10 +413,14 @@ def _mart_checks() -> str:
         parts.append(f"SELECT 'fact_loan', '{sk}', 'relationships', (SELECT count(*) FROM fact_loan f"
                      f" WHERE f.{sk} IS NOT NULL AND f.{sk} NOT IN (SELECT {sk} FROM {table}"
                      f" WHERE {sk} IS NOT NULL))")
+    return "SELECT *, failures = 0 AS passed FROM (" + " UNION ALL ".join(parts) + ")"
+
+
+def _mart_checks() -> str:
     return (_with(CONFORMED_CTE, _dims_ctes("staged", RUN_TS),
                   "fb AS (SELECT * FROM staged WHERE NOT is_deleted)",
                   "fact_loan AS (" + _FACT_LOAN_SELECT.format(facts="fb", p="") + ")")
-            + "SELECT *, failures = 0 AS passed FROM (" + " UNION ALL ".join(parts) + ")")
+            + _checks_select())
 
 
 MART_DATA_CHECKS = _mart_checks()
@@ -700,3 +705,33 @@ STAGING_COLUMN_CHANGES = _with(CONFORMED_CTE) + (
     + " UNION ALL ".join(f"SELECT '{c}' AS column_name, count(*) FILTER"
                          f" (WHERE o_{c} IS DISTINCT FROM n_{c}) AS n_loans FROM j"
                          for c in _CHANGE_COLUMNS))
+
+
+def _insert_only(prev_sql: str, src_sql: str, keys: tuple[str, ...]) -> str:
+    match = " AND ".join(f"p.{k} IS NOT DISTINCT FROM s.{k}" for k in keys)
+    return (f"SELECT * FROM ({prev_sql}) UNION ALL SELECT s.* FROM ({src_sql}) s"
+            f" WHERE NOT EXISTS (SELECT 1 FROM ({prev_sql}) p WHERE {match})")
+
+
+def _incremental_check_report() -> str:
+    simple = (("dim_location", "location_sk", "address_state"),
+              ("dim_purpose", "purpose_sk", "purpose"), ("dim_term", "term_sk", "term"),
+              ("dim_verification", "verification_sk", "verification_status"))
+    ctes = [CONFORMED_CTE, _INCREMENTAL_STAGING_CTE, _INCREMENT_CTES, _members_cte("members", "s"),
+            "dim_customer AS (" + _customer_merge("dim_customer_prev", "members", True) + ")",
+            "dim_creditgrade AS (" + _insert_only(_creditgrade_dim("stg_loans_prev", PRIOR_RUN_TS),
+                                                 _creditgrade_dim("s", RUN_TS),
+                                                 ("grade", "sub_grade")) + ")",
+            "dim_loanstatus AS (" + _insert_only(_loanstatus_dim("stg_loans_prev", PRIOR_RUN_TS),
+                                                _loanstatus_dim("s", RUN_TS), ("loan_status",)) + ")"]
+    for table, sk, key in simple:
+        ctes.append(f"{table} AS (" + _insert_only(_simple_dim(sk, key, "stg_loans_prev", PRIOR_RUN_TS),
+                                                   _simple_dim(sk, key, "s", RUN_TS), (key,)) + ")")
+    fact = (_KEYED_FACT.format(source="pfb")
+            + " WHERE loan_id NOT IN (SELECT loan_id FROM inc WHERE loan_id IS NOT NULL)"
+            + " UNION ALL " + _KEYED_FACT.format(source="(SELECT * FROM inc WHERE NOT is_deleted)"))
+    ctes.append("fact_loan AS (" + fact + ")")
+    return _with(*ctes) + _checks_select()
+
+
+INCREMENTAL_CHECK_REPORT = _incremental_check_report()

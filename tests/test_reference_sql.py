@@ -72,6 +72,7 @@ CASES = {
     "api_schema_drift": (jobs.api_schema_drift, ref.API_SCHEMA_DRIFT),
     "fact_key_coverage": (jobs.fact_key_coverage, ref.FACT_KEY_COVERAGE),
     "staging_column_changes": (jobs.staging_column_changes, ref.STAGING_COLUMN_CHANGES),
+    "incremental_check_report": (jobs.incremental_check_report, ref.INCREMENTAL_CHECK_REPORT),
 }
 
 
