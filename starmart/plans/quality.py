@@ -41,9 +41,6 @@ def mart_checks(dims: Mapping[str, DataFrame], fact_loan: DataFrame) -> DataFram
                           dim.table, dim.sk, "not_null"))
     parts.append(_row(duplicate_values(fact_loan, "loan_id").agg(F.count(F.lit(1)).alias("failures")),
                       FACT_LOAN, "loan_id", "unique"))
-    parts.append(_row(fact_loan.agg(F.count(F.when(F.col("loan_id").isNull(), 1)).alias("failures")),
-                      FACT_LOAN, "loan_id", "not_null"))
-
     probed = fact_loan.select("loan_id", *[d.sk for d in FACT_LOAN_KEYS])
     for i, dim in enumerate(FACT_LOAN_KEYS):
         parents = (dims[dim.table].select(F.col(dim.sk).alias(f"_parent_{i}"))
@@ -52,9 +49,13 @@ def mart_checks(dims: Mapping[str, DataFrame], fact_loan: DataFrame) -> DataFram
         spread = "loan_id" if dim is CUSTOMER else None
         probed = lookup_join(probed, parents, [dim.sk], [f"_parent_{i}"],
                              spread_nulls_by=spread)
-    orphan_counts = probed.agg(*[
-        F.count(F.when(F.col(d.sk).isNotNull() & F.col(f"_found_{i}").isNull(), 1)).alias(f"o{i}")
-        for i, d in enumerate(FACT_LOAN_KEYS)])
+    # One pass over the fact for the seven orphan counts and the NULL ids.
+    orphan_counts = probed.agg(
+        F.count(F.when(F.col("loan_id").isNull(), 1)).alias("null_ids"),
+        *[F.count(F.when(F.col(d.sk).isNotNull() & F.col(f"_found_{i}").isNull(), 1))
+          .alias(f"o{i}") for i, d in enumerate(FACT_LOAN_KEYS)])
+    parts.append(_row(orphan_counts.select(F.col("null_ids").alias("failures")),
+                      FACT_LOAN, "loan_id", "not_null"))
     for i, dim in enumerate(FACT_LOAN_KEYS):
         parts.append(_row(orphan_counts.select(F.col(f"o{i}").alias("failures")),
                           FACT_LOAN, dim.sk, "relationships"))
