@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.mixing import mix_sources
 from starmart.llm.near_duplicates import near_duplicate_groups
+from starmart.llm.paragraph_duplicates import repeated_passages
 from starmart.llm.quality_model import quality_scores
 from starmart.llm.repetition import repetition_rules
 from starmart.llm.token_files import read_token_files, write_token_files
@@ -69,3 +70,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scores = toxicity_scores(_table(spark, folder, "documents"), _learnt(_table(spark, folder, "labels"), "toxic"))
     return scores.select("doc_id", _held_out().alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of documents that repeat a passage of an earlier document."""
+    return repeated_passages(_table(spark, folder, "documents"))

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
+from starmart.llm.regions import compare_blocks, in_blocks, set_keys, shingle_sets
 from starmart.llm.storage import stored
 from starmart.llm.words import Words, as_signed, mix, slices
 
@@ -39,8 +40,6 @@ from starmart.llm.words import Words, as_signed, mix, slices
 TREES, DEPTH, SHALLOW = 16, 5, 3
 # A stretch of labels with a common prefix is thin if it has at most so many.
 THIN = 8
-# Rows and bytes of text compared in one task at once.
-BLOCK_ROWS, BLOCK_BYTES = 1500, 8 << 20
 
 _FACTORS = (np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 63, TREES * DEPTH, dtype=np.uint64)
             * np.uint64(2) + np.uint64(1))
@@ -96,25 +95,10 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
             .dropDuplicates(["_id", "_text"]).select(*[F.col(f"`{c}`") for c in docs.columns]))
 
 
-def _sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of each text, ascending, and where each text's begin."""
-    shingles, first = words.shingles(words.hashes(fold_case=True), size)
-    sets = [np.unique(shingles[a:b]) for a, b in zip(first[:-1], first[1:])]
-    return (np.concatenate(sets) if sets else shingles,
-            np.concatenate(([0], np.cumsum([len(s) for s in sets], dtype=np.int64))))
-
-
-def _set_keys(members: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """A hash of each set; equal sets have equal hashes."""
-    sums = np.concatenate(([np.uint64(0)], np.cumsum(mix(members * np.uint64(0xA24BAED4963EE407)))))
-    sizes = np.diff(first).astype(np.uint64)
-    return mix(sums[first[1:]] - sums[first[:-1]] + sizes * np.uint64(0x9FB21C651E98DF25))
-
-
 def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words = Words(batch.column("text"))
-        members, first = _sets(words, size)
+        members, first = shingle_sets(words, size)
         filled = np.flatnonzero(np.diff(first))
         least = np.zeros((len(batch), TREES * DEPTH), dtype=">u4")
         if len(filled):
@@ -124,7 +108,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
             pa.binary(4 * DEPTH), len(batch) * TREES, [None, pa.py_buffer(least.tobytes())]).cast(pa.binary())
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").cast(pa.int64()), batch.column("text_key"),
-             pa.array(np.diff(first)), pa.array(as_signed(_set_keys(members, first))),
+             pa.array(np.diff(first)), pa.array(as_signed(set_keys(members, first))),
              pa.array(np.diff(words.text_start)),
              pa.ListArray.from_arrays(pa.array(np.arange(0, len(labels) + 1, TREES, dtype=np.int32)), labels)],
             names=["doc_id", "text_key", "n_shingles", "set_key", "n_bytes", "labels"])
@@ -167,62 +151,6 @@ def _compare_regions(texts: DataFrame, sketches: DataFrame, regions: DataFrame,
                .groupBy("region", "set_key")
                .agg(F.min(F.struct(F.coalesce("doc_id", F.lit(-1)).alias("_id"), "text_key", "n_bytes")).alias("row"))
                .select("region", "set_key", "row.*"))
-    blocks = (members.groupBy("region").agg(F.count("*").alias("n"), F.sum("n_bytes").alias("n_bytes"))
-              .where("n > 1")
-              .select("region", F.greatest(F.ceil(F.col("n") / BLOCK_ROWS), F.ceil(F.col("n_bytes") / BLOCK_BYTES))
-                      .alias("n_blocks")))
-    placed = (members.drop("n_bytes").join(blocks, "region")
-              .withColumn("block", F.pmod(F.xxhash64("set_key"), "n_blocks")))
     whole = (texts.withColumn("_id", F.coalesce("doc_id", F.lit(-1))).drop("doc_id")
-             .join(placed, ["_id", "text_key"]))
-    # Each block meets every block of its region once.
-    tasks = (whole.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-             .select("region", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                     "set_key", "text"))
-
-    def compare(table: pa.Table) -> pa.Table:
-        """Links that connect the rows whose sets are similar enough, directly or through others."""
-        keys, rows = np.unique(table.column("set_key").to_numpy(), return_index=True)
-        members, first = _sets(Words(table.column("text").take(pa.array(rows))), size)
-        root = similar_roots(members, first, threshold)
-        linked = root != np.arange(len(root))
-        return pa.table({"a": keys[linked], "b": keys[root[linked]]})
-
-    return tasks.groupBy("region", "low", "high").applyInArrow(compare, "a long, b long")
-
-
-def similar_roots(members: np.ndarray, first: np.ndarray, threshold: float) -> np.ndarray:
-    """For each set, the first set that similar pairs connect it with (maybe itself).
-
-    Common members are counted exactly, as products of 0/1 matrices over members that at
-    least two sets have.
-    """
-    n = len(first) - 1
-    sizes = np.diff(first)
-    owner = np.repeat(np.arange(n), sizes)
-    order = np.argsort(members, kind="stable")
-    value, owner = members[order], owner[order]
-    starts = np.flatnonzero(np.concatenate(([True], value[1:] != value[:-1]))) if len(value) else np.zeros(0, int)
-    count = np.diff(np.append(starts, len(value)))
-    shared = np.flatnonzero(count > 1)
-    shared = shared[np.argsort(owner[starts[shared]], kind="stable")]
-    common = np.zeros((n, n), dtype=np.float32)
-    for at in range(0, len(shared), 2048):
-        part = shared[at:at + 2048]
-        width = count[part]
-        column = np.repeat(np.arange(len(part)), width)
-        place = np.repeat(starts[part] - np.cumsum(width) + width, width) + np.arange(width.sum())
-        rows, row = np.unique(owner[place], return_inverse=True)
-        block = np.zeros((len(rows), len(part)), dtype=np.float32)
-        block[row, column] = 1
-        common[np.ix_(rows, rows)] += block @ block.T
-    union = sizes[:, None] + sizes[None, :] - common
-    similar = common >= (threshold - 1e-9) * union
-    similar[sizes == 0] = False
-    root = np.arange(n)
-    while True:
-        lower = np.minimum(root, np.where(similar, root[None, :], n).min(axis=1, initial=n))
-        lower = lower[lower]
-        if (lower == root).all():
-            return root
-        root = lower
+             .join(in_blocks(members), ["_id", "text_key"]))
+    return compare_blocks(whole, threshold, size)
