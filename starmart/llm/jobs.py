@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.decontamination import leaked_items
 from starmart.llm.mixing import mix_sources
 from starmart.llm.near_duplicates import near_duplicate_groups
 from starmart.llm.paragraph_duplicates import repeated_passages
@@ -75,3 +76,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Spans of documents that repeat a passage of an earlier document."""
     return repeated_passages(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents contain, copied or paraphrased."""
+    return leaked_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")).drop("text_key")
