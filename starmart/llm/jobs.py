@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.decontamination import leaked_items
+from starmart.llm.licenses import license_paragraphs
 from starmart.llm.mixing import mix_sources
 from starmart.llm.near_duplicates import near_duplicate_groups
 from starmart.llm.paragraph_duplicates import repeated_passages
@@ -81,3 +82,8 @@ def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that documents contain, copied or paraphrased."""
     return leaked_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")).drop("text_key")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence statements in documents, with the family each names."""
+    return license_paragraphs(_table(spark, folder, "documents"))

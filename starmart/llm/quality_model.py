@@ -51,39 +51,55 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        words = Words(batch.column("text"))
-        n, counts, bounds = len(batch), words.counts, words.text_start
-        size, per_word = np.diff(bounds) + MORE_BYTES, counts + MORE_WORDS
-
-        def share(flags: np.ndarray) -> np.ndarray:
-            found = np.diff(np.concatenate(([0], np.cumsum(flags)))[bounds])
-            return np.sqrt(found / size)
-
-        owner = np.repeat(np.arange(n), counts)
-        total = lambda values: np.bincount(owner, weights=values, minlength=n)
-        length = words.end - words.start
-        hashes = words.hashes(fold_case=True)
-        again = np.zeros(len(words), dtype=bool)
-        again[1:] = (hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1])
-        # Pairs of words that the text has elsewhere too.
-        seen = np.zeros(len(words), dtype=bool)
-        pairs = hashes[:-1] * np.uint64(3) + hashes[1:] if len(words) > 1 else hashes[:0]
-        order = np.lexsort((np.arange(len(pairs)), pairs, owner[:-1])) if len(pairs) else np.zeros(0, int)
-        seen[order[1:]] = (pairs[order[1:]] == pairs[order[:-1]]) & (owner[order[1:]] == owner[order[:-1]])
-        capital = _CAPITALS[words.data]
-        capital[1:] &= capital[:-1]
-        x = np.stack([
-            np.log((total(length) + 6 * MORE_WORDS) / per_word), share(_SYMBOLS[words.data]),
-            share(_MARKS[words.data]), share(capital), share(_DIGITS[words.data]), np.sqrt(total(again) / per_word),
-            np.sqrt(total(seen) / per_word), np.sqrt(total(length > 20) / per_word), share(words.data == 0x0A),
-        ], axis=1)
-        x[counts == 0] = 0
+        x = _measure(batch.column("text"))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").cast(pa.int64()),
              pa.ListArray.from_arrays(pa.array(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32)),
                                       pa.array(x.ravel()))], names=["doc_id", "x"])
 
 
+def _measure(texts: pa.Array) -> np.ndarray:
+    """A row of statistics for each text."""
+    words = Words(texts)
+    n, counts, bounds = len(texts), words.counts, words.text_start
+    size, per_word = np.diff(bounds) + MORE_BYTES, counts + MORE_WORDS
+
+    def share(flags: np.ndarray) -> np.ndarray:
+        found = np.diff(np.concatenate(([0], np.cumsum(flags)))[bounds])
+        return np.sqrt(found / size)
+
+    owner = np.repeat(np.arange(n), counts)
+    total = lambda values: np.bincount(owner, weights=values, minlength=n)
+    length = words.end - words.start
+    hashes = words.hashes(fold_case=True)
+    again = np.zeros(len(words), dtype=bool)
+    again[1:] = (hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1])
+    # Pairs of words that the text has elsewhere too.
+    seen = np.zeros(len(words), dtype=bool)
+    pairs = hashes[:-1] * np.uint64(3) + hashes[1:] if len(words) > 1 else hashes[:0]
+    order = np.lexsort((np.arange(len(pairs)), pairs, owner[:-1])) if len(pairs) else np.zeros(0, int)
+    seen[order[1:]] = (pairs[order[1:]] == pairs[order[:-1]]) & (owner[order[1:]] == owner[order[:-1]])
+    capital = _CAPITALS[words.data]
+    capital[1:] &= capital[:-1]
+    x = np.stack([
+        np.log((total(length) + 6 * MORE_WORDS) / per_word), share(_SYMBOLS[words.data]),
+        share(_MARKS[words.data]), share(capital), share(_DIGITS[words.data]), np.sqrt(total(again) / per_word),
+        np.sqrt(total(seen) / per_word), np.sqrt(total(length > 20) / per_word), share(words.data == 0x0A),
+    ], axis=1)
+    x[counts == 0] = 0
+    return x
+
+
+@dataclass
+class Share:
+    """Stands in for a discriminant that too few labels allow: the same score for all."""
+
+    share: float
+
+    def score(self, x: np.ndarray) -> np.ndarray:
+        return np.full(len(x), self.share)
+
+
 @dataclass
 class Discriminant:
     """Class means, inverse Cholesky factors and log weights (class 0, then class 1)."""
@@ -99,11 +115,11 @@ class Discriminant:
         return 1 / (1 + np.exp(np.clip(TEMPER * (low - high), -500, 500)))
 
 
-def fit_discriminant(labelled: DataFrame) -> Discriminant | float:
+def fit_discriminant(labelled: DataFrame) -> Discriminant | Share:
     """Fit to rows of ``x`` and ``label`` (0 or 1); rows with a NULL are ignored.
 
-    If a class has fewer rows than there are statistics, the share of class 1 is returned
-    instead (0.5 without any row).
+    If a class has fewer rows than there are statistics, the share of class 1 is every
+    text's score (0.5 without any row).
     """
     d = len(FEATURES)
     at = [F.element_at("x", k + 1) for k in range(d)]
@@ -113,7 +129,7 @@ def fit_discriminant(labelled: DataFrame) -> Discriminant | float:
              *[F.sum(at[i] * at[j]) for i in range(d) for j in range(i, d)]).collect())}
     n = [sums[k][0] if k in sums else 0.0 for k in (0, 1)]
     if min(n) <= d:
-        return n[1] / sum(n) if sum(n) else 0.5
+        return Share(n[1] / sum(n) if sum(n) else 0.5)
     means, spreads = [], []
     for k in (0, 1):
         mean = sums[k][1:d + 1] / n[k]
@@ -145,7 +161,21 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = batch.column("x").flatten().to_numpy().reshape(-1, len(FEATURES))
-            found = model.score(x) if isinstance(model, Discriminant) else np.full(len(x), model)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found)], names=["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.score(x))],
+                                             names=["doc_id", "score"])
 
     return statistics.mapInArrow(score, "doc_id long, score double")
+
+
+def drop_low_quality(docs: DataFrame, labels: DataFrame, least_score: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` that score at least ``least_score``, all columns kept.
+
+    Learns as ``quality_scores`` does.
+    """
+    model = fit_discriminant(text_statistics(docs).join(labels.select("doc_id", "label"), "doc_id"))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array(model.score(_measure(batch.column("text"))) >= least_score))
+
+    return docs.mapInArrow(keep, docs.schema)
