@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 # Texts that mark a row as deleted; everything else, NULL included, means live.
 DELETED_TEXTS = ("1", "true", "True", "t", "T")
 
-_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-_DMY = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})( .*)?$"
+_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+_MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+_DMY = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})( .*)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -45,7 +45,7 @@ def year_day_month_date(c: Column | str) -> Column:
     year = F.substring(text, 1, 4)
     month = F.substring(text, 9, 2)
     day = F.substring(text, 6, 2)
-    shaped = F.concat_ws("-", year, month, day).rlike("^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$")
+    shaped = F.concat_ws("-", year, month, day).rlike("^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\\z")
     return F.when(shaped, _midnight(year, month, day))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import parsing
-from starmart.sources.feeds import MEASURE_COLUMNS, STAGED_COLUMNS, spread_over_cores
+from starmart.sources.feeds import MEASURE_COLUMNS, STAGED_COLUMNS
 
 ERRORS = "_errors"
 
@@ -111,5 +111,5 @@ def parse_failures(conformed: DataFrame) -> DataFrame:
 
 def conform_feeds(db_raw: DataFrame, api_raw: DataFrame) -> DataFrame:
     """Both feeds conformed and unioned by name (duplicates kept)."""
-    return conform(spread_over_cores(db_raw), DB_FEED).unionByName(
-        conform(spread_over_cores(api_raw), API_FEED))
+    return conform(db_raw, DB_FEED).unionByName(
+        conform(api_raw, API_FEED))

@@ -31,31 +31,19 @@ def newer_than(df: DataFrame, mark: datetime, column: str = "last_updated") -> D
     return df.where(F.col(column) > ntz(mark))
 
 
-# Batch keys up to this many are broadcast to the target's scan tasks, so a
-# small batch never shuffles a large stored table.
-BROADCAST_KEYS_MAX = 1_000_000
-
-
-def without_keys(target: DataFrame, batch: DataFrame, key: str | Sequence[str],
-                 broadcast_max: int = BROADCAST_KEYS_MAX) -> DataFrame:
+def without_keys(target: DataFrame, batch: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Target rows whose key occurs in no batch row (exact equality; NULL never matches).
 
-    The distinct batch keys are counted first: within ``broadcast_max`` they
-    are broadcast and the target is filtered where it lies (no shuffle of the
-    target); beyond it both sides are shuffled by key.
+    Pass a batch read from a stored table: the planner then knows its size and
+    filters a large target where it lies if the batch is small.
     """
     keys = [key] if isinstance(key, str) else list(key)
     # NULL keys never match; dropping them first also keeps them from piling
     # into one shuffle partition.
-    batch_keys = batch.select(*keys).dropna(how="any").distinct()
-    # Counting stops early: only whether the bound is exceeded matters.
-    if batch_keys.limit(broadcast_max + 1).count() <= broadcast_max:
-        batch_keys = F.broadcast(batch_keys)
-    return target.join(batch_keys, keys, "left_anti")
+    return target.join(batch.select(*keys).dropna(how="any"), keys, "left_anti")
 
 
-def upsert(target: DataFrame | None, batch: DataFrame, key: str | Sequence[str],
-           broadcast_max: int = BROADCAST_KEYS_MAX) -> DataFrame:
+def upsert(target: DataFrame | None, batch: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Remove target rows whose key occurs in the batch, then add every batch row.
 
     Batch rows are not deduplicated. A NULL key in the batch removes nothing and
@@ -63,7 +51,7 @@ def upsert(target: DataFrame | None, batch: DataFrame, key: str | Sequence[str],
     """
     if target is None:
         return batch
-    return without_keys(target, batch, key, broadcast_max).unionByName(batch)
+    return without_keys(target, batch, key).unionByName(batch)
 
 
 def follow_schema(target: DataFrame, batch: DataFrame) -> DataFrame:

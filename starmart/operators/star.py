@@ -25,21 +25,18 @@ def current_lookup(dim: DataFrame, keys: Sequence[str], sk: str,
 
 
 def lookup_join(fact: DataFrame, lookup: DataFrame, fact_keys: Sequence[str],
-                lookup_keys: Sequence[str], broadcast_rows: int | None = None,
-                broadcast_max_rows: int = 200_000,
+                lookup_keys: Sequence[str],
                 spread_nulls_by: str | None = None) -> DataFrame:
     """Left join ``lookup`` onto ``fact`` by exact key equality.
 
     The lookup must be unique on its keys (``current_lookup`` is). Its key
     columns are dropped from the result; its other columns are added.
 
-    Join strategy: when the caller knows the lookup's row count
-    (``broadcast_rows``) and it is within ``broadcast_max_rows``, the lookup
-    is broadcast. Otherwise the planner decides from the lookup's measured size
-    (file statistics, then runtime statistics under adaptive execution)
-    against ``spark.sql.autoBroadcastJoinThreshold``, and falls back to a
-    shuffle join whose skewed partitions (a hot member) adaptive execution
-    splits. Either way the broadcast side has a checked size.
+    The planner picks the join from the lookup's measured size (file statistics,
+    then runtime statistics under adaptive execution) against
+    ``spark.sql.autoBroadcastJoinThreshold``, and falls back to a shuffle join
+    whose skewed partitions (a hot member) adaptive execution splits. Pass a
+    lookup over a stored dimension, so that its size is known beforehand.
 
     ``spread_nulls_by`` names a fact column used to spread fact rows with a
     NULL key part over the shuffle: the first key is compared as ``'v' + key``
@@ -50,10 +47,7 @@ def lookup_join(fact: DataFrame, lookup: DataFrame, fact_keys: Sequence[str],
     renamed = lookup
     for fk, lk in zip(fact_keys, lookup_keys):
         renamed = renamed.withColumnRenamed(lk, "_lk_" + fk)
-    broadcast = broadcast_rows is not None and broadcast_rows <= broadcast_max_rows
-    if broadcast:
-        renamed = F.broadcast(renamed)
-    if spread_nulls_by is None or broadcast:
+    if spread_nulls_by is None:
         cond = [fact[fk] == renamed["_lk_" + fk] for fk in fact_keys]
         return fact.join(renamed, cond, "left").drop(*["_lk_" + fk for fk in fact_keys])
     first = fact_keys[0]

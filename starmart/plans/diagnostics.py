@@ -21,23 +21,20 @@ from starmart.sources.feeds import FEED_COLUMNS, STAGED_COLUMNS
 _NEVER = "9999-12-31 23:59:59.999999"
 
 
-def newest_first_order() -> Column:
-    """Order of staged versions of one loan: latest ``last_updated`` (NULL lowest),
-    then the database feed before the API feed, then (so that the choice is
-    reproducible) the greatest remaining row by column order."""
-    rest = [c for c in STAGED_COLUMNS if c not in ("loan_id", "last_updated", "source_system")]
-    return F.struct(F.col("last_updated").isNotNull(), F.col("last_updated"),
-                    F.col("source_system") == F.lit("sqlserver"), *rest)
-
-
 def latest_versions(staged: DataFrame) -> DataFrame:
     """One row per loan id: its newest staged row (deleted rows take part).
 
-    ``max_by`` is an aggregate with a partial step, so a loan id repeated many
-    times is reduced before the shuffle.
+    Newest is the latest ``last_updated`` (NULL lowest), then the database feed
+    before the API feed, then (so that the choice is reproducible) the greatest
+    remaining row by column order. The maximum of one struct, order first, is
+    combined before the shuffle, so a loan id repeated many times is reduced
+    where it lies.
     """
-    row = F.struct(*[c for c in STAGED_COLUMNS if c != "loan_id"])
-    return (staged.groupBy("loan_id").agg(F.max_by(row, newest_first_order()).alias("_r"))
+    rest = [c for c in STAGED_COLUMNS if c not in ("loan_id", "last_updated", "source_system")]
+    newest = F.max(F.struct(
+        F.col("last_updated").isNotNull().alias("_dated"), "last_updated",
+        (F.col("source_system") == F.lit("sqlserver")).alias("_database"), *rest, "source_system"))
+    return (staged.groupBy("loan_id").agg(newest.alias("_r"))
             .select("loan_id", "_r.*").select(*STAGED_COLUMNS))
 
 
@@ -52,28 +49,19 @@ def duplicate_loan_ids(staged: DataFrame) -> DataFrame:
             .withColumn("in_both_feeds", (F.col("n_sqlserver") > 0) & (F.col("n_api") > 0)))
 
 
-# Candidate row hashes up to this many are broadcast to the feed scan.
-REPEAT_CANDIDATES_MAX = 1_000_000
-
-
-def feed_repeats(raw: DataFrame, source_system: str, last_updated_text: Column,
-                 candidates_max: int = REPEAT_CANDIDATES_MAX) -> DataFrame:
+def feed_repeats(raw: DataFrame, source_system: str, last_updated_text: Column) -> DataFrame:
     """Rows identical in every column (NULL equal to NULL) and their copy counts.
 
     Repeats are rare, so rows are first grouped by a 64-bit hash of all
     columns: only hashes (and partial counts) are shuffled. Full rows are then
     grouped exactly, but only those whose hash occurs more than once (hash
-    collisions merely add candidates). If there are too many candidate hashes
-    to broadcast, the rows are grouped directly.
+    collisions merely add candidates).
     """
     hashed = raw.withColumn("_h", F.xxhash64(*FEED_COLUMNS))
     candidates = (hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
                   .where(F.col("_n") > 1).select("_h"))
-    if candidates.limit(candidates_max + 1).count() <= candidates_max:
-        rows = hashed.join(F.broadcast(candidates), "_h", "left_semi").drop("_h")
-    else:
-        rows = raw
-    return (rows.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
+    return (hashed.join(candidates, "_h", "left_semi")
+            .groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
             .where(F.col("n_copies") > 1)
             .select(F.lit(source_system).alias("source_system"),
                     F.col("id").cast("string").alias("id"),
@@ -177,14 +165,18 @@ def surrogate_key_collisions(staged: DataFrame) -> DataFrame:
 
 
 def multiset_differences(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Keys whose multiset of rows differs between two tables, with row counts."""
-    differing = (left.exceptAll(right).unionByName(right.exceptAll(left))
-                 .select(key).distinct())
-    n_left = left.groupBy(key).agg(F.count(F.lit(1)).alias("n_left"))
-    n_right = right.groupBy(key).agg(F.count(F.lit(1)).alias("n_right"))
-    return (differing.join(n_left, key, "left").join(n_right, key, "left")
-            .select(key, F.coalesce("n_left", F.lit(0)).alias("n_left"),
-                    F.coalesce("n_right", F.lit(0)).alias("n_right")))
+    """Keys whose multiset of rows differs between two tables, with row counts.
+
+    Copies of each whole row are counted on both sides in one grouping, then
+    compared per key.
+    """
+    sides = (left.withColumns({"_l": F.lit(1), "_r": F.lit(0)})
+             .unionByName(right.withColumns({"_l": F.lit(0), "_r": F.lit(1)})))
+    rows = sides.groupBy(*left.columns).agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
+    return (rows.groupBy(key)
+            .agg(F.sum("_l").alias("n_left"), F.sum("_r").alias("n_right"),
+                 F.bool_or(F.col("_l") != F.col("_r")).alias("_differs"))
+            .where("_differs").select(key, "n_left", "n_right"))
 
 
 def reconcile(incremental: DataFrame, rebuilt: DataFrame, key: str = "loan_id") -> DataFrame:
@@ -232,39 +224,39 @@ def history_integrity(dim: DataFrame, key: str) -> DataFrame:
     """Keys whose history breaks type 2 rules, with the counts that show it.
 
     n_current must be 1; n_overlaps counts unordered row pairs whose
-    [valid_from, valid_to) spans intersect; n_gaps counts adjacent rows (by
-    valid_from, then valid_to with NULL last) where the earlier valid_to is set
-    and differs from the next valid_from.
+    [valid_from, valid_to) spans intersect (an empty span intersects none);
+    n_gaps counts adjacent rows (by valid_from, then valid_to with NULL last)
+    where the earlier valid_to is set and differs from the next valid_from.
 
     Rows are first reduced to distinct (key, valid_from, valid_to) spans with
-    counts. A key's spans number at most (loads run)^2 however many rows the
-    key has, and the pair counting runs over those spans inside one row.
+    counts. Going through a key's starts and ends in time order, each start
+    meets the spans then open, so no pairs are formed.
     """
     spans = (dim.groupBy(key, "valid_from", "valid_to")
              .agg(F.count(F.lit(1)).alias("c"),
                   F.count(F.when(F.col("is_current"), 1)).alias("cur")))
-    per_key = spans.groupBy(key).agg(
-        F.sum("c").alias("n_rows"), F.sum("cur").alias("n_current"),
-        F.array_sort(F.collect_list(F.struct(
-            F.col("valid_from").alias("f"), F.col("valid_to").isNull().alias("open"),
-            F.col("valid_to").alias("t"), F.col("c").alias("c")))).alias("s"))
-    never = f"TIMESTAMP_NTZ'{_NEVER}'"
-    overlap = (f"(s[i].f < coalesce(s[j].t, {never}) AND s[j].f < coalesce(s[i].t, {never}))")
-    n_overlaps = F.expr(f"""
-        aggregate(sequence(0, size(s) - 1), 0L, (acc, i) ->
-          acc + aggregate(sequence(i, size(s) - 1), 0L, (acc2, j) ->
-            acc2 + CASE WHEN NOT {overlap} THEN 0L
-                        WHEN i = j THEN s[i].c * (s[i].c - 1) DIV 2
-                        ELSE s[i].c * s[j].c END))""")
-    n_gaps = F.expr("""
-        aggregate(sequence(0, size(s) - 1), 0L, (acc, i) ->
-          acc
-          + CASE WHEN s[i].t IS NOT NULL AND s[i].t <> s[i].f THEN s[i].c - 1 ELSE 0L END
-          + CASE WHEN i + 1 < size(s) AND s[i].t IS NOT NULL AND s[i].t <> s[i + 1].f
-                 THEN 1L ELSE 0L END)""")
-    return (per_key.select(key, F.col("n_rows").cast("bigint").alias("n_rows"),
-                           F.col("n_current").cast("bigint").alias("n_current"),
-                           n_overlaps.alias("n_overlaps"), n_gaps.alias("n_gaps"))
+    in_order = Window.partitionBy(key).orderBy("valid_from", F.col("valid_to").isNull(), "valid_to")
+    starts, ends = F.col("valid_from"), F.col("valid_to")
+    gaps = (F.when(ends != starts, F.col("c") - 1).otherwise(0)
+            + F.when(ends != F.lead("valid_from").over(in_order), 1).otherwise(0))
+    until = F.coalesce("valid_to", ntz(_NEVER))
+    held = F.when(starts < until, F.col("c")).otherwise(0)
+    steps = (spans.withColumn("gaps", gaps).withColumn("held", held)
+             .select(key, F.explode(F.array(
+                 F.struct(starts.alias("at"), F.lit(1).alias("opens"), F.col("held").alias("step"),
+                          "c", "cur", "gaps"),
+                 F.struct(until.alias("at"), F.lit(0).alias("opens"), (-F.col("held")).alias("step"),
+                          F.lit(0).cast("bigint").alias("c"), F.lit(0).cast("bigint").alias("cur"),
+                          F.lit(0).cast("bigint").alias("gaps")))).alias("e"))
+             .select(key, "e.*"))
+    # At the same moment spans end before others start.
+    earlier = (Window.partitionBy(key).orderBy("at", "opens")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    met = F.when(F.col("opens") == 1, F.col("step") * F.coalesce(F.sum("step").over(earlier), F.lit(0))
+                 + F.expr("step * (step - 1) DIV 2")).otherwise(0)
+    return (steps.withColumn("met", met).groupBy(key)
+            .agg(F.sum("c").alias("n_rows"), F.sum("cur").alias("n_current"),
+                 F.sum("met").alias("n_overlaps"), F.sum("gaps").alias("n_gaps"))
             .where((F.col("n_current") != 1) | (F.col("n_overlaps") > 0) | (F.col("n_gaps") > 0)))
 
 

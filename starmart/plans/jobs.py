@@ -23,7 +23,7 @@ from starmart.operators.incremental import upsert
 from starmart.operators.scd2 import open_versions, scd2_merge
 from starmart.plans import diagnostics, loans, reports, risk
 from starmart.operators.checks import duplicate_values, null_profile, orphans
-from starmart.plans.load import CHECK_REPORT, RAW_DB, LoadInterrupted, LoanMart
+from starmart.plans.load import CHECK_REPORT, RAW_DB, LoadInterrupted, LoanMart, run_concurrently
 from starmart.session import new_run_dir
 from starmart.sources import api
 from starmart.sources.feeds import LoanTables
@@ -43,6 +43,14 @@ def _mart(spark: SparkSession, label: str) -> LoanMart:
     return LoanMart(spark, new_run_dir(spark, label))
 
 
+def _stored_dimensions(spark: SparkSession, staged: DataFrame) -> dict[str, DataFrame]:
+    """First builds of all dimensions, stored so that joins know their size."""
+    mart = _mart(spark, "dimensions")
+    run_concurrently([lambda d=d: mart.store.replace(d.table, loans.build_dimension(staged, d, RUN_TS))
+                      for d in loans.DIMENSIONS])
+    return mart.dimensions()
+
+
 def _staged_feeds(t: LoanTables) -> DataFrame:
     """Clean staged rows of both feeds (unparseable rows set aside)."""
     return conform_ops.clean_rows(loans.conform_feeds(t.db_feed(), t.api_feed()))
@@ -298,8 +306,7 @@ def loan_mart_wide_view(spark: SparkSession, folder: str) -> DataFrame:
     """Each loan fact joined back to its current dimension rows."""
     t = _tables(spark, folder)
     staged = t.staging_prev()
-    dims = {d.table: loans.build_dimension(staged, d, RUN_TS) for d in loans.DIMENSIONS}
-    return loans.wide_view(loans.build_fact_base(staged), dims)
+    return loans.wide_view(loans.build_fact_base(staged), _stored_dimensions(spark, staged))
 
 
 # -- the whole load --------------------------------------------------------------
@@ -541,7 +548,7 @@ def load_mart_rerun_noop(spark: SparkSession, folder: str,
 
 
 def load_mart_restart_after_failure(spark: SparkSession, folder: str,
-                                    stop_after: str = loans.CUSTOMER.table) -> DataFrame:
+                                    stop_after: str = loans.STAGING) -> DataFrame:
     """An incremental load stopped after ``stop_after``, then run again to the end.
 
     Returns the final loan fact, which equals that of an uninterrupted run.
@@ -569,8 +576,8 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
 def fact_key_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Share of loan facts (first build over the stored staging) lacking each dimension key."""
     staged = _tables(spark, folder).staging_prev()
-    dims = {d.table: loans.build_dimension(staged, d, RUN_TS) for d in loans.DIMENSIONS}
-    return diagnostics.key_coverage(loans.build_fact_loan(loans.build_fact_base(staged), dims))
+    return diagnostics.key_coverage(
+        loans.build_fact_loan(loans.build_fact_base(staged), _stored_dimensions(spark, staged)))
 
 
 def staging_column_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ last finished step instead of redoing (and re-auditing) it.
 from __future__ import annotations
 
 import threading
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -39,7 +39,12 @@ from starmart.sources.store import TableStore
 RAW_DB = "raw_sqlsrv_loan_data"
 RAW_API = "raw_api_loan_data"
 CHECK_REPORT = "data_checks"
+# The feeds' rows as this load parsed them, and those that it stages.
+PARSED = "stg_loans_parsed"
+BATCH = "stg_loans_batch"
 JOURNAL = "load_journal"
+# Journal entry that holds a run's load type from before its first step.
+STARTED = "load"
 # Returned by a model build when the load leaves the stored table as it is.
 UNCHANGED = None
 # Tables whose newest last_updated is recorded when written (their watermarks).
@@ -56,11 +61,19 @@ MODEL_THREADS = 4
 
 
 def run_concurrently(tasks, threads: int = MODEL_THREADS) -> list:
-    """Run callables as concurrent Spark jobs; results in task order; first error raised."""
+    """Run callables as concurrent Spark jobs; results in task order.
+
+    After an error no further task is started, and the error is raised.
+    """
     if threads <= 1 or len(tasks) <= 1:
         return [task() for task in tasks]
     with ThreadPoolExecutor(max_workers=threads) as pool:
         futures = [pool.submit(task) for task in tasks]
+        done, _ = wait(futures, return_when=FIRST_EXCEPTION)
+        failed = [f for f in done if f.exception()]
+        if failed:
+            pool.shutdown(wait=True, cancel_futures=True)
+            failed[0].result()
         return [f.result() for f in futures]
 
 
@@ -126,8 +139,11 @@ class LoanMart:
         """One whole load: staging, dimensions, facts, checks and audit."""
         run_ts = loans.run_time(run_ts)
         run_key = run_ts.isoformat(sep=" ")
-        finished = self._finished(run_key)
+        # A full refresh redoes every step, also those this run time has finished.
+        finished = {} if full_refresh else self._finished(run_key)
         result = LoadResult(self._load_type(finished, full_refresh))
+        if not finished:
+            self._journal(run_key, STARTED, result.load_type, 0)
         self.stage(db_raw, api_raw, run_ts, result=result, finished=finished,
                    stop_after=stop_after)
         self.build_marts(run_ts, result=result, finished=finished, null_safe=null_safe,
@@ -144,7 +160,8 @@ class LoanMart:
         return high_watermark(self.store.read(name))
 
     def _step(self, result: LoadResult, finished: dict, run_key: str, model: str, build,
-              pending: list | None, stop_after: str | None) -> None:
+              pending: list | None, stop_after: str | None, applied: datetime | None = None) -> None:
+        """Build and store one model; ``applied`` is the newest staged row it takes account of."""
         if model in finished:
             with self._lock:
                 result.metrics.append({"model_name": model, "load_type": result.load_type,
@@ -156,7 +173,7 @@ class LoanMart:
             # load reports and audits.
             rows = self.store.row_count(model)
         else:
-            stats = loans.watermark_stats() if model in WATERMARKED else None
+            stats = loans.watermark_stats(applied) if model in WATERMARKED else None
             rows = self.store.replace(model, built, stats)
         with self._lock:
             if pending is not None:
@@ -184,16 +201,18 @@ class LoanMart:
         full = result.load_type == FULL
 
         def build_staging():
-            run_concurrently([lambda: self.store.replace(RAW_DB, db_raw),
-                              lambda: self.store.replace(RAW_API, api_raw)])
-            conformed = loans.conform_feeds(self.store.read(RAW_DB), self.store.read(RAW_API))
+            # Rebalanced, an extract in one large file is parsed by many tasks.
+            run_concurrently([lambda: self.store.replace(RAW_DB, db_raw.hint("rebalance")),
+                              lambda: self.store.replace(RAW_API, api_raw.hint("rebalance"))])
+            self.store.replace(PARSED, loans.conform_feeds(self.store.read(RAW_DB), self.store.read(RAW_API)))
+            conformed = self.store.read(PARSED)
             self.store.replace(loans.QUARANTINE, conform_ops.rejected_rows(conformed))
             if full:
                 return loans.stage_full(conformed)
             batch = loans.staging_batch(conformed, self._watermark(loans.STAGING))
-            if batch.isEmpty():
+            if not self.store.replace(BATCH, batch):
                 return UNCHANGED
-            return upsert(self.store.read(loans.STAGING), batch, "loan_id")
+            return upsert(self.store.read(loans.STAGING), self.store.read(BATCH), "loan_id")
         self._step(result, finished, run_key, loans.STAGING, build_staging, None, stop_after)
         return result
 
@@ -220,8 +239,12 @@ class LoanMart:
                 result.audit_rows.extend(self.audit.record_many(pending, load_type, run_key))
                 pending.clear()
 
+        # Deleted rows that a fact has taken account of are not applied again; a fact
+        # that ignores them keeps the mark of its own rows.
+        applied = self._watermark(loans.STAGING) if full or propagate_deletes else None
+
         def step(model, build):
-            self._step(result, finished, run_key, model, build, pending, stop_after)
+            self._step(result, finished, run_key, model, build, pending, stop_after, applied)
 
         def build_dim(dim):
             previous = None if full else self.store.read(dim.table)
@@ -246,11 +269,13 @@ class LoanMart:
                 return UNCHANGED
             return loans.incremental_fact_base(previous, staged, propagate_deletes, mark)
 
-        # The dimensions and fact_base depend only on staging: built concurrently.
+        # The dimensions and fact_base depend only on staging: built concurrently, unless
+        # the load may stop before the facts.
         tasks = [lambda dim=dim: step(dim.table, lambda: build_dim(dim)) for dim in loans.DIMENSIONS]
-        tasks.append(lambda: step(loans.FACT_BASE, build_fact_base))
+        base = [lambda: step(loans.FACT_BASE, build_fact_base)]
         try:
-            run_concurrently(tasks)
+            for phase in ([tasks, base] if stop_after else [tasks + base]):
+                run_concurrently(phase)
         finally:
             flush()
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import BAD_STATUSES, GOOD_STATUSES, status_category, surrogate_key
+from starmart.functions.parsing import ntz
 from starmart.operators import conform as conform_ops
 from starmart.operators.incremental import high_watermark, newer_than, upsert, without_keys
 from starmart.operators.scd2 import open_versions, scd2_merge
@@ -261,9 +262,14 @@ def incremental_fact_loan(previous: DataFrame | None, staged: DataFrame,
     return kept.select(*FACT_LOAN_COLUMNS).unionByName(added)
 
 
-def watermark_stats() -> dict:
-    """Statistics recorded with tables that have a watermark column."""
-    return {"max_last_updated": F.max("last_updated")}
+def watermark_stats(applied: datetime | None = None) -> dict:
+    """Statistics recorded with tables that have a watermark column.
+
+    ``applied`` is the newest ``last_updated`` the table takes account of, if that may be
+    newer than its own rows.
+    """
+    newest = F.max("last_updated")
+    return {"max_last_updated": newest if applied is None else F.greatest(newest, ntz(applied))}
 
 
 def run_time(value) -> datetime:
@@ -299,5 +305,6 @@ def wide_view(fact_base: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
                   .dropna(how="any", subset=["_j_" + k for k in dim.keys])
                   .dropDuplicates(["_j_" + k for k in dim.keys]))
         out = lookup_join(out, lookup, ["_f_" + k for k in dim.fact_keys],
-                          ["_j_" + k for k in dim.keys])
+                          ["_j_" + k for k in dim.keys],
+                          spread_nulls_by="loan_id" if dim is CUSTOMER else None)
     return out.select(*WIDE_VIEW_COLUMNS)

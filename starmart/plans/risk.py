@@ -83,7 +83,9 @@ def held_out_auc(staged: DataFrame, model_path: str, test_fraction: float = 0.3,
                  seed: int = 7) -> float:
     """Area under the ROC curve on a held-out share of the finished loans."""
     rows = training_rows(staged)
-    train, test = rows.randomSplit([1 - test_fraction, test_fraction], seed=seed)
+    # All loans of a member, and a loan's rows from both feeds, fall on one side.
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.coalesce("member_id", "loan_id")), F.lit(10_000)) / 10_000
+    train, test = rows.where(draw >= test_fraction), rows.where(draw < test_fraction)
     model = _fit_rows(train, model_path)
     predictions = model.transform(test)
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",

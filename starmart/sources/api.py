@@ -1,47 +1,61 @@
 """Raw responses of the loan web endpoint: parse, validate, flatten.
 
-A response is usable when its status is 200 and its body is a JSON object with
-a ``data`` array. Every element of ``data`` becomes one row of the raw API loan
-table under a declared schema of 26 text columns. Parsing runs inside Spark
-(``from_json`` and the variant type); no record is handled in Python.
+A response is usable when its status is 200 and its body is JSON with a ``data``
+array. Every element of ``data`` becomes one row of the raw API loan table under a
+declared schema of 26 text columns; an element that is no object becomes a row of
+NULLs. No record is handled in Python.
 
 Values keep the text the body carried: JSON strings as they are, numbers as
 written, booleans as ``true``/``false``, JSON null or a missing key as NULL,
-unknown keys dropped. The one normalisation is that a whole-number id or
-member id sent as a JSON number loses its fraction (``10008501.0`` becomes
-``10008501``), since ids are compared as text downstream.
+unknown keys dropped. Numbers would be rendered anew by the JSON reader, so they are
+put in quotes beforehand, behind a mark that tells them from strings. The one
+normalisation is that a whole-number id or member id sent as a JSON number loses its
+fraction (``10008501.0`` becomes ``10008501``), since ids are compared as text
+downstream.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from starmart.sources.feeds import FEED_COLUMNS, spread_over_cores
+from starmart.sources.feeds import FEED_COLUMNS
 
 RECORD_SCHEMA = StructType([StructField(c, StringType(), True) for c in FEED_COLUMNS])
-BODY_SCHEMA = StructType([StructField("data", ArrayType(RECORD_SCHEMA), True)])
 NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 ID_COLUMNS = ("id", "member_id")
 
 
+# Stands before a number put in quotes (a private-use character).
+NUMBER_MARK = "\ue000"
+# What precedes a bare number, whole strings included, and the number.
+_BARE_NUMBER = (r'\G((?:[^"0-9\-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+                r'(-?[0-9]++(?:\.[0-9]++)?(?:[eE][+\-]?[0-9]++)?)')
+
+
 def _variant_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+def _elements(body: Column) -> Column:
+    """The elements of a body's ``data`` array, each as JSON text."""
+    return F.from_json(body, "data array<string>")["data"]
+
+
 def classify(responses: DataFrame) -> DataFrame:
-    """Responses with ``_v`` (the parsed body) and ``reason`` (NULL when usable).
+    """Responses with ``_data`` (the elements, numbers quoted) and ``reason`` (NULL when usable).
 
     reason is 'status' for a non-200 status, 'invalid_json' for a body that is
-    not valid JSON, 'no_data' for JSON without a ``data`` array.
+    not one valid JSON value, 'no_data' for JSON without a ``data`` array.
     """
-    parsed = spread_over_cores(responses).withColumn("_v", F.try_parse_json("body"))
-    data_type = _variant_type(F.try_variant_get("_v", "$.data", "variant"))
+    quoted = F.regexp_replace("body", _BARE_NUMBER, '$1"' + NUMBER_MARK + '$2"')
+    # As the only element of an array, the body is read to its very end.
+    valid = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
     reason = (F.when(F.col("http_status") != 200, F.lit("status"))
-              .when(F.col("_v").isNull(), F.lit("invalid_json"))
-              .when(~F.coalesce(data_type.startswith("ARRAY"), F.lit(False)), F.lit("no_data")))
-    return parsed.withColumn("reason", reason)
+              .when(~F.coalesce(valid, F.lit(False)), F.lit("invalid_json"))
+              .when(F.col("_data").isNull(), F.lit("no_data")))
+    return responses.withColumn("_data", _elements(quoted)).withColumn("reason", reason)
 
 
 def rejects(classified: DataFrame) -> DataFrame:
@@ -50,12 +64,13 @@ def rejects(classified: DataFrame) -> DataFrame:
         "response_id", "endpoint", "http_status", "requested_at", "reason")
 
 
-def _id_text(text: Column, value: Column) -> Column:
-    """A JSON number that is a whole number as plain digits; anything else as written."""
-    is_number = _variant_type(value).rlike(NUMERIC_TYPES)
-    as_decimal = F.try_variant_get(value, "$", "decimal(38,6)")
-    whole = as_decimal == F.floor(as_decimal)
-    return F.when(is_number & whole, as_decimal.cast("decimal(38,0)").cast("string")).otherwise(text)
+def _as_written(value: Column, is_id: bool) -> Column:
+    """A value's text without number marks; ids sent as whole numbers as plain digits."""
+    text = F.replace(value, F.lit(NUMBER_MARK), F.lit(""))
+    if not is_id:
+        return text
+    number = F.when(value.startswith(NUMBER_MARK), text.try_cast("decimal(38,6)"))
+    return F.when(number == F.floor(number), number.cast("decimal(38,0)").cast("string")).otherwise(text)
 
 
 def records(classified: DataFrame) -> DataFrame:
@@ -64,19 +79,11 @@ def records(classified: DataFrame) -> DataFrame:
     Columns: the 26 feed columns as text, then response_id and requested_at.
     Records repeated by retried pages stay repeated.
     """
-    usable = classified.where(F.col("reason").isNull())
-    typed = F.from_json("body", BODY_SCHEMA)["data"]
-    raw = F.try_variant_get("_v", "$.data", "array<variant>")
-    exploded = usable.select(
-        "response_id", "requested_at",
-        F.explode(F.arrays_zip(typed.alias("r"), raw.alias("v"))).alias("e"))
-    cols = []
-    for c in FEED_COLUMNS:
-        text = F.col("e.r")[c]
-        if c in ID_COLUMNS:
-            text = _id_text(text, F.try_variant_get("e.v", f"$.{c}", "variant"))
-        cols.append(text.alias(c))
-    return exploded.select(*cols, "response_id", "requested_at")
+    parsed = (classified.where(F.col("reason").isNull())
+              .select("response_id", "requested_at", F.explode("_data").alias("e"))
+              .withColumn("r", F.from_json("e", RECORD_SCHEMA)))
+    return parsed.select(*[_as_written(F.col("r")[c], c in ID_COLUMNS).alias(c) for c in FEED_COLUMNS],
+                         "response_id", "requested_at")
 
 
 def response_errors(classified: DataFrame) -> DataFrame:
@@ -97,8 +104,8 @@ def schema_drift(classified: DataFrame) -> DataFrame:
     number, a boolean, or an object/array.
     """
     usable = classified.where(F.col("reason").isNull())
-    elements = usable.select(
-        F.explode(F.try_variant_get("_v", "$.data", "array<variant>")).alias("rec"))
+    elements = usable.select(F.explode(_elements(F.col("body"))).alias("e")).select(
+        F.try_parse_json("e").alias("rec"))
     fields = elements.select(F.explode(
         F.try_variant_get("rec", "$", "map<string,variant>")).alias("key_name", "value"))
     kind = _variant_type(F.col("value"))

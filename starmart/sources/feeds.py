@@ -69,25 +69,6 @@ API_RESPONSES_SCHEMA = StructType([
 ])
 
 
-# Inputs read by at most this many tasks count as small (a few GB at most).
-SMALL_INPUT_PARTITIONS = 16
-
-
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Round-robin a small input that has fewer partitions than there are cores.
-
-    A small table stored as one unsplittable file is read by a single task;
-    CPU-heavy per-row work on it (text parsing, JSON) would then use one core.
-    Only inputs of at most ``SMALL_INPUT_PARTITIONS`` read tasks are spread, so
-    the added shuffle is small; larger inputs keep their own partitioning.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    partitions = df.rdd.getNumPartitions()
-    if partitions < cores and partitions <= SMALL_INPUT_PARTITIONS:
-        return df.repartition(min(cores, 4 * SMALL_INPUT_PARTITIONS))
-    return df
-
-
 def read_db_feed(spark: SparkSession, path: str) -> DataFrame:
     """The database loan extract (ids as bigint, ``last_updated`` a timestamp)."""
     return spark.read.schema(DB_FEED_SCHEMA).parquet(path)

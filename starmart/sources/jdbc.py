@@ -75,8 +75,10 @@ def publish_tables(spark: SparkSession, url: str, tables: Mapping[str, DataFrame
         conn.setAutoCommit(False)
         statement = conn.createStatement()
         meta = conn.getMetaData()
+        stored_as = (str.upper if meta.storesUpperCaseIdentifiers()
+                     else str.lower if meta.storesLowerCaseIdentifiers() else str)
         for name in tables:
-            existing = meta.getTables(None, None, name.upper(), None)
+            existing = meta.getTables(None, None, stored_as(name), None)
             if existing.next():
                 statement.executeUpdate(rename_sql.format(old=name, new=f"{name}_old_{tag}"))
             statement.executeUpdate(rename_sql.format(old=f"{name}_in_{tag}", new=name))

@@ -123,11 +123,14 @@ def count_daily_updates(spark: SparkSession, source: str, store: TableStore, che
     """
     rows = read_stream(spark, source, DB_FEED_SCHEMA, max_files_per_trigger)
     counted = (rows.where(F.col("last_updated").isNotNull())
-               .withColumn("event_time", F.col("last_updated").cast("timestamp"))
+               # Wall-clock time as if it were UTC, in which the windows' days begin.
+               .withColumn("event_time", F.convert_timezone(
+                   F.lit("UTC"), F.current_timezone(), "last_updated").cast("timestamp"))
                .withWatermark("event_time", lateness)
                .groupBy(F.window("event_time", "1 day").alias("w"))
                .agg(F.count(F.lit(1)).alias("n_updates"))
-               .select(F.to_date(F.col("w.start")).alias("day"), "n_updates"))
+               .select(F.to_date(F.convert_timezone(
+                   F.current_timezone(), F.lit("UTC"), F.col("w.start").cast("timestamp_ntz"))).alias("day"), "n_updates"))
 
     def apply(closed: DataFrame, batch_id: int) -> None:
         if closed.isEmpty():

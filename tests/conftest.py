@@ -24,11 +24,9 @@ def spark():
     session = build_session(
         app_name="starmart-tests", master="local[4]", shuffle_partitions=8,
         extra_conf={"spark.ui.showConsoleProgress": "false",
+                    "spark.checkpoint.dir": folder,
                     "spark.sql.ansi.enabled": "true"})
     session.sparkContext.setLogLevel("ERROR")
-    # Tests own their shared folder only when the session has none.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", folder)
     yield session
 
 

@@ -47,11 +47,13 @@ def test_mart_checks_report_each_fault(spark):
 
 def _brute_force(rows):
     never = D(9999, 1, 1)
+    covers = lambda r: r[1] < (r[2] or never)  # an empty span covers no moment
     out = {}
     for sk in {r[0] for r in rows}:
         mine = [r for r in rows if r[0] == sk]
         overlaps = sum(1 for a, b in itertools.combinations(mine, 2)
-                       if a[1] < (b[2] or never) and b[1] < (a[2] or never))
+                       if covers(a) and covers(b)
+                       and a[1] < (b[2] or never) and b[1] < (a[2] or never))
         ordered = sorted(mine, key=lambda r: (r[1], r[2] is None, r[2] or never))
         gaps = sum(1 for a, b in zip(ordered, ordered[1:]) if a[2] is not None and a[2] != b[1])
         current = sum(1 for r in mine if r[3])

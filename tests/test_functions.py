@@ -72,3 +72,9 @@ def test_status_category(spark):
     assert got == ["Good Loan", "Good Loan", "Bad Loan", "Other", "Other", "Other"]
     df = spark.createDataFrame([(None,)], "v string")
     assert df.select(keys.status_category("v", null_stays_null=True)).first()[0] is None
+
+
+def test_a_trailing_newline_does_not_parse(spark):
+    row = spark.createDataFrame([("12.5\n", "1/2/2025\n", "1-2-2025\n")], "n string, m string, d string").select(
+        parsing.clean_number("n"), parsing.month_day_year_date("m"), parsing.day_month_year_date("d")).first()
+    assert tuple(row) == (None, None, None)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.plans import diagnostics, loans
 from starmart.plans.load import LoadInterrupted, LoanMart
@@ -39,6 +40,30 @@ def test_repeating_a_load_changes_only_the_audit_log(spark, tables):
     assert mart.audit_log().count() == audited + 9
 
 
+def test_a_newer_deleted_row_is_applied_once(spark, tables):
+    """A loan live in one feed and deleted later in the other stays as the first load left it."""
+    db = tables.db_feed().limit(20).withColumn("last_updated", F.lit("2025-01-01").cast("timestamp_ntz"))
+    kept = db.orderBy("id").first()["id"]
+    api = tables.api_feed().limit(1).withColumns({
+        "id": F.lit(str(kept)), "last_updated": F.lit("02-06-2025"), "is_deleted": F.lit("true")})
+    mart = LoanMart(spark, new_run_dir(spark, "load-test"))
+    mart.load(db, api, "2025-07-01 02:00:00")
+    facts = {m: mart.table(m) for m in (loans.FACT_BASE, loans.FACT_LOAN)}
+    for day in (2, 3):
+        mart.load(db, api, f"2025-07-0{day} 02:00:00")
+        for m, first in facts.items():
+            assert _same_rows(first, mart.table(m)), (m, day)
+
+
+def test_a_full_refresh_runs_though_its_run_time_was_used(spark, tables):
+    mart = LoanMart(spark, new_run_dir(spark, "load-test"))
+    mart.load(tables.db_feed(), tables.api_feed(), "2025-07-01 02:00:00")
+    some = tables.db_feed().limit(5)
+    result = mart.load(some, tables.api_feed().limit(0), "2025-07-01 02:00:00", full_refresh=True)
+    assert result.load_type == "Full"
+    assert mart.table(loans.STAGING).count() <= 5
+
+
 def test_history_stays_sound_across_loads(spark, tables):
     mart = LoanMart(spark, new_run_dir(spark, "load-test"))
     first = mart.load(tables.db_feed(), tables.api_feed(), "2025-07-01 02:00:00")
@@ -65,13 +90,14 @@ def test_restart_after_stop_equals_uninterrupted_load(spark, tables):
     straight = fresh()
     straight.load(tables.db_feed(), tables.api_feed(), "2025-07-01 02:00:00")
     stopped = fresh()
-    fact_version = stopped.store.current_version(loans.FACT_LOAN)
+    facts = (loans.FACT_BASE, loans.FACT_LOAN)
+    versions = [stopped.store.current_version(m) for m in facts]
     stored_max_id = stopped.audit_log().agg({"id": "max"}).first()[0]
     with pytest.raises(LoadInterrupted):
         stopped.load(tables.db_feed(), tables.api_feed(), "2025-07-01 02:00:00",
                      stop_after="dim_term")
     # Stopped before the facts: they are still the complete earlier version.
-    assert stopped.store.current_version(loans.FACT_LOAN) == fact_version
+    assert [stopped.store.current_version(m) for m in facts] == versions
     stopped.load(tables.db_feed(), tables.api_feed(), "2025-07-01 02:00:00")
     for m in MODELS:
         assert _same_rows(straight.table(m), stopped.table(m)), m

@@ -1,4 +1,4 @@
-"""Session folder rules, input spreading and recorded table statistics."""
+"""Session folder rules and recorded table statistics."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from starmart.session import new_run_dir, shared_dir
-from starmart.sources.feeds import SMALL_INPUT_PARTITIONS, spread_over_cores
 from starmart.sources.store import TableStore
 
 
@@ -17,14 +16,6 @@ def test_run_folders_live_under_the_shared_folder(spark):
     assert first.startswith(root) and second.startswith(root) and first != second
 
 
-def test_only_small_inputs_are_spread(spark):
-    cores = spark.sparkContext.defaultParallelism
-    single = spark.range(100).coalesce(1)
-    assert spread_over_cores(single).rdd.getNumPartitions() == min(cores, 4 * SMALL_INPUT_PARTITIONS)
-    many = spark.range(100).repartition(SMALL_INPUT_PARTITIONS + 1)
-    assert spread_over_cores(many).rdd.getNumPartitions() == SMALL_INPUT_PARTITIONS + 1
-
-
 def test_recorded_stats_and_their_fallback(spark):
     store = TableStore(spark, new_run_dir(spark, "stats-test"))
     rows = spark.createDataFrame(
