@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.storage import stored
+from starmart.llm.storage import keyed_rows, stored
 
 # Weights of the sources in code-point order, repeating.
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -100,10 +100,8 @@ def take_mix(docs: DataFrame, seed: int = 1, **targets) -> DataFrame:
     key = F.coalesce("doc_id", F.lit(-1))
     copies = (mix_sources(docs, seed, **targets).groupBy(key.alias("_id"), F.col("text_key").alias("_text"))
               .agg(F.sum("copies").alias("_copies")).where("_copies > 0"))
-    return (docs.withColumns({"_id": key, "_text": F.xxhash64("text")}).dropDuplicates(["_id", "_text"])
-            .join(copies, ["_id", "_text"])
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    return (keyed_rows(docs).dropDuplicates(["_id", "_text"]).join(copies, ["_id", "_text"])
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("row.*"))
 
 
 def _bounded(targets: DataFrame) -> DataFrame:

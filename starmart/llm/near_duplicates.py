@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
 from starmart.llm.regions import compare_blocks, in_blocks, set_keys, shingle_sets
-from starmart.llm.storage import stored
+from starmart.llm.storage import keyed_rows, stored
 from starmart.llm.words import Words, as_signed, mix, slices
 
 # Trees, and MinHash values in a label. A pair at similarity 0.8 shares a whole label in
@@ -90,9 +90,8 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
             .select(key.alias("_id"), F.col("text_key").alias("_text"),
                     F.when(F.col("n_shingles") > 0, F.lit(0)).otherwise(F.col("text_key")).alias("_group"))
             .groupBy("_id", "_group").agg(F.min("_text").alias("_text")))
-    rows = docs.withColumns({"_id": key, "_text": F.xxhash64("text")})
-    return (rows.join(kept.select("_id", "_text"), ["_id", "_text"])
-            .dropDuplicates(["_id", "_text"]).select(*[F.col(f"`{c}`") for c in docs.columns]))
+    return (keyed_rows(docs).join(kept.select("_id", "_text"), ["_id", "_text"])
+            .dropDuplicates(["_id", "_text"]).select("row.*"))
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.session import new_run_dir
 
@@ -15,3 +16,10 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     folder = new_run_dir(df.sparkSession, label)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """Whole rows of ``docs`` as ``row``, beside ``_id`` (``doc_id``, -1 for NULL) and ``_text``
+    (hash of the text). Packed, no column of ``docs`` can clash with those of a join."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                       F.coalesce("doc_id", F.lit(-1)).alias("_id"), F.xxhash64("text").alias("_text"))
