@@ -59,6 +59,12 @@ def repeated_passages(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     members = (found.join(regions.withColumnsRenamed({"node": "set_key", "component": "region"}), "set_key")
                .groupBy("region", "set_key").agg(F.min(place).alias("place"))
                .select("region", "set_key", "place.*", F.col("place.length").cast("long").alias("n_bytes")))
+    # Paragraphs of one document that overlap are alike; a region of such alone has no removal
+    # that equal sets do not show already.
+    document = F.struct("_id", "text_key")
+    across = (members.groupBy("region").agg(F.min(document).alias("low"), F.max(document).alias("high"))
+              .where("low < high").select("region"))
+    members = members.join(across, "region", "left_semi")
     whole = (texts.withColumn("_id", F.coalesce("doc_id", F.lit(-1))).dropDuplicates(["_id", "text_key"])
              .join(in_blocks(members), ["_id", "text_key"])
              .withColumn("text", F.substring("text", F.col("start"), F.col("length"))))
