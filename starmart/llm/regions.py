@@ -7,8 +7,11 @@ so no pair is missed however large the region is.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,17 +37,47 @@ def compare_blocks(placed: DataFrame, threshold: float, size: int) -> DataFrame:
     ``placed`` is what ``in_blocks`` returns, with the ``text`` of each row. Only as many
     links are returned as connect what similar pairs connect.
     """
-    def compare(table: pa.Table) -> pa.Table:
-        keys, rows = np.unique(table.column("set_key").to_numpy(), return_index=True)
-        members, first = shingle_sets(Words(table.column("text").take(pa.array(rows))), size)
-        root = similar_roots(members, first, threshold)
-        linked = root != np.arange(len(root))
-        return pa.table({"a": keys[linked], "b": keys[root[linked]]})
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_tasks(batches):
+            task, key = rows.column("task").to_numpy(), rows.column("set_key").to_numpy()
+            order = np.lexsort((key, task))
+            order = order[np.concatenate(([True], (np.diff(task[order]) != 0) | (np.diff(key[order]) != 0)))]
+            task, key = task[order], key[order]
+            members, first = shingle_sets(Words(rows.column("text").take(pa.array(order))), size)
+            # Marked by task, sets of different tasks have nothing in common.
+            members = mix(members ^ np.repeat(mix(task.view(np.uint64)), np.diff(first)))
+            root = similar_roots(members, first, threshold)
+            linked = root != np.arange(len(root))
+            yield pa.RecordBatch.from_arrays([pa.array(key[linked]), pa.array(key[root[linked]])], names=["a", "b"])
 
     tasks = (placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-             .select("region", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+             .select(F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other")).alias("task"),
                      "set_key", "text"))
-    return tasks.groupBy("region", "low", "high").applyInArrow(compare, "a long, b long")
+    return tasks.repartition("task").sortWithinPartitions("task").mapInArrow(compare, "a long, b long")
+
+
+def _whole_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by ``task``, cut between tasks: each piece is a single task, or several
+    that together stay within the size of a block."""
+    rest = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        if rest is not None:
+            rows = pa.concat_tables([rest, rows])
+        task = rows.column("task").to_numpy()
+        n_bytes = pc.fill_null(pc.binary_length(rows.column("text")), 0).to_numpy()
+        before = np.concatenate(([0], np.cumsum(n_bytes, dtype=np.int64)))
+        at = last = 0
+        for end in np.flatnonzero(task[1:] != task[:-1]) + 1:
+            if last > at and (end - at > BLOCK_ROWS or before[end] - before[at] > BLOCK_BYTES):
+                yield rows.slice(at, last - at)
+                at = last
+            last = end
+        if last > at:
+            yield rows.slice(at, last - at)
+        rest = rows.slice(last)  # its last task may go on in the next batch
+    if rest is not None and rest.num_rows:
+        yield rest
 
 
 def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
