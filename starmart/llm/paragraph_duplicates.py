@@ -42,7 +42,8 @@ def repeated_passages(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Returns ``doc_id``, ``start`` and ``length`` in characters (``start`` from 1, as SQL's
     substring takes them) and ``kept_doc_ids``, the documents where the passages stay:
     those of the lowest ``doc_id`` (NULL last). Rows that agree in ``doc_id`` and text count
-    as one document; what a document repeats only within itself is no removal. NULL, empty and short texts have no spans.
+    as one document; what a document repeats only within itself is no removal. NULL, empty
+    and short texts have no spans.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     found = stored(texts.mapInArrow(
@@ -55,29 +56,36 @@ def repeated_passages(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     candidates = bands.join(mixed, "band").select(F.col("set_key").alias("a"), F.col("low").alias("b"))
     regions = connected_components(candidates)
 
-    place = F.struct(F.coalesce("doc_id", F.lit(-1)).alias("_id"), "text_key", "start", "length")
-    members = (found.join(regions.withColumnsRenamed({"node": "set_key", "component": "region"}), "set_key")
-               .groupBy("region", "set_key").agg(F.min(place).alias("place"))
-               .select("region", "set_key", "place.*", F.col("place.length").cast("long").alias("n_bytes")))
+    document = F.struct(F.col("doc_id").isNull().alias("unknown"), F.coalesce("doc_id", F.lit(-1)).alias("_id"),
+                        "text_key")
+    classes = stored(
+        found.groupBy("set_key").agg(F.min(F.struct(document.alias("document"), "start", "length")).alias("place"),
+                                     F.max(document).alias("last"))
+        .select("set_key", F.col("place.document").alias("first"), "last", "place.start", "place.length"), "classes")
+    members = classes.drop("last").join(
+        regions.withColumnsRenamed({"node": "set_key", "component": "region"}), "set_key")
     # Paragraphs of one document that overlap are alike; a region of such alone has no removal
     # that equal sets do not show already.
-    document = F.struct("_id", "text_key")
-    across = (members.groupBy("region").agg(F.min(document).alias("low"), F.max(document).alias("high"))
+    across = (members.groupBy("region").agg(F.min("first").alias("low"), F.max("first").alias("high"))
               .where("low < high").select("region"))
-    members = members.join(across, "region", "left_semi")
+    members = (members.join(across, "region", "left_semi")
+               .select("region", "set_key", "first._id", "first.text_key", "start", "length",
+                       F.col("length").cast("long").alias("n_bytes")))
     whole = (texts.withColumn("_id", F.coalesce("doc_id", F.lit(-1))).dropDuplicates(["_id", "text_key"])
              .join(in_blocks(members), ["_id", "text_key"])
              .withColumn("text", F.substring("text", F.col("start"), F.col("length"))))
     clusters = connected_components(stored(compare_blocks(whole, threshold, RUN), "paragraph-links"))
 
-    occurrences = (found.drop("bands").join(clusters.withColumnRenamed("node", "set_key"), "set_key", "left")
-                   .withColumn("cluster", F.coalesce("component", "set_key")))
-    document = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_key")
-    first = (occurrences.groupBy("cluster").agg(F.min(document).alias("first"), F.max(document).alias("last"))
-             .where("first < last").select("cluster", "first"))
-    removals = (occurrences.join(first, "cluster").where(document != F.col("first"))
+    # Where a passage stays: of a cluster, or of a class that is in none.
+    clustered = classes.join(clusters.withColumnRenamed("node", "set_key"), "set_key")
+    spread = (clustered.groupBy("component").agg(F.min("first").alias("stays"), F.max("last").alias("last"))
+              .where("stays < last").select("component", "stays"))
+    alone = (classes.where("first < last")
+             .join(clusters.withColumnRenamed("node", "set_key"), "set_key", "left_anti").select("set_key", "first"))
+    stays = clustered.join(spread, "component").select("set_key", "stays").union(alone)
+    removals = (found.drop("bands").join(stays, "set_key").where(document != F.col("stays"))
                 .select("doc_id", "text_key", "start", (F.col("start") + F.col("length")).alias("end"),
-                        F.col("first.doc_id").alias("kept")).distinct())
+                        F.when(~F.col("stays.unknown"), F.col("stays._id")).alias("kept")).distinct())
     in_text = Window.partitionBy("doc_id", "text_key").orderBy("start", "end")
     reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     return (removals.withColumn("opens", F.coalesce(F.col("start") > reached + 1, F.lit(True)).cast("int"))
