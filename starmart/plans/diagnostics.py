@@ -260,6 +260,18 @@ def history_integrity(dim: DataFrame, key: str) -> DataFrame:
             .where((F.col("n_current") != 1) | (F.col("n_overlaps") > 0) | (F.col("n_gaps") > 0)))
 
 
+def history_summary(dim: DataFrame, key: str, run_ts: str) -> DataFrame:
+    """One row on a history as the load at ``run_ts`` left it: members, versions, those the
+    load opened and closed, and the members whose history breaks type 2 rules."""
+    run_at = ntz(run_ts)
+    counts = dim.agg(F.countDistinct(key).alias("n_members"), F.count(F.lit(1)).alias("n_versions"),
+                     F.count_if(F.col("valid_from") == run_at).alias("n_opened"),
+                     F.count_if(F.col("valid_to") == run_at).alias("n_closed"))
+    defective = history_integrity(dim, key).agg(F.count(F.lit(1)).alias("n_defective"))
+    # Both sides are a single row.
+    return counts.join(defective).select(run_at.alias("run_at"), "*")
+
+
 def asof_versions(loans_df: DataFrame, dim: DataFrame, loan_key: str, dim_key: str,
                   at: str, attributes: tuple[str, ...]) -> DataFrame:
     """Each loan row with the dimension versions valid at its time ``at``.

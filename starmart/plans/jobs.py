@@ -183,18 +183,17 @@ def dim_loanstatus_recategorize(spark: SparkSession, folder: str,
     return mart.table(loans.LOAN_STATUS.table)
 
 
-def scd2_replay_history(spark: SparkSession, folder: str) -> DataFrame:
-    """A year of customer history rebuilt by replaying four quarterly loads."""
-    t = _tables(spark, folder)
+def _replayed_history(spark: SparkSession, folder: str) -> list[tuple[str, DataFrame]]:
+    """Run time of each of four quarterly loads, and the customer history as it left it."""
     mart = _mart(spark, "scd2-replay")
-    staged = loans.live(t.staging_prev())
-    cutoffs = ("2024-07-01", "2024-10-01", "2025-01-01", "2025-04-01")
+    staged = loans.live(_tables(spark, folder).staging_prev())
     dim = loans.CUSTOMER
-    for i, cutoff in enumerate(cutoffs):
+    history = []
+    for cutoff in ("2024-07-01", "2024-10-01", "2025-01-01", "2025-04-01"):
         run_ts = f"{cutoff} 02:00:00"
         rows = staged.where(F.col("last_updated") < ntz(f"{cutoff} 00:00:00"))
         members = loans.dimension_members(rows, dim)
-        if i == 0:
+        if not history:
             built = open_versions(members, dim.sk, dim.sk_expr(), [*dim.keys, *dim.attributes],
                                   run_ts)
         else:
@@ -202,7 +201,21 @@ def scd2_replay_history(spark: SparkSession, folder: str) -> DataFrame:
                                keys=dim.keys, attributes=dim.attributes, run_ts=run_ts)
         # Each load is stored, which also cuts the plan's lineage between loads.
         mart.store.replace(dim.table, built)
-    return mart.table(dim.table)
+        history.append((run_ts, mart.table(dim.table)))
+    return history
+
+
+def scd2_replay_history(spark: SparkSession, folder: str) -> DataFrame:
+    """A year of customer history rebuilt by replaying four quarterly loads."""
+    return _replayed_history(spark, folder)[-1][1]
+
+
+def replay_history_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Members, versions and broken histories after each of the four replayed loads."""
+    return reduce(DataFrame.union, [
+        diagnostics.history_summary(dim, "customer_id", run_ts)
+        .select(F.lit(number).alias("load_no"), "*")
+        for number, (run_ts, dim) in enumerate(_replayed_history(spark, folder), start=1)])
 
 
 # -- the incremental load on stored state ----------------------------------------

@@ -136,21 +136,20 @@ def latest_attributes(rows: DataFrame, key: str, attributes: Sequence[str],
     """One row per non-NULL key with the attributes of its newest row.
 
     Newest is the latest ``last_updated`` (NULL lowest), then the greatest
-    ``loan_id`` text, then the database feed before the API feed. ``max_by``
-    is an ordinary aggregate with a partial step before the shuffle, so a
-    member holding a large share of all loans is reduced on every executor
-    first and never gathered into one task.
+    ``loan_id`` text, then the database feed before the API feed, then the
+    greatest attributes (NULL lowest). The maximum of one struct is an ordinary
+    aggregate with a partial step before the shuffle, so a member holding a
+    large share of all loans is reduced on every executor first and never
+    gathered into one task.
     """
-    order = F.struct(
-        F.col("last_updated").isNotNull(),
-        F.col("last_updated"),
-        F.col("loan_id"),
-        (F.col("source_system") == F.lit("sqlserver")),
-    )
-    chosen = F.max_by(F.struct(*attributes), order)
+    newest = F.max(F.struct(
+        F.col("last_updated").alias("_updated"),
+        F.col("loan_id").alias("_loan"),
+        (F.col("source_system") == F.lit("sqlserver")).alias("_from_db"),
+        *attributes))
     return (rows.where(F.col(key).isNotNull())
             .groupBy(F.col(key).alias(key_alias or key))
-            .agg(chosen.alias("_a"))
+            .agg(newest.alias("_a"))
             .select(key_alias or key, *[F.col("_a." + a).alias(a) for a in attributes]))
 
 
