@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from starmart.llm import regions
 from starmart.llm.components import connected_components
@@ -87,3 +88,14 @@ def test_passages_inside_other_text(spark):
     for r in found:
         assert texts[r.doc_id][r.start - 1:r.start - 1 + r.length] in " ".join(passage)
     assert repeated_passages(documents(spark, ODD).limit(0)).count() == 0
+
+
+def test_pieces_hold_whole_tasks_across_batches(monkeypatch):
+    monkeypatch.setattr(regions, "BLOCK_ROWS", 4)
+    task = [1] * 3 + [2] * 2 + [3] * 9 + [4, 5, 6]
+    rows = pa.table({"task": pa.array(task, pa.int64()), "text": [str(k) for k in range(len(task))]})
+    pieces = list(regions._whole_tasks(iter(rows.to_batches(max_chunksize=4))))
+    assert pa.concat_tables(pieces).combine_chunks().equals(rows.combine_chunks())
+    of_piece = [set(p.column("task").to_pylist()) for p in pieces]
+    assert sum(map(len, of_piece)) == 6
+    assert all(p.num_rows <= 4 or len(tasks) == 1 for p, tasks in zip(pieces, of_piece))
