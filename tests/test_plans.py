@@ -50,7 +50,7 @@ def test_member_choice_aggregates_before_the_shuffle(staged):
     text = plan(members)
     # The aggregate runs in two steps with the shuffle between them: a member
     # with many loans is reduced in every task before anything is shuffled.
-    assert "partial_max_by" in text
+    assert "partial_max(" in text
     tree = [line.strip("+- :") for line in text.split("\n\n")[0].splitlines()[1:]]
     steps = [line.split(" (")[0] for line in tree]
     exchange = steps.index("Exchange")
