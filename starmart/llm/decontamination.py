@@ -2,7 +2,8 @@
 
 1. Benchmark items become TF-IDF vectors over their own words, weighted by how many
    passages of the whole corpus have each word. A randomised SVD of the item matrix, worked
-   out by Spark tasks over its rows, gives a latent space of a few hundred dimensions.
+   out by Spark tasks over its rows, gives a latent space with a dimension for each item, so
+   that every item keeps its whole length in it.
 2. Every document is read as overlapping passages of ``PASSAGE`` words. Each is projected
    into that space and compared with all items by cosine. A passage whose words hardly
    weigh anything in the items' vocabulary cannot reach the least cosine and is not
@@ -28,7 +29,7 @@ from starmart.llm.storage import stored
 from starmart.llm.words import Words, slices
 
 PASSAGE, STEP = 32, 8
-BLOCK_ITEMS, DIMENSIONS = 512, 256
+BLOCK_ITEMS = 512
 LEAST_COSINE = 0.45
 # Shares of an item's words that must be found in order, without and with its answer.
 LEAST_COVERAGE, LEAST_WITH_ANSWER, LEAST_ANSWER = 0.75, 0.55, 0.8
@@ -110,7 +111,7 @@ def _search(texts: DataFrame, items: DataFrame) -> DataFrame:
                for row, a, b in zip(rows, asked.first[:-1], asked.first[1:])]
     vocabulary = _Vocabulary(tokens)
     weight = _weights(texts, vocabulary)
-    basis = _latent_basis(items, vocabulary, weight)
+    basis = _latent_basis(items, vocabulary, weight, len(rows))
 
     latent = np.zeros((len(rows), basis.shape[1]), dtype=np.float32)
     for k, row in enumerate(rows):
@@ -147,14 +148,14 @@ def _weights(texts: DataFrame, vocabulary: _Vocabulary) -> np.ndarray:
     return np.append(weight, np.median(weight)).astype(np.float32)
 
 
-def _latent_basis(items: DataFrame, vocabulary: _Vocabulary, weight: np.ndarray) -> np.ndarray:
+def _latent_basis(items: DataFrame, vocabulary: _Vocabulary, weight: np.ndarray, dimensions: int) -> np.ndarray:
     """Leading right singular vectors of the items' TF-IDF matrix, by a randomised SVD.
 
     Each pass multiplies the current vectors by the matrix and its transpose, as a sum over
     its rows: tasks add up their own rows, and only these sums reach the driver.
     """
     size = len(vocabulary.hashes)
-    k = min(DIMENSIONS, size)
+    k = min(dimensions, size)
     vectors = np.random.Generator(np.random.PCG64(5)).standard_normal((size, k)).astype(np.float32)
     for _ in range(3):
         vectors = np.linalg.qr(vectors)[0]
