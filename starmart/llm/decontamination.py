@@ -1,19 +1,20 @@
 """Benchmark decontamination by latent semantic retrieval.
 
-1. Benchmark items become TF-IDF vectors over their own words, weighted by how many
-   passages of the whole corpus have each word. A randomised SVD of the item matrix, worked
-   out by Spark tasks over its rows, gives a latent space with a dimension for each item, so
-   that every item keeps its whole length in it.
+1. Benchmark items are cut into pieces of at most ``PASSAGE`` words. These become TF-IDF
+   vectors over their own words, weighted by how many passages of the whole corpus have each
+   word. A randomised SVD of their matrix, worked out by Spark tasks over its rows, gives a
+   latent space with a dimension for each piece, so that every piece keeps its whole length.
 2. Every document is read as overlapping passages of ``PASSAGE`` words. Each is projected
-   into that space and compared with all items by cosine. A passage whose words hardly
-   weigh anything in the items' vocabulary cannot reach the least cosine and is not
-   projected; that test is exact.
+   into that space, which tells how much of each piece it holds. This share does not depend
+   on what else the passage says, so short items are found as well as long ones. A passage
+   whose words weigh too little in the items' vocabulary for any piece is not projected;
+   that test is exact.
 3. Around each candidate, the longest common subsequence with the item's words tells copies
    and paraphrases from chance: most of the item must be there in order, or a good part of
    it together with its answer.
 
-Large benchmarks are worked through in blocks of ``BLOCK_ITEMS`` items, each against all
-documents.
+Large benchmarks are worked through in blocks of about ``BLOCK_PIECES`` pieces, each against
+all documents.
 """
 
 from __future__ import annotations
@@ -29,12 +30,13 @@ from starmart.llm.storage import stored
 from starmart.llm.words import Words, slices
 
 PASSAGE, STEP = 32, 8
-BLOCK_ITEMS = 512
-LEAST_COSINE = 0.45
+BLOCK_PIECES = 512
 # Shares of an item's words that must be found in order, without and with its answer.
 LEAST_COVERAGE, LEAST_WITH_ANSWER, LEAST_ANSWER = 0.75, 0.55, 0.8
 # Without an answer column, an item's closing words count as its answer.
 ANSWER_WORDS = 6
+# A match may lie among other words: so many times the item's words, and so many more.
+STRETCH, MORE = 1.5, 2
 
 _CLOSING = np.zeros(256, dtype=bool)
 _CLOSING[list(b".,!?;:#*$%&|")] = True
@@ -48,12 +50,14 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``answer``. Returns ``doc_id``, ``text_key``, ``item_id``, ``cosine``, ``coverage`` (share
     of the item's words found in order), and ``start`` and ``length``, the place in
     characters. A document has one row for each item it contains. Rows that repeat count
-    once. Texts without words, on either side, match nothing.
+    once. Texts without words, on either side, match nothing. An item of very few words is
+    found wherever these stand in order.
     """
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = stored(benchmark.where("text IS NOT NULL").select("item_id", "text", answer.alias("answer")).distinct(),
                    "benchmark-items")
-    n_blocks = -(-items.count() // BLOCK_ITEMS)
+    n_words = F.size(F.split(F.trim("text"), r"[ \t-\r]+"))
+    n_blocks = -(-(items.agg(F.sum(F.ceil(n_words / PASSAGE))).first()[0] or 0) // BLOCK_PIECES)
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     found = docs.sparkSession.createDataFrame([], HIT.replace("item long", "item_id long"))
     for block in range(n_blocks):
@@ -98,8 +102,21 @@ class _Vocabulary:
         return at[known], number[known]
 
 
+def _pieces(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, end and text of each piece of the texts whose words begin at ``first``.
+
+    The last piece of a long text ends with it and is as long as the others.
+    """
+    counts = np.diff(first)
+    n = -(-counts // PASSAGE)
+    owner = np.repeat(np.arange(len(counts)), n)
+    begin = (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)) * PASSAGE
+    begin = first[:-1][owner] + np.minimum(begin, np.maximum(counts[owner] - PASSAGE, 0))
+    return begin, np.minimum(begin + PASSAGE, first[1:][owner]), owner
+
+
 def _search(texts: DataFrame, items: DataFrame) -> DataFrame:
-    table = items.toArrow().combine_chunks()  # at most about BLOCK_ITEMS rows
+    table = items.toArrow().combine_chunks()  # at most about BLOCK_PIECES rows
     words = Words(table.column("text"))
     tokens = _tokens(words)
     if not len(tokens):
@@ -111,13 +128,21 @@ def _search(texts: DataFrame, items: DataFrame) -> DataFrame:
                for row, a, b in zip(rows, asked.first[:-1], asked.first[1:])]
     vocabulary = _Vocabulary(tokens)
     weight = _weights(texts, vocabulary)
-    basis = _latent_basis(items, vocabulary, weight, len(rows))
-
-    latent = np.zeros((len(rows), basis.shape[1]), dtype=np.float32)
-    for k, row in enumerate(rows):
-        number = np.unique(vocabulary.find(row)[1])
-        latent[k] = weight[number] @ basis[number] / max(np.sqrt((weight[number] ** 2).sum()), 1e-9)
-    search = _Search(vocabulary, weight, basis, latent, rows, answers, table.column("item_id").to_pylist())
+    begin, end, owner = _pieces(words.first)
+    basis = _latent_basis(items, vocabulary, weight, len(owner))
+
+    number = vocabulary.find(tokens)[1]  # of every word
+    latent = np.zeros((len(owner), basis.shape[1]), dtype=np.float32)
+    norm = np.zeros(len(owner), dtype=np.float32)
+    for k, (a, b) in enumerate(zip(begin, end)):
+        own = np.unique(number[a:b])
+        norm[k] = np.sqrt((weight[own] ** 2).sum())
+        latent[k] = weight[own] @ basis[own] / norm[k]
+    # The least accepted part of a piece, spread over as many words as a match may take, leaves
+    # this share of it in one passage.
+    least = LEAST_WITH_ANSWER * np.minimum(1, PASSAGE / (STRETCH * (end - begin) + MORE))
+    search = _Search(vocabulary, weight, basis, latent, owner, (least * norm).astype(np.float32),
+                     float((least * norm ** 2).min()), rows, answers, table.column("item_id").to_pylist())
     return texts.mapInArrow(search, HIT)
 
 
@@ -149,7 +174,7 @@ def _weights(texts: DataFrame, vocabulary: _Vocabulary) -> np.ndarray:
 
 
 def _latent_basis(items: DataFrame, vocabulary: _Vocabulary, weight: np.ndarray, dimensions: int) -> np.ndarray:
-    """Leading right singular vectors of the items' TF-IDF matrix, by a randomised SVD.
+    """Leading right singular vectors of the pieces' TF-IDF matrix, by a randomised SVD.
 
     Each pass multiplies the current vectors by the matrix and its transpose, as a sum over
     its rows: tasks add up their own rows, and only these sums reach the driver.
@@ -165,10 +190,9 @@ def _latent_basis(items: DataFrame, vocabulary: _Vocabulary, weight: np.ndarray,
             total = np.zeros((size, k), dtype=np.float32)
             for batch in slices(batches):
                 words = Words(batch.column("text"))
-                at, number = vocabulary.find(_tokens(words))
-                owner = np.searchsorted(words.first, at, side="right") - 1
-                for row in range(len(batch)):
-                    own = np.unique(number[owner == row])
+                number = vocabulary.find(_tokens(words))[1]  # of every word
+                for a, b, _ in zip(*_pieces(words.first)):
+                    own = np.unique(number[a:b])
                     value = weight[own] / max(np.sqrt((weight[own] ** 2).sum()), 1e-9)
                     total[own] += np.outer(value, value @ current[own])
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["part"])
@@ -182,8 +206,11 @@ def _latent_basis(items: DataFrame, vocabulary: _Vocabulary, weight: np.ndarray,
 class _Search:
     """Finds one block's items in batches of texts."""
 
-    def __init__(self, vocabulary, weight, basis, latent, rows, answers, item_ids):
-        self.vocabulary, self.weight, self.basis, self.latent = vocabulary, weight, basis, latent
+    def __init__(self, vocabulary, weight, basis, latent, item, needed, least_known, rows, answers, item_ids):
+        self.vocabulary, self.weight, self.basis = vocabulary, weight, basis
+        # Of each piece: its place in the latent space, its item, and the least product with a passage.
+        self.latent, self.item, self.needed = latent, item, needed
+        self.least_known = least_known
         self.rows, self.answers, self.item_ids = rows, answers, item_ids
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,7 +243,7 @@ class _Search:
                 names=["doc_id", "text_key", "item", "cosine", "coverage", "start", "length"])
 
     def _candidates(self, words: Words, tokens: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """First word, item and cosine of the passages near an item."""
+        """First word, item and cosine of the passages that hold enough of a piece."""
         at, number = self.vocabulary.find(tokens)
         weight = np.full(len(tokens), self.weight[-1] ** 2, dtype=np.float64)
         weight[at] = self.weight[number] ** 2
@@ -228,21 +255,29 @@ class _Search:
         begin = (np.arange(n_passages.sum()) - np.repeat(np.cumsum(n_passages) - n_passages, n_passages)) * STEP \
             + np.repeat(words.first[:-1], n_passages)
         end = np.minimum(begin + PASSAGE, np.repeat(words.first[1:], n_passages))
-        # The cosine cannot exceed the share of the passage's length that known words make up.
+        # No piece can have more in common with the passage than all known words make up.
         norm = whole[end] - whole[begin]
-        near = known[end] - known[begin] >= LEAST_COSINE ** 2 * norm
+        near = known[end] - known[begin] >= 0.999 * self.least_known
         begin, end, norm = begin[near], end[near], np.sqrt(norm[near])
         low, high = np.searchsorted(at, begin), np.searchsorted(at, end)
-        for part in range(0, len(begin), 1024):
-            rows = slice(part, part + 1024)
-            vectors = np.zeros((len(begin[rows]), len(self.weight)), dtype=np.float32)
-            own = np.repeat(np.arange(len(vectors)), (high - low)[rows])
+        scaled = self.basis * self.weight[:-1, None]
+        for part in range(0, len(begin), 512):
+            rows = slice(part, part + 512)
             length = (high - low)[rows]
+            own = np.repeat(np.arange(len(length)), length)
             source = np.arange(length.sum()) + np.repeat(low[rows] - np.cumsum(length) + length, length)
-            vectors[own, number[source]] = self.weight[number[source]]
-            cosine = (vectors[:, :-1] @ self.basis) @ self.latent.T / norm[rows][:, None]
-            for row, item in zip(*np.nonzero(cosine >= LEAST_COSINE)):
-                yield int(begin[part + row]), int(item), min(1.0, float(cosine[row, item]))
+            own, word = np.divmod(np.unique(own * len(self.weight) + number[source]), len(self.weight))
+            projected = np.zeros((len(length), scaled.shape[1]), dtype=np.float32)
+            # First words of all passages, then second words, and so on: each passage is met once a round.
+            place = np.arange(len(own)) - np.searchsorted(own, own)
+            turn = np.argsort(place, kind="stable")
+            ends = np.cumsum(np.bincount(place))
+            for a, b in zip(ends - np.bincount(place), ends):
+                projected[own[turn[a:b]]] += scaled[word[turn[a:b]]]
+            product = projected @ self.latent.T
+            for row, piece in zip(*np.nonzero(product >= self.needed)):
+                yield (int(begin[part + row]), int(self.item[piece]),
+                       min(1.0, float(product[row, piece] / norm[part + row])))
 
     def _match(self, tokens: np.ndarray, first: int, last: int, begin: int, item: int) -> tuple | None:
         """Share of the item found in order around a passage, and its first and last word."""
@@ -254,7 +289,7 @@ class _Search:
         backwards = common_subsequence(row[::-1], around[:upto + 1][::-1])
         start = upto - int(np.argmax(backwards))
         # The words must lie together: about as many as the item has.
-        start = max(start, upto + 1 - int(1.5 * len(row)) - 2)
+        start = max(start, upto + 1 - int(STRETCH * len(row)) - MORE)
         inside = around[start:upto + 1]
         coverage = common_subsequence(row, inside)[-1] / len(row)
         if coverage < LEAST_COVERAGE:
