@@ -18,6 +18,7 @@ from starmart.llm.near_duplicates import near_duplicate_groups
 from starmart.llm.paragraph_duplicates import repeated_passages
 from starmart.llm.quality_model import quality_scores
 from starmart.llm.repetition import repetition_rules
+from starmart.llm.resampling import importance_sample
 from starmart.llm.token_files import read_token_files, write_token_files
 from starmart.llm.toxicity import toxicity_scores
 from starmart.session import new_run_dir
@@ -87,3 +88,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence statements in documents, with the family each names."""
     return license_paragraphs(_table(spark, folder, "documents"))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """The twentieth of all documents drawn for reading like the benchmark's texts, among all with their scores."""
+    sample = importance_sample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=5)
+    return sample.drop("text_key")

@@ -62,9 +62,11 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
 
 class Words:
     """The words of a batch of texts: ``start`` and ``end`` positions, and ``first``,
-    the number of words before each text (one entry more than there are texts)."""
+    the number of words before each text (one entry more than there are texts).
 
-    def __init__(self, texts: pa.Array | pa.ChunkedArray):
+    ``blank`` marks the byte values that part words; a newline must be among them."""
+
+    def __init__(self, texts: pa.Array | pa.ChunkedArray, blank: np.ndarray = _BLANK):
         if isinstance(texts, pa.ChunkedArray):
             texts = texts.combine_chunks()
         kind = pa.large_string()
@@ -74,7 +76,7 @@ class Words:
         self.text_start = np.frombuffer(offsets, dtype=np.int64)[closed.offset:closed.offset + len(closed) + 1]
         self.data = (np.frombuffer(data, dtype=np.uint8)[:self.text_start[-1]]
                      if len(closed) else np.zeros(0, dtype=np.uint8))
-        blank = _BLANK[self.data]
+        blank = blank[self.data]
         change = np.flatnonzero(blank[1:] != blank[:-1]) + 1
         if len(blank) and not blank[0]:
             change = np.concatenate(([0], change))
