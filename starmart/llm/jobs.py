@@ -15,6 +15,7 @@ from starmart.llm.decontamination import leaked_items
 from starmart.llm.licenses import license_paragraphs
 from starmart.llm.mixing import mix_sources
 from starmart.llm.near_duplicates import near_duplicate_groups
+from starmart.llm.packing import pack, token_pieces
 from starmart.llm.paragraph_duplicates import repeated_passages
 from starmart.llm.quality_model import quality_scores
 from starmart.llm.repetition import repetition_rules
@@ -94,3 +95,10 @@ def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
     """The twentieth of all documents drawn for reading like the benchmark's texts, among all with their scores."""
     sample = importance_sample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=5)
     return sample.drop("text_key")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens stand in training sequences of 2,048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = token_pieces(_table(spark, folder, "documents"), tokenizer, end_id=0, capacity=2048)
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), 2048)
