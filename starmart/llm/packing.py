@@ -63,7 +63,9 @@ class ByteLevelEncoder(WordEncoder):
         three = three << 16 | two
         wide = (np.isin(two, [0xC285, 0xC2A0]) | ((three >= 0xE28080) & (three <= 0xE2808A))
                 | np.isin(three, [0xE19A80, 0xE280A8, 0xE280A9, 0xE280AF, 0xE2819F, 0xE38080]))
-        cuts = np.unique(np.concatenate((cuts[~wide], text_start[:-1], text_end)))
+        # Three ascending runs, which this sort merges.
+        cuts = np.sort(np.concatenate((cuts[~wide], text_start[:-1], text_end)), kind="stable")
+        cuts = cuts[np.diff(cuts, append=-1) != 0]
         start, end = cuts[:-1], cuts[1:]
         owner = np.searchsorted(text_start, start, side="right") - 1
         inside = start < text_end[owner] if len(text_end) else np.zeros(0, dtype=bool)
@@ -87,9 +89,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
             _encoders[tokenizer_file] = ByteLevelEncoder(tokenizer_file)
         for batch in slices(batches):
             tokens, counts = _encoders[tokenizer_file].encode(batch.column("text"))
-            ids = np.full(len(tokens) + len(counts), end_id, dtype="<u4")
             upto = np.cumsum(counts + 1)
-            ids[np.delete(np.arange(len(ids)), upto - 1)] = tokens
+            ids = np.full(len(tokens) + len(counts), end_id, dtype="<u4")
+            inner = np.ones(len(ids), dtype=bool)
+            inner[upto - 1] = False
+            ids[inner] = tokens
             n_pieces = -(-(counts + 1) // capacity)
             owner = np.repeat(np.arange(len(counts)), n_pieces)
             piece = np.arange(len(owner)) - (np.cumsum(n_pieces) - n_pieces)[owner]
