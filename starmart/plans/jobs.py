@@ -21,7 +21,7 @@ from starmart.functions.parsing import ntz
 from starmart.operators import conform as conform_ops
 from starmart.operators.incremental import upsert
 from starmart.operators.scd2 import open_versions, scd2_merge
-from starmart.plans import diagnostics, loans, reports, risk
+from starmart.plans import diagnostics, loans, reports, risk, upkeep
 from starmart.operators.checks import duplicate_values, null_profile, orphans
 from starmart.plans.load import CHECK_REPORT, RAW_DB, LoadInterrupted, LoanMart, run_concurrently
 from starmart.session import new_run_dir
@@ -31,6 +31,8 @@ from starmart.streaming import ingest
 
 # Run time of the load each job performs.
 RUN_TS = "2025-07-01 02:00:00"
+# Run time of a repair after that load.
+BACKFILL_TS = "2025-07-01 06:00:00"
 # Stamp of state rebuilt from the stored staging table (the previous load's run).
 PRIOR_RUN_TS = "2025-04-01 02:00:13"
 
@@ -603,3 +605,44 @@ def incremental_check_report(spark: SparkSession, folder: str) -> DataFrame:
     """The 23 data tests over the mart as an incremental load on stored state leaves it."""
     mart, _ = _incremental_mart(spark, folder)
     return mart.table(CHECK_REPORT)
+
+
+# -- repairs -------------------------------------------------------------------------------
+
+def repair_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored customer dimension repaired into one unbroken history per member."""
+    mart = _mart(spark, "repair-customers")
+    mart.store.replace(loans.CUSTOMER.table, _tables(spark, folder).customer_prev())
+    upkeep.repair_customers(mart)
+    return mart.table(loans.CUSTOMER.table)
+
+
+def loan_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated statuses of every loan, from the stored staging table and the current feeds."""
+    t = _tables(spark, folder)
+    mart = _mart(spark, "status-history")
+    mart.store.replace("loan_status_history", upkeep.status_history(t.staging_prev().unionByName(_staged_feeds(t))))
+    return mart.table("loan_status_history")
+
+
+def merge_category_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """The loan fact with one key for each category, however its text is spelt."""
+    mart = _mart(spark, "merge-spellings")
+    mart.adopt(_tables(spark, folder).staging_prev())
+    upkeep.merge_spellings(mart, RUN_TS)
+    return mart.table(loans.FACT_LOAN)
+
+
+def backfill_skipped_loans(spark: SparkSession, folder: str) -> DataFrame:
+    """The loan fact after an incremental load, with the loans that its watermark skipped."""
+    mart, _ = _incremental_mart(spark, folder)
+    upkeep.backfill(mart, BACKFILL_TS)
+    return mart.table(loans.FACT_LOAN)
+
+
+def retire_vanished_loans(spark: SparkSession, folder: str) -> DataFrame:
+    """The loan fact without loans that both feeds have dropped unmarked."""
+    t = _tables(spark, folder)
+    mart = _full_marts(spark, folder, "retire")
+    upkeep.retire_vanished(mart, t.db_feed(), t.api_feed())
+    return mart.table(loans.FACT_LOAN)

@@ -152,7 +152,7 @@ class LoanMart:
         self.store.replace(CHECK_REPORT, self.check_report())
         return result
 
-    def _watermark(self, name: str):
+    def watermark(self, name: str):
         """Newest last_updated of a stored table: recorded at write time, else scanned."""
         recorded = self.store.stats(name)
         if recorded is not None and "max_last_updated" in recorded:
@@ -209,7 +209,7 @@ class LoanMart:
             self.store.replace(loans.QUARANTINE, conform_ops.rejected_rows(conformed))
             if full:
                 return loans.stage_full(conformed)
-            batch = loans.staging_batch(conformed, self._watermark(loans.STAGING))
+            batch = loans.staging_batch(conformed, self.watermark(loans.STAGING))
             if not self.store.replace(BATCH, batch):
                 return UNCHANGED
             return upsert(self.store.read(loans.STAGING), self.store.read(BATCH), "loan_id")
@@ -241,7 +241,7 @@ class LoanMart:
 
         # Deleted rows that a fact has taken account of are not applied again; a fact
         # that ignores them keeps the mark of its own rows.
-        applied = self._watermark(loans.STAGING) if full or propagate_deletes else None
+        applied = self.watermark(loans.STAGING) if full or propagate_deletes else None
 
         def step(model, build):
             self._step(result, finished, run_key, model, build, pending, stop_after, applied)
@@ -257,7 +257,7 @@ class LoanMart:
             return merged.drop("_changed")
 
         def unchanged_fact(name: str) -> tuple[bool, object]:
-            mark = self._watermark(name)
+            mark = self.watermark(name)
             return loans.fact_batch(staged, mark, propagate_deletes).isEmpty(), mark
 
         def build_fact_base():

@@ -189,6 +189,15 @@ def merge_dimension(previous: DataFrame, staged: DataFrame, dim: Dimension, run_
                       mark_changes=mark_changes)
 
 
+def new_members(previous: DataFrame, staged: DataFrame, dim: Dimension, run_ts) -> DataFrame:
+    """Members of the live staged rows without a current row in ``previous``, as versions opened now."""
+    known = previous.where("is_current").select(*[F.col(k).alias("_known_" + k) for k in dim.keys]).distinct()
+    members = dimension_members(live(staged), dim)
+    same = [members[k].eqNullSafe(known["_known_" + k]) for k in dim.keys]
+    return open_versions(members.join(known, same, "left_anti"), dim.sk, dim.sk_expr(),
+                         [*dim.keys, *dim.attributes], run_ts)
+
+
 # -- facts -------------------------------------------------------------------
 
 def fact_base_rows(staged: DataFrame) -> DataFrame:

@@ -715,3 +715,55 @@ def _incremental_check_report() -> str:
 
 
 INCREMENTAL_CHECK_REPORT = _incremental_check_report()
+
+
+# -- repairs -----------------------------------------------------------------------
+
+REPAIR_CUSTOMER_HISTORY = """
+SELECT md5(customer_id) AS customer_sk, customer_id, emp_title, emp_length, home_ownership, valid_from,
+       lead(valid_from) OVER next AS valid_to, lead(valid_from) OVER next IS NULL AS is_current
+FROM (SELECT *, row_number() OVER (PARTITION BY customer_id, valid_from ORDER BY is_current DESC,
+        emp_title DESC NULLS LAST, emp_length DESC NULLS LAST, home_ownership DESC NULLS LAST) AS rn
+      FROM dim_customer_prev)
+WHERE rn = 1
+WINDOW next AS (PARTITION BY customer_id ORDER BY valid_from)"""
+
+# A span starts where status or deletion differ from the observation before.
+LOAN_STATUS_HISTORY = _with(CONFORMED_CTE) + """
+, observed AS (SELECT * FROM (
+  SELECT loan_id, loan_status, is_deleted, last_updated,
+         row_number() OVER (PARTITION BY loan_id, last_updated ORDER BY (source_system = 'sqlserver') DESC,
+                            is_deleted DESC, loan_status DESC NULLS LAST) AS rn
+  FROM (SELECT loan_id, loan_status, is_deleted, last_updated, source_system FROM stg_loans_prev
+        UNION ALL SELECT loan_id, loan_status, is_deleted, last_updated, source_system FROM staged)) WHERE rn = 1),
+changes AS (SELECT * FROM (
+  SELECT *, lag(loan_status) OVER t AS old_status, lag(is_deleted) OVER t AS old_deleted, row_number() OVER t AS k
+  FROM observed WINDOW t AS (PARTITION BY loan_id ORDER BY last_updated NULLS FIRST))
+  WHERE k = 1 OR loan_status IS DISTINCT FROM old_status OR is_deleted IS DISTINCT FROM old_deleted)
+SELECT loan_id, loan_status, is_deleted, last_updated AS valid_from, lead(last_updated) OVER t AS valid_to,
+       lead(k) OVER t IS NULL AS is_current
+FROM changes WINDOW t AS (PARTITION BY loan_id ORDER BY last_updated NULLS FIRST)"""
+
+_CATEGORIES = ("grade", "sub_grade", "purpose", "loan_status", "term", "verification_status", "address_state")
+
+
+def _merge_category_spellings() -> str:
+    ctes = [f"{c}_spelling AS (SELECT DISTINCT {c} AS text, first_value({c}) OVER ("
+            f"PARTITION BY lower(trim({c}, ' ')) ORDER BY n DESC, {c}) AS standard"
+            f" FROM (SELECT {c}, count(*) AS n FROM stg_loans_prev WHERE NOT is_deleted AND {c} IS NOT NULL GROUP BY {c}))"
+            for c in _CATEGORIES]
+    joins = " ".join(f"LEFT JOIN {c}_spelling ON {c}_spelling.text = l.{c}" for c in _CATEGORIES)
+    replaced = ", ".join(f"{c}_spelling.standard AS {c}" for c in _CATEGORIES)
+    source = (f"(SELECT l.* REPLACE ({replaced}) FROM stg_loans_prev l {joins} WHERE NOT l.is_deleted)")
+    return _with(*ctes) + _KEYED_FACT.format(source=source)
+
+
+MERGE_CATEGORY_SPELLINGS = _merge_category_spellings()
+
+BACKFILL_SKIPPED_LOANS = FACT_LOAN_INCREMENTAL + " UNION ALL " + _KEYED_FACT.format(
+    source="(SELECT * FROM staged WHERE NOT is_deleted AND loan_id NOT IN (SELECT loan_id FROM s WHERE loan_id IS NOT NULL))")
+
+RETIRE_VANISHED_LOANS = _KEYED_FACT.format(source="stg_loans_prev") + """
+WHERE NOT is_deleted AND (loan_id IN (SELECT CAST(id AS VARCHAR) FROM sqlsrv_loan_data)
+  OR loan_id IN (SELECT CAST(id AS VARCHAR) FROM api_loan_data)
+  OR (SELECT count(*) FROM sqlsrv_loan_data) = 0 OR (SELECT count(*) FROM api_loan_data) = 0)"""

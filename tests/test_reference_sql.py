@@ -73,6 +73,11 @@ CASES = {
     "fact_key_coverage": (jobs.fact_key_coverage, ref.FACT_KEY_COVERAGE),
     "staging_column_changes": (jobs.staging_column_changes, ref.STAGING_COLUMN_CHANGES),
     "incremental_check_report": (jobs.incremental_check_report, ref.INCREMENTAL_CHECK_REPORT),
+    "repair_customer_history": (jobs.repair_customer_history, ref.REPAIR_CUSTOMER_HISTORY),
+    "loan_status_history": (jobs.loan_status_history, ref.LOAN_STATUS_HISTORY),
+    "merge_category_spellings": (jobs.merge_category_spellings, ref.MERGE_CATEGORY_SPELLINGS),
+    "backfill_skipped_loans": (jobs.backfill_skipped_loans, ref.BACKFILL_SKIPPED_LOANS),
+    "retire_vanished_loans": (jobs.retire_vanished_loans, ref.RETIRE_VANISHED_LOANS),
 }
 
 
