@@ -47,8 +47,10 @@ def source_targets(sizes: DataFrame, total_share: float = 1.5, most_copies: floa
     levels = (limits.withColumn("all", F.sum("source_size").over(Window.partitionBy()))
               .withColumn("level", (total_share * F.col("all") - F.coalesce(F.sum("limit").over(earlier), F.lit(0.0)))
                           / F.sum("weight").over(onward))
-              .withColumn("fill", F.col("limit") / F.col("weight")))
-    level = F.min(F.when(F.col("level") < F.col("fill"), F.struct("fill", "level"))).over(Window.partitionBy())
+              .withColumn("turn", F.row_number().over(order)))
+    # The first source that does not fill up sets the level, also among equal ones.
+    level = F.min(F.when(F.col("level") < F.col("limit") / F.col("weight"), F.struct("turn", "level"))).over(
+        Window.partitionBy())
     return levels.select("source", "source_size",
                          F.coalesce(F.least("limit", F.col("weight") * level["level"]), "limit").alias("target"))
 

@@ -10,7 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from starmart.llm.mixing import mix_sources, take_mix
+from starmart.llm.mixing import mix_sources, source_targets, take_mix
 from starmart.llm.preferences import preference_examples
 from starmart.llm.token_files import read_token_files, write_token_files
 from starmart.session import new_run_dir
@@ -52,6 +52,32 @@ def test_mix_meets_its_targets(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def plain_targets(sizes, share=1.5, most=2.0):
+    """Targets by giving out what is left by weight until no source is above its limit."""
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: (3, 1, 2)[k % 3] for k, s in enumerate(order)}
+    left, open_, out = share * sum(sizes.values()), set(sizes), {}
+    while open_:
+        level = left / sum(weight[s] for s in open_)
+        full = {s for s in open_ if weight[s] * level >= most * sizes[s]}
+        for s in full or open_:
+            out[s] = most * sizes[s] if full else weight[s] * level
+        if not full:
+            break
+        left -= sum(out[s] for s in full)
+        open_ -= full
+    return out
+
+
+def test_targets_equal_a_plain_loop(spark):
+    for sizes in ({"a": 300, "b": 100, "c": 200}, dict.fromkeys("abcdef", 100), {"a": 0, "b": 50, None: 70},
+                  {"a": 900, "b": 10, "c": 10, "d": 10, None: 900}, {"a": 0}, {None: 5}):
+        found = source_targets(spark.createDataFrame(list(sizes.items()), "source string, size long")).collect()
+        expected = plain_targets(sizes)
+        assert {r.source for r in found} == set(expected)
+        assert all(abs(r.target - expected[r.source]) < 1e-6 for r in found), (sizes, found, expected)
+
+
 def test_preference_examples(spark):
     # Turns made up for the test.
     user, good, bad = ("user", "Hi?"), ("assistant", "Hello."), ("assistant", "Go.")
