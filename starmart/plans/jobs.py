@@ -21,7 +21,7 @@ from starmart.functions.parsing import ntz
 from starmart.operators import conform as conform_ops
 from starmart.operators.incremental import upsert
 from starmart.operators.scd2 import open_versions, scd2_merge
-from starmart.plans import diagnostics, loans, reports, risk, upkeep
+from starmart.plans import diagnostics, loans, monthly, reports, risk, upkeep
 from starmart.operators.checks import duplicate_values, null_profile, orphans
 from starmart.plans.load import CHECK_REPORT, RAW_DB, LoadInterrupted, LoanMart, run_concurrently
 from starmart.session import new_run_dir
@@ -646,3 +646,17 @@ def retire_vanished_loans(spark: SparkSession, folder: str) -> DataFrame:
     mart = _full_marts(spark, folder, "retire")
     upkeep.retire_vanished(mart, t.db_feed(), t.api_feed())
     return mart.table(loans.FACT_LOAN)
+
+
+# -- facts in monthly parts -----------------------------------------------------------------
+
+def fact_loan_month_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """What an incremental load does to each issue month of a loan fact kept in monthly parts."""
+    t = _tables(spark, folder)
+    mart = LoanMart(spark, new_run_dir(spark, "monthly"), facts_by_month=True)
+    mart.adopt(t.staging_prev(), t.customer_prev(), t.audit_prev(), PRIOR_RUN_TS)
+    before, previous = mart.store.parts(loans.FACT_LOAN), mart.table(loans.FACT_LOAN)
+    mart.load(t.db_feed(), t.api_feed(), RUN_TS)
+    batch = mart.table(f"{loans.FACT_LOAN}_batch")
+    changes = {} if batch is None else monthly.changed_months(previous, batch, loans.live(batch))
+    return monthly.month_report(mart.store, loans.FACT_LOAN, before, changes)

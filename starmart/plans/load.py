@@ -29,10 +29,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.parsing import ntz
 from starmart.operators import conform as conform_ops
 from starmart.operators.audit import AuditLog, metrics_frame, utc_now
 from starmart.operators.incremental import WATERMARK_FLOOR, high_watermark, upsert
-from starmart.plans import loans
+from starmart.plans import loans, monthly
 from starmart.plans.quality import mart_checks
 from starmart.sources.store import TableStore
 
@@ -89,9 +90,16 @@ class LoadResult:
 
 
 class LoanMart:
-    """A loan mart stored under one warehouse folder."""
+    """A loan mart stored under one warehouse folder.
 
-    def __init__(self, spark: SparkSession, warehouse: str):
+    With ``facts_by_month`` both facts are kept in one part per issue month, and a load
+    rewrites only the months that it changes. This pays once the facts are much larger
+    than a load's batch; every part has files of its own. Use the same setting for all
+    loads of a warehouse.
+    """
+
+    def __init__(self, spark: SparkSession, warehouse: str, facts_by_month: bool = False):
+        self.facts_by_month = facts_by_month
         self.spark = spark
         self.store = TableStore(spark, warehouse)
         self.audit = AuditLog(self.store)
@@ -159,6 +167,21 @@ class LoanMart:
             return recorded["max_last_updated"] or WATERMARK_FLOOR
         return high_watermark(self.store.read(name))
 
+    def _replace(self, name: str, df: DataFrame, stats: dict | None = None) -> int:
+        if self.facts_by_month and name in (loans.FACT_BASE, loans.FACT_LOAN):
+            return monthly.write_by_month(self.store, name, df, stats)
+        return self.store.replace(name, df, stats)
+
+    def _monthly_upsert(self, name: str, staged: DataFrame, mark: datetime, propagate_deletes: bool, rows_of):
+        """A write of the months that the increment changes, given the table's statistics."""
+        def write(stats: dict) -> int:
+            self.store.replace(f"{name}_batch", loans.fact_batch(staged, mark, propagate_deletes))
+            batch = self.store.read(f"{name}_batch")
+            # Rows in other months may be newer than those written.
+            stats = {key: F.greatest(newest, ntz(mark)) for key, newest in stats.items()}
+            return monthly.upsert_by_month(self.store, name, batch, rows_of(loans.fact_base_rows(batch)), stats)
+        return write
+
     def _step(self, result: LoadResult, finished: dict, run_key: str, model: str, build,
               pending: list | None, stop_after: str | None, applied: datetime | None = None) -> None:
         """Build and store one model; ``applied`` is the newest staged row it takes account of."""
@@ -174,7 +197,7 @@ class LoanMart:
             rows = self.store.row_count(model)
         else:
             stats = loans.watermark_stats(applied) if model in WATERMARKED else None
-            rows = self.store.replace(model, built, stats)
+            rows = built(stats) if callable(built) else self._replace(model, built, stats)
         with self._lock:
             if pending is not None:
                 pending.append((model, rows))
@@ -267,6 +290,8 @@ class LoanMart:
             empty, mark = unchanged_fact(loans.FACT_BASE)
             if empty:
                 return UNCHANGED
+            if self.facts_by_month:
+                return self._monthly_upsert(loans.FACT_BASE, staged, mark, propagate_deletes, lambda rows: rows)
             return loans.incremental_fact_base(previous, staged, propagate_deletes, mark)
 
         # The dimensions and fact_base depend only on staging: built concurrently, unless
@@ -287,6 +312,9 @@ class LoanMart:
             empty, mark = unchanged_fact(loans.FACT_LOAN)
             if empty:
                 return UNCHANGED
+            if self.facts_by_month:
+                return self._monthly_upsert(loans.FACT_LOAN, staged, mark, propagate_deletes,
+                                            lambda rows: loans.with_surrogate_keys(rows, dims))
             return loans.incremental_fact_loan(previous, staged, dims, propagate_deletes, mark)
         step(loans.FACT_LOAN, build_fact_loan)
         flush()
@@ -316,8 +344,8 @@ class LoanMart:
         if dim_customer is not None:
             adopted[loans.CUSTOMER.table] = dim_customer.select(*loans.CUSTOMER.columns)
         tasks = [lambda name=name, df=df: self.store.replace(name, df) for name, df in adopted.items()]
-        tasks.append(lambda: self.store.replace(loans.FACT_BASE, loans.build_fact_base(staged),
-                                                loans.watermark_stats()))
+        tasks.append(lambda: self._replace(loans.FACT_BASE, loans.build_fact_base(staged),
+                                           loans.watermark_stats()))
         run_concurrently(tasks)
-        self.store.replace(loans.FACT_LOAN, loans.build_fact_loan(
+        self._replace(loans.FACT_LOAN, loans.build_fact_loan(
             self.store.read(loans.FACT_BASE), built), loans.watermark_stats())

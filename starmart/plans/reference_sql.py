@@ -767,3 +767,12 @@ RETIRE_VANISHED_LOANS = _KEYED_FACT.format(source="stg_loans_prev") + """
 WHERE NOT is_deleted AND (loan_id IN (SELECT CAST(id AS VARCHAR) FROM sqlsrv_loan_data)
   OR loan_id IN (SELECT CAST(id AS VARCHAR) FROM api_loan_data)
   OR (SELECT count(*) FROM sqlsrv_loan_data) = 0 OR (SELECT count(*) FROM api_loan_data) = 0)"""
+
+FACT_LOAN_MONTH_REFRESH = _with(CONFORMED_CTE, _INCREMENTAL_STAGING_CTE, _INCREMENT_CTES) + """
+, counts AS (
+  SELECT CAST(date_trunc('month', issue_date) AS DATE) AS issue_month, hit AS removed, 0 AS added, NOT hit AS kept
+  FROM (SELECT *, coalesce(loan_id IN (SELECT loan_id FROM inc WHERE loan_id IS NOT NULL), false) AS hit FROM pfb)
+  UNION ALL SELECT CAST(date_trunc('month', issue_date) AS DATE), false, 1, false FROM inc WHERE NOT is_deleted)
+SELECT issue_month, count(*) FILTER (WHERE removed) AS n_removed, count(*) FILTER (WHERE added = 1) AS n_added,
+       count(*) FILTER (WHERE kept OR added = 1) AS n_rows, bool_or(removed OR added = 1) AS rewritten
+FROM counts GROUP BY issue_month"""

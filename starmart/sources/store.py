@@ -13,6 +13,13 @@ old complete table or the new complete one, never a mix, and a failed write
 leaves the previous version readable. A job may read its own previous version
 while writing the next one.
 
+A table may also be kept in parts (``replace_parts``). Its versions then hold no
+rows but a list of parts, each with the folder its rows are in; a new version
+writes only the parts that change and names the old folders of all others::
+
+    <root>/<table>/parts-<id>/part=2024-05/part-*.parquet
+    <root>/<table>/v00000003/_parts.json + _SUCCESS
+
 Append-only tables (the audit log, the load journal) are a single folder that
 each append adds one committed file to.
 
@@ -30,7 +37,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 _VERSION = re.compile(r"^v(\d{8})$")
 
@@ -93,7 +100,31 @@ class TableStore:
             version = self.current_version(name)
             if version is None:
                 return None
-        return self.spark.read.parquet(self.version_path(name, version))
+        parts = self.parts(name, version)
+        if parts is None:
+            return self.spark.read.parquet(self.version_path(name, version))
+        return self._read_parts(name, parts.values())
+
+    def parts(self, name: str, version: int | None = None) -> dict[str, dict] | None:
+        """Folder, row count and schema of each part of a table kept in parts, else None."""
+        version = self.current_version(name) if version is None else version
+        if version is None:
+            return None
+        path = self._path(name, f"v{version:08d}", "_parts.json")
+        return json.loads(self._read_text(path)) if self._fs.exists(path) else None
+
+    def read_parts(self, name: str, keys: set[str]) -> DataFrame:
+        """The current rows of some parts; keys that the table lacks have none."""
+        parts = self.parts(name)
+        schema = self.read(name).schema
+        wanted = [p for key, p in parts.items() if key in keys]
+        return self._read_parts(name, wanted) if wanted else self.spark.createDataFrame([], schema)
+
+    def _read_parts(self, name: str, parts) -> DataFrame:
+        parts = list(parts)
+        folders = [f"{self.table_dir(name)}/{p['folder']}" for p in parts if p["folder"]]
+        schema = StructType.fromJson(parts[0]["schema"])
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
     def read_log(self, name: str, schema: StructType | None = None) -> DataFrame | None:
         """All committed rows of an append-only table, or None if it is missing."""
@@ -139,6 +170,47 @@ class TableStore:
             logging.getLogger(__name__).warning("no stats for %s v%d: %s", name, version, error)
         return int(values["rows"])
 
+    def replace_parts(self, name: str, rows: DataFrame, part: Column, touched: set[str] | None = None,
+                      stats: dict[str, Column] | None = None) -> int:
+        """Write the next version of a table kept in parts; return its row count.
+
+        ``part`` gives each row's part as text. ``rows`` are all rows of the parts in
+        ``touched`` (None: of the whole table); the other parts keep their stored files.
+        Readers see the old list of parts or the new one, whole. If the write fails, the
+        folder this call made is removed.
+        """
+        existing = self._versions(name)
+        version = (existing[-1][0] + 1) if existing else 1
+        kept = {} if touched is None else {k: p for k, p in self.parts(name).items() if k not in touched}
+        folder = f"parts-{uuid.uuid4().hex[:12]}"
+        observation = Observation(f"parts_{name}_{version}_{uuid.uuid4().hex[:8]}")
+        # Rebalanced by part, a small part is one file and a large one is split.
+        dealt = rows.withColumn("part", part).hint("rebalance", "part")
+        observed = dealt.observe(observation, F.count(F.lit(1)).alias("rows"),
+                                 *[expr.alias(key) for key, expr in (stats or {}).items()])
+        target = f"{self.table_dir(name)}/{folder}"
+        try:
+            observed.write.partitionBy("part").mode("errorifexists").parquet(target)
+            values = observation.get
+            counts = []
+            if values["rows"]:
+                stored = self.spark.read.schema(StructType([*rows.schema.fields, StructField("part", StringType())]))
+                counts = stored.parquet(target).groupBy("part").count().collect()  # from file footers
+        except Exception:
+            self._fs.delete(self._path(name, folder), True)
+            raise
+        schema = rows.schema.jsonValue()
+        parts = kept | {r["part"]: {"folder": f"{folder}/part={r['part']}", "rows": r["count"], "schema": schema}
+                        for r in counts}
+        total = sum(p["rows"] for p in parts.values())
+        # A table without rows keeps a part without a folder, for its schema.
+        parts = parts or {"": {"folder": None, "rows": 0, "schema": schema}}
+        recorded = {"rows": total} | {k: _jsonable(values[k]) for k in (stats or {})}
+        self._write_text(name, version, "_parts.json", json.dumps(parts))
+        self._write_text(name, version, "_stats.json", json.dumps(recorded))
+        self._write_text(name, version, "_SUCCESS", "")
+        return total
+
     def row_count(self, name: str) -> int:
         """Rows of the current version: recorded at write time, else counted."""
         recorded = self.stats(name)

@@ -77,6 +77,7 @@ CASES = {
     "loan_status_history": (jobs.loan_status_history, ref.LOAN_STATUS_HISTORY),
     "merge_category_spellings": (jobs.merge_category_spellings, ref.MERGE_CATEGORY_SPELLINGS),
     "backfill_skipped_loans": (jobs.backfill_skipped_loans, ref.BACKFILL_SKIPPED_LOANS),
+    "fact_loan_month_refresh": (jobs.fact_loan_month_refresh, ref.FACT_LOAN_MONTH_REFRESH),
     "retire_vanished_loans": (jobs.retire_vanished_loans, ref.RETIRE_VANISHED_LOANS),
 }
 
