@@ -59,8 +59,8 @@ API_FEED = FeedSpec(
 )
 
 
-def conform(raw: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Staged columns plus ``_errors`` (array of column_name/raw_value structs)."""
+def conform(raw: DataFrame, spec: FeedSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """Staged columns plus ``_errors`` (array of column_name/raw_value structs), and those to ``keep``."""
     parsed: dict[str, Column] = {}
     checks: list[Column] = []
     for name in STAGED_COLUMNS:
@@ -82,7 +82,7 @@ def conform(raw: DataFrame, spec: FeedSpec) -> DataFrame:
         else:
             parsed[name] = F.col(source)
     errors = F.filter(F.array(*checks), lambda e: e.isNotNull())
-    return raw.select(*[parsed[n].alias(n) for n in STAGED_COLUMNS], errors.alias(ERRORS))
+    return raw.select(*[parsed[n].alias(n) for n in STAGED_COLUMNS], errors.alias(ERRORS), *keep)
 
 
 def _check(raw_name: str, value: Column) -> Column:

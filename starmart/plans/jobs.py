@@ -27,7 +27,7 @@ from starmart.plans.load import CHECK_REPORT, RAW_DB, LoadInterrupted, LoanMart,
 from starmart.session import new_run_dir
 from starmart.sources import api
 from starmart.sources.feeds import LoanTables
-from starmart.streaming import ingest
+from starmart.streaming import facts, ingest
 
 # Run time of the load each job performs.
 RUN_TS = "2025-07-01 02:00:00"
@@ -541,6 +541,15 @@ def stream_daily_updates_with_watermark(spark: SparkSession, folder: str) -> Dat
     return stored
 
 
+def stream_loan_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The loan fact with endpoint responses streamed into it."""
+    t = _tables(spark, folder)
+    mart = _full_marts(spark, folder, "stream-fact")
+    _stream_to_end(facts.stream_loan_fact(mart, t.path("api_responses"),
+                                          f"{mart.store.root}/_checkpoints/loan_fact", RUN_TS))
+    return facts.published_table(mart, loans.FACT_LOAN)
+
+
 # -- risk ------------------------------------------------------------------------------
 
 def default_risk_classifier(spark: SparkSession, folder: str) -> DataFrame:

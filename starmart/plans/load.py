@@ -320,6 +320,18 @@ class LoanMart:
         flush()
         return result
 
+    def add_members(self, staged: DataFrame, run_ts) -> list[tuple[str, int]]:
+        """Open versions for members of live staged rows that have no current one; the
+        dimensions written, with their row counts. Known members stay as they are."""
+        def add(dim: loans.Dimension) -> list[tuple[str, int]]:
+            stored = self.store.read(dim.table).select(*dim.columns)
+            opened = loans.new_members(stored, staged, dim, run_ts)
+            if opened.isEmpty():
+                return []
+            return [(dim.table, self.store.replace(dim.table, stored.unionByName(opened)))]
+
+        return sum(run_concurrently([lambda d=d: add(d) for d in loans.DIMENSIONS]), [])
+
     def check_report(self) -> DataFrame:
         return mart_checks(self.dimensions(), self.store.read(loans.FACT_LOAN))
 

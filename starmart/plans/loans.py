@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -225,6 +227,16 @@ def with_surrogate_keys(facts: DataFrame, dims: Mapping[str, DataFrame]) -> Data
     return out.select(*FACT_LOAN_COLUMNS)
 
 
+def with_keys_by_rule(facts: DataFrame) -> DataFrame:
+    """fact_loan's 19 columns with keys worked out from the natural keys, without a lookup.
+
+    Equal to ``with_surrogate_keys`` where every member has a current row under its rule.
+    """
+    keys = {d.sk: F.when(reduce(and_, [F.col(k).isNotNull() for k in d.fact_keys]), surrogate_key(*d.fact_keys))
+            for d in FACT_LOAN_KEYS}
+    return facts.withColumns(keys).select(*FACT_LOAN_COLUMNS)
+
+
 def build_fact_loan(fact_base: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     return with_surrogate_keys(fact_base.where(~F.col("is_deleted")), dims)
 

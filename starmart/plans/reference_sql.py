@@ -63,7 +63,7 @@ _DB_DATES = {"issue_date": _ydm, "last_credit_pull_date": _mdy, "last_payment_da
 _API_DATES = {c: _dmy for c in (*DATES, "last_updated")}
 
 
-def _conformed(table: str, source: str, dates: dict) -> str:
+def _conformed(table: str, source: str, dates: dict, keep: str = "") -> str:
     cols, checks = [], []
     for c in STAGED_COLUMNS:
         if c == "loan_id":
@@ -88,7 +88,7 @@ def _conformed(table: str, source: str, dates: dict) -> str:
         f"CASE WHEN {c} IS NOT NULL AND ({expr}) IS NULL THEN '{c}' END" for c, expr in checks)
     raws = ", ".join(f"CAST({c} AS VARCHAR)" for c, _ in checks)
     return (f"SELECT {', '.join(cols)}, ({bad}) AS bad, [{fails}] AS failed_columns,"
-            f" [{raws}] AS raw_values FROM {table}")
+            f" [{raws}] AS raw_values{keep} FROM {table}")
 
 
 CONFORMED_CTE = (
@@ -776,3 +776,20 @@ FACT_LOAN_MONTH_REFRESH = _with(CONFORMED_CTE, _INCREMENTAL_STAGING_CTE, _INCREM
 SELECT issue_month, count(*) FILTER (WHERE removed) AS n_removed, count(*) FILTER (WHERE added = 1) AS n_added,
        count(*) FILTER (WHERE kept OR added = 1) AS n_rows, bool_or(removed OR added = 1) AS rewritten
 FROM counts GROUP BY issue_month"""
+
+
+# The loan fact with each loan's newest endpoint record applied.
+STREAM_LOAN_FACT = (
+    _with("usable AS (SELECT response_id, requested_at, CAST(json_extract(body, '$.data') AS JSON[]) AS data"
+          " FROM (SELECT * FROM api_responses WHERE http_status = 200 AND json_valid(body)"
+          " AND json_type(body, '$.data') = 'ARRAY'))",
+          "recs AS (SELECT response_id, requested_at, unnest(data) AS rec, unnest(range(len(data))) AS position FROM usable)",
+          "texts AS (SELECT " + ", ".join(_record_text(c) for c in FEED_COLUMNS)
+          + ", response_id, requested_at, position FROM recs)",
+          "parsed AS (" + _conformed("texts", "api", _API_DATES, ", response_id, requested_at, position") + ")",
+          "winners AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY loan_id"
+          " ORDER BY requested_at DESC, response_id DESC, position DESC) AS rn FROM parsed"
+          " WHERE NOT bad AND loan_id IS NOT NULL AND last_updated >"
+          " (SELECT coalesce(max(last_updated), TIMESTAMP '1900-01-01') FROM stg_loans_prev)) WHERE rn = 1)")
+    + _KEYED_FACT.format(source="stg_loans_prev WHERE NOT is_deleted AND loan_id NOT IN (SELECT loan_id FROM winners)")
+    + " UNION ALL " + _KEYED_FACT.format(source="winners WHERE NOT is_deleted"))

@@ -16,7 +16,7 @@ from starmart.operators import conform as conform_ops
 from starmart.operators.history import rebuild_versions, value_spans
 from starmart.operators.incremental import upsert, without_keys
 from starmart.plans import loans
-from starmart.plans.load import PARSED, LoanMart, run_concurrently
+from starmart.plans.load import PARSED, LoanMart
 
 # Customer versions that a repair did not take over.
 SET_ASIDE = "dim_customer_set_aside"
@@ -119,22 +119,12 @@ def backfill(mart: LoanMart, run_ts: datetime | str) -> int:
     if not n_staged:
         return 0
     skipped = store.read(SKIPPED)
-    written: list[tuple[str, int]] = []
-
-    def add(name: str, rows: DataFrame, watermarked: bool) -> None:
-        # Old rows are added, so a table's mark stays what the loads have applied.
-        stats = loans.watermark_stats(mart.watermark(name)) if watermarked else None
-        written.append((name, store.replace(name, rows, stats)))
-
-    def add_members(dim: loans.Dimension) -> None:
-        opened = loans.new_members(mart.table(dim.table), skipped, dim, run_ts)
-        if not opened.isEmpty():
-            add(dim.table, mart.table(dim.table).select(*dim.columns).unionByName(opened), watermarked=False)
-
-    run_concurrently([lambda d=d: add_members(d) for d in loans.DIMENSIONS])
+    written = mart.add_members(skipped, run_ts)
     base = loans.fact_base_rows(skipped)
     for name, rows in ((loans.FACT_BASE, base), (loans.FACT_LOAN, loans.with_surrogate_keys(base, mart.dimensions()))):
-        add(name, upsert(mart.table(name), rows, "loan_id"), watermarked=True)
+        # Old rows are added, so a table's mark stays what the loads have applied.
+        written.append((name, store.replace(name, upsert(mart.table(name), rows, "loan_id"),
+                                            loans.watermark_stats(mart.watermark(name)))))
     mart.audit.record_many(written, "Incremental", run_ts.isoformat(sep=" "))
     store.replace(loans.STAGING, staging.unionByName(skipped), loans.watermark_stats(mart.watermark(loans.STAGING)))
     return n_staged

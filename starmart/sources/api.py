@@ -73,17 +73,18 @@ def _as_written(value: Column, is_id: bool) -> Column:
     return F.when(number == F.floor(number), number.cast("decimal(38,0)").cast("string")).otherwise(text)
 
 
-def records(classified: DataFrame) -> DataFrame:
+def records(classified: DataFrame, numbered: bool = False) -> DataFrame:
     """One row per element of ``data`` of every usable response.
 
-    Columns: the 26 feed columns as text, then response_id and requested_at.
-    Records repeated by retried pages stay repeated.
+    Columns: the 26 feed columns as text, then response_id and requested_at, and with
+    ``numbered`` the record's position in ``data``. Records repeated by retried pages stay
+    repeated.
     """
     parsed = (classified.where(F.col("reason").isNull())
-              .select("response_id", "requested_at", F.explode("_data").alias("e"))
+              .select("response_id", "requested_at", F.posexplode("_data").alias("position", "e"))
               .withColumn("r", F.from_json("e", RECORD_SCHEMA)))
     return parsed.select(*[_as_written(F.col("r")[c], c in ID_COLUMNS).alias(c) for c in FEED_COLUMNS],
-                         "response_id", "requested_at")
+                         "response_id", "requested_at", *(["position"] if numbered else []))
 
 
 def response_errors(classified: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def merge_newest(store: TableStore, table: str, batch: DataFrame, key: str,
     return store.replace(table, newest_per_key(combined, key, order).select(*batch.columns))
 
 
-def _run(query_writer, checkpoint: str, once: bool) -> StreamingQuery:
+def run_stream(query_writer, checkpoint: str, once: bool) -> StreamingQuery:
     writer = query_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -87,7 +87,7 @@ def ingest_responses(spark: SparkSession, source: str, store: TableStore, checkp
                      F.col("requested_at"))
         merge_newest(store, API_RECORDS, api.records(classified), "id", record_order)
 
-    return _run(responses.writeStream.foreachBatch(apply), checkpoint, once)
+    return run_stream(responses.writeStream.foreachBatch(apply), checkpoint, once)
 
 
 def keep_latest_rows(spark: SparkSession, source: str, store: TableStore, checkpoint: str, *,
@@ -110,7 +110,7 @@ def keep_latest_rows(spark: SparkSession, source: str, store: TableStore, checkp
         kept = stored.join(changed.select("id"), "id", "left_anti")
         store.replace(DB_LATEST, kept.unionByName(changed))
 
-    return _run(latest.writeStream.outputMode("update").foreachBatch(apply), checkpoint, once)
+    return run_stream(latest.writeStream.outputMode("update").foreachBatch(apply), checkpoint, once)
 
 
 def count_daily_updates(spark: SparkSession, source: str, store: TableStore, checkpoint: str, *,
@@ -137,4 +137,4 @@ def count_daily_updates(spark: SparkSession, source: str, store: TableStore, che
             return
         merge_newest(store, DAILY_UPDATES, closed, "day", F.col("n_updates"))
 
-    return _run(counted.writeStream.outputMode("append").foreachBatch(apply), checkpoint, once)
+    return run_stream(counted.writeStream.outputMode("append").foreachBatch(apply), checkpoint, once)

@@ -6,13 +6,16 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from starmart.plans import jobs, loans
 from starmart.session import new_run_dir
 from starmart.sources import api
 from starmart.sources.feeds import API_RESPONSES_SCHEMA, LoanTables
 from starmart.sources.store import TableStore
-from starmart.streaming import ingest
+from starmart.streaming import facts, ingest
+from tests.compare import normalised
 
 # Responses below are made up for the test: invented loans, an HTML error page,
 # a rate-limit reply and a truncated body.
@@ -160,3 +163,36 @@ def test_daily_counts_close_days_and_drop_late_rows(spark):
     # 1 and 2 July closed with their on-time rows; the late 1 July row is dropped.
     assert got[1] == 2 and got[2] == 1
     assert 10 not in got or got[10] == 1
+
+
+def test_fact_stream_ends_the_same_however_it_is_cut(spark, odd, monkeypatch):
+    tables = LoanTables(spark, odd)
+    expected = jobs.stream_loan_fact(spark, odd)
+    mart = jobs._full_marts(spark, odd, "stream-fact-test")
+    _split(tables.api_responses(), f"{mart.store.root}/in", 3)
+
+    def run():
+        facts.stream_loan_fact(mart, f"{mart.store.root}/in", f"{mart.store.root}/cp", jobs.RUN_TS,
+                               max_files_per_trigger=1).awaitTermination()
+
+    # Stopped after a batch has changed tables, but before it is published.
+    publish, calls = facts.publish, []
+
+    def stop_once(mart):
+        calls.append(mart)
+        if len(calls) == 2:
+            raise OSError("stopped for the test")
+        publish(mart)
+
+    monkeypatch.setattr(facts, "publish", stop_once)
+    with pytest.raises(Exception):
+        run()
+    seen = facts.published_table(mart, loans.FACT_LOAN)
+    assert mart.store.current_version(facts.CHANGED) == 2
+    assert seen.join(mart.store.read(facts.CHANGED, 1).where("is_deleted"), "loan_id", "left_semi").count() == 0
+    run()
+    assert len(calls) == 4  # the stopped batch is applied again
+    assert normalised(facts.published_table(mart, loans.FACT_LOAN).collect()) == normalised(expected.collect())
+    for dim in loans.FACT_LOAN_KEYS:  # every key has its member
+        members = facts.published_table(mart, dim.table)
+        assert expected.where(f"{dim.sk} IS NOT NULL").join(members, dim.sk, "left_anti").count() == 0

@@ -78,6 +78,7 @@ CASES = {
     "merge_category_spellings": (jobs.merge_category_spellings, ref.MERGE_CATEGORY_SPELLINGS),
     "backfill_skipped_loans": (jobs.backfill_skipped_loans, ref.BACKFILL_SKIPPED_LOANS),
     "fact_loan_month_refresh": (jobs.fact_loan_month_refresh, ref.FACT_LOAN_MONTH_REFRESH),
+    "stream_loan_fact": (jobs.stream_loan_fact, ref.STREAM_LOAN_FACT),
     "retire_vanished_loans": (jobs.retire_vanished_loans, ref.RETIRE_VANISHED_LOANS),
 }
 
