@@ -101,3 +101,17 @@ def scd2_merge(previous: DataFrame, source: DataFrame, *, sk: str, sk_expr: Colu
               .select(*previous.columns, F.lit(True).alias("_changed")))
     merged = history.unionByName(opened)
     return merged if mark_changes else merged.drop("_changed")
+
+
+def apply_changes(previous: DataFrame, changes: DataFrame) -> DataFrame:
+    """The history after a merge, from the history before and the rows the merge flagged.
+
+    ``changes`` are the closed and opened rows (see ``mark_changes``). Read from a stored
+    table, these few rows filter the history where it lies, and the merge need not be
+    worked out again.
+    """
+    same = [c for c in previous.columns if c not in ("valid_to", "is_current")]
+    closed = changes.where(~F.col("is_current")).select(*[F.col(c).alias("_closed_" + c) for c in same]).distinct()
+    match = [previous[c].eqNullSafe(closed["_closed_" + c]) for c in same]
+    kept = previous.join(closed, [F.coalesce(previous["is_current"], F.lit(False)), *match], "left_anti")
+    return kept.unionByName(changes)

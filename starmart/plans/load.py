@@ -33,6 +33,7 @@ from starmart.functions.parsing import ntz
 from starmart.operators import conform as conform_ops
 from starmart.operators.audit import AuditLog, metrics_frame, utc_now
 from starmart.operators.incremental import WATERMARK_FLOOR, high_watermark, upsert
+from starmart.operators.scd2 import apply_changes
 from starmart.plans import loans, monthly
 from starmart.plans.quality import mart_checks
 from starmart.sources.store import TableStore
@@ -43,6 +44,8 @@ CHECK_REPORT = "data_checks"
 # The feeds' rows as this load parsed them, and those that it stages.
 PARSED = "stg_loans_parsed"
 BATCH = "stg_loans_batch"
+# Members of the six small dimensions.
+MEMBERS = "dim_category_members"
 JOURNAL = "load_journal"
 # Journal entry that holds a run's load type from before its first step.
 STARTED = "load"
@@ -269,15 +272,22 @@ class LoanMart:
         def step(model, build):
             self._step(result, finished, run_key, model, build, pending, stop_after, applied)
 
+        # One pass over staging finds the members of all six small dimensions.
+        if any(d.table not in finished for d in loans.INSERT_ONLY_DIMENSIONS):
+            self.store.replace(MEMBERS, loans.category_members(staged))
+
         def build_dim(dim):
+            source = staged if dim is loans.CUSTOMER else loans.members_of(self.store.read(MEMBERS), dim)
             previous = None if full else self.store.read(dim.table)
             if previous is None:
-                return loans.build_dimension(staged, dim, run_ts)
-            merged = loans.merge_dimension(previous, staged, dim, run_ts, null_safe=null_safe,
-                                           mark_changes=True)
-            if merged.where("_changed").isEmpty():
+                return loans.build_dimension(source, dim, run_ts)
+            previous = previous.select(*dim.columns)
+            merged = loans.merge_dimension(previous, source, dim, run_ts, null_safe=null_safe, mark_changes=True)
+            # The few closed and opened rows are stored first; the new version follows from them.
+            changes = f"{dim.table}_changes"
+            if not self.store.replace(changes, merged.where("_changed").drop("_changed")):
                 return UNCHANGED
-            return merged.drop("_changed")
+            return apply_changes(previous, self.store.read(changes))
 
         def unchanged_fact(name: str) -> tuple[bool, object]:
             mark = self.watermark(name)

@@ -170,6 +170,23 @@ def dimension_members(staged_live: DataFrame, dim: Dimension,
     return members
 
 
+def category_members(staged: DataFrame) -> DataFrame:
+    """The keys of all members of the six small dimensions, from one pass over the live rows.
+
+    Columns ``dimension``, ``key_1`` and ``key_2``; ``members_of`` picks a dimension's own.
+    """
+    keys = [F.struct(F.lit(d.table).alias("dimension"), F.col(d.fact_keys[0]).alias("key_1"),
+                     (F.col(d.fact_keys[1]) if len(d.fact_keys) > 1 else F.lit(None).cast("string")).alias("key_2"))
+            for d in INSERT_ONLY_DIMENSIONS]
+    return live(staged).select(F.explode(F.array(*keys)).alias("k")).select("k.*").distinct()
+
+
+def members_of(categories: DataFrame, dim: Dimension) -> DataFrame:
+    """Rows with the fact keys of one dimension's members, as ``category_members`` stored them."""
+    return categories.where(F.col("dimension") == dim.table).select(
+        *[F.col(f"key_{k}").alias(name) for k, name in enumerate(dim.fact_keys, start=1)], F.lit(False).alias("is_deleted"))
+
+
 def build_dimension(staged: DataFrame, dim: Dimension, run_ts,
                     rule: StatusRule = DEFAULT_STATUS_RULE) -> DataFrame:
     """First build: every member of the live staged rows as a current version."""
