@@ -29,6 +29,8 @@ ID_COLUMNS = ("id", "member_id")
 
 # Stands before a number put in quotes (a private-use character).
 NUMBER_MARK = "\ue000"
+# A body without single quotes outside its strings: JSON has none there, but the reader takes them.
+_DOUBLE_QUOTED = r"""^(?:[^"']++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+$"""
 # What precedes a bare number, whole strings included, and the number.
 _BARE_NUMBER = (r'\G((?:[^"0-9\-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
                 r'(-?[0-9]++(?:\.[0-9]++)?(?:[eE][+\-]?[0-9]++)?)')
@@ -52,6 +54,7 @@ def classify(responses: DataFrame) -> DataFrame:
     quoted = F.regexp_replace("body", _BARE_NUMBER, '$1"' + NUMBER_MARK + '$2"')
     # As the only element of an array, the body is read to its very end.
     valid = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
+    valid = valid & F.col("body").rlike("(?s)" + _DOUBLE_QUOTED)
     reason = (F.when(F.col("http_status") != 200, F.lit("status"))
               .when(~F.coalesce(valid, F.lit(False)), F.lit("invalid_json"))
               .when(F.col("_data").isNull(), F.lit("no_data")))

@@ -55,15 +55,17 @@ def test_numbers_elements_and_bodies_as_sent(spark):
     # Bodies made up for the test.
     bodies = ['{"data": [{"id": "1", "loan_amount": 12345678.0, "dti": 21.00, "installment": 1.5E2,'
               ' "purpose": "4.0 \\"x\\" 5"}, 7]}',
-              '{"data": []} and more', '{"page": 1, "page": 2, "data": [{"id": 2.0}]}']
+              '{"data": []} and more', '{"page": 1, "page": 2, "data": [{"id": 2.0}]}', "{'data': [{'id': 3}]}",
+              '{"data": [{"grade": "it\'s \\" \'A\'", \n"id": "9"}]}']
     rows = [(k, dt.datetime(2025, 7, 1), "e", 200, body) for k, body in enumerate(bodies)]
     classified = api.classify(spark.createDataFrame(rows, API_RESPONSES_SCHEMA))
-    assert {r.response_id: r.reason for r in api.rejects(classified).collect()} == {1: "invalid_json"}
+    assert {r.response_id: r.reason for r in api.rejects(classified).collect()} == {1: "invalid_json", 3: "invalid_json"}
+    assert [r.grade for r in api.records(classified).where("id = '9'").collect()] == ["it's \" 'A'"]
     got = [(r.response_id, r.id, r.loan_amount, r.dti, r.installment, r.purpose)
            for r in api.records(classified).collect()]
     assert sorted(got, key=str) == sorted([
         (0, "1", "12345678.0", "21.00", "1.5E2", '4.0 "x" 5'), (0, None, None, None, None, None),
-        (2, "2", None, None, None, None)], key=str)
+        (2, "2", None, None, None, None), (4, "9", None, None, None, None)], key=str)
 
 
 def test_rejects_and_recovery(spark):
