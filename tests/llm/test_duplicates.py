@@ -90,6 +90,64 @@ def test_passages_inside_other_text(spark):
     assert repeated_passages(documents(spark, ODD).limit(0)).count() == 0
 
 
+def laid_out(rng, words):
+    """The words as running text, in short lines, or as a list of items without full stops."""
+    layout = rng.randrange(3)
+    if layout == 0:
+        return " ".join(words)
+    if layout == 1:
+        return "\n".join(" ".join(words[k:k + 12]) for k in range(0, len(words), 12))
+    return "\n- ".join(" ".join(words[k:k + 4]).replace(".", "") for k in range(0, len(words), 4))
+
+
+def repeated_words(rows, size):
+    """By document, the words inside runs of ``size`` words that an earlier document has."""
+    first, out = {}, {}
+    for k, text in sorted(rows):
+        words = [w.lower() for w in WORD.findall(text)]
+        for at in range(len(words) - size + 1):
+            if first.setdefault(tuple(words[at:at + size]), k) != k:
+                out.setdefault(k, set()).update(range(at, at + size))
+    return out
+
+
+def test_passages_equal_brute_force(spark):
+    rng = random.Random(12)
+    sources = [laid_out(rng, prose(rng, 300)) for _ in range(12)]
+    rows = list(enumerate(sources))
+    for k in range(12, 72):
+        words = WORD.findall(rng.choice(sources))
+        size = rng.choice([20, 40, 50, 51, 60, 90, 200])
+        at = rng.randrange(len(words) - size + 1)
+        text = prose(rng, rng.randint(0, 90)) + words[at:at + size] + prose(rng, rng.randint(0, 90))
+        rows.append((k, "\n".join(" ".join(text[j:j + 9]) for j in range(0, len(text), 9))))
+    expected = repeated_words(rows, 50)
+    found = {}
+    texts = dict(rows)
+    for r in repeated_passages(documents(spark, rows)).collect():
+        words = [m.span() for m in WORD.finditer(texts[r.doc_id])]
+        inside = {j for j, (a, b) in enumerate(words) if r.start - 1 <= a and b <= r.start - 1 + r.length}
+        found.setdefault(r.doc_id, set()).update(inside)
+    assert found.keys() == expected.keys()
+    for k, words in expected.items():
+        assert words <= found[k]
+
+
+def test_passages_with_changed_words_and_of_one_word(spark):
+    rng = random.Random(13)
+    passage = prose(rng, 120)
+    changed = list(passage)
+    changed[60] = "other"
+    rows = [(1, " ".join(passage)), (2, " ".join(prose(rng, 70) + changed)), (3, "so " * 5000), (4, "so " * 3000),
+            (5, " ".join(prose(rng, 40_000) + passage))]
+    found = {r.doc_id: r for r in repeated_passages(documents(spark, rows)).collect()}
+    assert found.keys() == {2, 4, 5}
+    texts = dict(rows)
+    assert found[2].length == len(" ".join(changed)) and found[5].length == len(" ".join(passage))
+    assert texts[5][found[5].start - 1:] == " ".join(passage)
+    assert found[4].length == len("so " * 3000) - 1 and found[4].kept_doc_ids == [3]
+
+
 def test_pieces_hold_whole_tasks_across_batches(monkeypatch):
     monkeypatch.setattr(regions, "BLOCK_ROWS", 4)
     task = [1] * 3 + [2] * 2 + [3] * 9 + [4, 5, 6]
