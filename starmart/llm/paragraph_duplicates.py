@@ -34,8 +34,9 @@ LEAST, SPACING = 50, 32
 PARAGRAPH, RUN = LEAST - SPACING + 1, 5
 # So many words in a row may differ inside a repeated passage.
 CHANGED = 2
-# Bands of two values each: a pair at similarity 0.8 shares one with probability 0.983.
-BANDS, ROWS = 4, 2
+# Bands of two values each. Paragraphs of 15 runs that differ at all and reach 0.8 have a similarity
+# of 0.875 and share a band with probability 0.945; equal ones need none.
+BANDS, ROWS = 2, 2
 
 _FACTORS = (np.random.Generator(np.random.PCG64(11)).integers(0, 1 << 63, (BANDS, ROWS), dtype=np.uint64)
             * np.uint64(2) + np.uint64(1))
@@ -58,20 +59,21 @@ def repeated_passages(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     found = stored(texts.mapInArrow(
         _paragraphs, "doc_id long, text_key long, word int, start int, size int, char int, before int, length int, "
                      "set_key long, bands array<long>"), "paragraphs")
+    shared = stored(_shared_keys(found), "shared-keys")
+    band_links = found.select("set_key", F.explode("bands").alias("key")).join(shared, "key")
+    regions = stored(connected_components(
+        band_links.select(F.col("set_key").alias("a"), F.col("low").alias("b"))), "paragraph-regions")
+    # All other paragraphs are unlike any other; most are.
+    alike = shared.select("key").union(regions.select("node")).distinct().withColumnRenamed("key", "set_key")
+    found = stored(found.drop("bands").join(alike, "set_key", "left_semi"), "alike-paragraphs")
+
     document = F.struct(F.col("doc_id").isNull().alias("unknown"), F.coalesce("doc_id", F.lit(-1)).alias("_id"),
                         "text_key")
     classes = stored(
-        found.groupBy("set_key").agg(F.min(F.struct(document.alias("first"), *_PLACE, "bands")).alias("place"),
+        found.groupBy("set_key").agg(F.min(F.struct(document.alias("first"), *_PLACE)).alias("place"),
                                      F.max(document).alias("last"))
         .select("set_key", "place.*", "last"), "classes")
-
-    bands = classes.select("set_key", F.explode("bands").alias("band"))
-    # Bands of a single class, however often it occurs, lead nowhere.
-    mixed = (bands.groupBy("band").agg(F.min("set_key").alias("low"), F.max("set_key").alias("top"))
-             .where("low < top").select("band", "low"))
-    candidates = bands.join(mixed, "band").select(F.col("set_key").alias("a"), F.col("low").alias("b"))
-    regions = connected_components(candidates)
-    members = classes.drop("last", "bands").join(
+    members = classes.drop("last").join(
         regions.withColumnsRenamed({"node": "set_key", "component": "region"}), "set_key")
     # Paragraphs of one document that overlap are alike; a region of such alone has no removal
     # that equal sets do not show already.
@@ -109,6 +111,15 @@ def repeated_passages(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             .select("doc_id", "start", (F.col("end") - F.col("start")).alias("length"), "kept_doc_ids"))
 
 
+def _shared_keys(found: DataFrame) -> DataFrame:
+    """Set keys (``key``) that several documents have, and bands that several set keys have
+    with the lowest of these (``low``)."""
+    pairs = [F.struct(F.col("set_key").alias("key"), F.xxhash64("doc_id", "text_key").alias("of"))]
+    pairs += [F.struct(F.col("bands")[k].alias("key"), F.col("set_key").alias("of")) for k in range(BANDS)]
+    return (found.select(F.explode(F.array(*pairs)).alias("pair")).groupBy("pair.key")
+            .agg(F.min("pair.of").alias("low"), F.max("pair.of").alias("top")).where("low < top").select("key", "low"))
+
+
 def _cut(start: str, size: str) -> Column:
     """Bytes of ``text``, from the given one (the first is 1) on. Unlike characters, they need no counting."""
     return F.substring(F.col("text").cast("binary"), F.col(start), F.col(size)).cast("string")
