@@ -9,7 +9,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from starmart.llm import regions
+from starmart.llm import paragraph_duplicates, regions
 from starmart.llm.components import connected_components
 from starmart.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from starmart.llm.paragraph_duplicates import repeated_passages
@@ -56,6 +56,30 @@ def test_blocks_of_a_region_lose_no_link(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found} == brute_components(rows)
 
 
+def test_large_regions_of_paragraphs_are_linked_without_pairs(spark, monkeypatch):
+    rng = random.Random(7)
+    hub = prose(rng, 19)
+    texts = [[*hub[:k % 19], f"x{k}", *hub[k % 19 + 1:]] for k in range(200)]
+    # Repeated words leave sets of fewer runs, which are alike if they differ in length only.
+    texts += [(hub[:n] * 19)[k:k + length] for n in range(1, 15) for k in (0, 1) for length in range(12, 20)]
+    members = spark.createDataFrame([(k % 2, k, " ".join(words), 100) for k, words in enumerate(texts)],
+                                    "region long, set_key long, text string, n_bytes long")
+    compared = regions.compare_blocks(regions.in_blocks(members), 0.8, 5)
+    by_rest = regions.links_by_rest(members, 0.8, 5, 15)
+
+    def groups(links):
+        return {r.node: r.component for r in connected_components(links).collect()}
+    assert groups(by_rest) == groups(compared) != {}
+    # Paragraphs of a region larger than a block are not dealt to pairs of blocks.
+    monkeypatch.setattr(regions, "BLOCK_ROWS", 2)
+    largest = []
+    monkeypatch.setattr(paragraph_duplicates, "compare_blocks", lambda placed, *others: largest.append(
+        placed.agg({"n_blocks": "max"}).first()[0]) or regions.compare_blocks(placed, *others))
+    rows = [(k, " ".join(prose(rng, 30) + hub * 3 + [f"x{k}"] + hub * 2)) for k in range(12)]
+    assert {r.doc_id for r in repeated_passages(documents(spark, rows)).collect()} == set(range(1, 12))
+    assert largest[0] in (None, 1)
+
+
 def test_odd_rows_of_groups(spark):
     found = near_duplicate_groups(documents(spark, ODD)).collect()
     assert len(found) == len(ODD)
