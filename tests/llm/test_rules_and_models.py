@@ -101,6 +101,20 @@ def test_licence_families(spark):
     assert not found[3].confirmed
 
 
+def test_licence_notices_without_the_word_licence(spark):
+    notices = {1: ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, "
+                                   "are permitted provided that the following conditions are met:"),
+               2: ("GPL-3.0", "Distributed under the terms of the GPLv3."),
+               3: ("CC-BY-SA", "This text is available under CC BY-SA 4.0."),
+               4: ("Apache-2.0", "Released under Apache-2.0."),
+               5: ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
+                          "and associated documentation files, to deal in the Software without restriction.")}
+    rows = [(k, f"Some text.\n{text}\nMore of it.") for k, (_, text) in notices.items()]
+    rows += [(10, "This text is available under the stairs. The film was released under a new name.")]
+    found = {r.doc_id: r for r in license_paragraphs(documents(spark, rows + ODD)).collect()}
+    assert {k: (r.family, r.confirmed) for k, r in found.items()} == {k: (name, True) for k, (name, _) in notices.items()}
+
+
 def longest_common(a, b):
     table = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i, x in enumerate(a):
