@@ -35,7 +35,8 @@ def without_keys(target: DataFrame, batch: DataFrame, key: str | Sequence[str])
     """Target rows whose key occurs in no batch row (exact equality; NULL never matches).
 
     Pass a batch read from a stored table: the planner then knows its size and
-    filters a large target where it lies if the batch is small.
+    filters a large target where it lies if the batch is small. For large batches
+    see ``without_stored_keys``.
     """
     keys = [key] if isinstance(key, str) else list(key)
     # NULL keys never match; dropping them first also keeps them from piling
@@ -43,6 +44,48 @@ def without_keys(target: DataFrame, batch: DataFrame, key: str | Sequence[str])
     return target.join(batch.select(*keys).dropna(how="any"), keys, "left_anti")
 
 
+# Where a row lies in a stored table.
+PLACE = ("_file", "_row")
+# Rows whose marks are kept together, as one string of bits.
+_CHUNK = 32768
+
+
+def with_places(table: DataFrame) -> DataFrame:
+    """Rows of a stored table, each with its place: its ``_file`` and ``_row`` in it."""
+    return table.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+
+
+def without_places(table: DataFrame, places: DataFrame) -> DataFrame:
+    """Rows of a stored table (as read from its Parquet files), but for those at ``places``.
+
+    The places reach every executor as one bit for each row of the table. Its rows are
+    filtered where they lie, however many of them go.
+    """
+    chunk = F.floor(F.col("_row") / _CHUNK)
+    # Dealt by chunk first, each string of bits is put together in one task.
+    marks = (places.select("_file", chunk.alias("_chunk"), (F.col("_row") % _CHUNK).alias("_bit"))
+             .repartition("_file", "_chunk").groupBy("_file", "_chunk")
+             .agg(F.bitmap_construct_agg("_bit").alias("_bits")))
+    byte = F.conv(F.hex(F.substring("_bits", (F.col("_row") % _CHUNK / 8).cast("int") + 1, F.lit(1))), 16, 10)
+    marked = F.getbit(byte.cast("int"), (F.col("_row") % 8).cast("int")) == 1
+    return (with_places(table).withColumn("_chunk", chunk)
+            .join(F.broadcast(marks), ["_file", "_chunk"], "left")
+            .where(~F.coalesce(marked, F.lit(False))).select(*table.columns))
+
+
+def without_stored_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """``without_keys`` for a stored table and a batch of any size: only keys and places are shuffled."""
+    if not table.inputFiles():  # an empty table may have no files
+        return without_keys(table, batch, key)
+    keys = batch.select(key).dropna()
+    return without_places(table, with_places(table.select(key)).join(keys, key, "left_semi"))
+
+
+def upsert_stored(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """``upsert`` into a stored table, whose rows are not shuffled."""
+    return without_stored_keys(table, batch, key).unionByName(batch)
+
+
 def upsert(target: DataFrame | None, batch: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Remove target rows whose key occurs in the batch, then add every batch row.
 

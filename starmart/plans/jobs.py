@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.parsing import ntz
 from starmart.operators import conform as conform_ops
-from starmart.operators.incremental import upsert
+from starmart.operators.incremental import upsert_stored
 from starmart.operators.scd2 import open_versions, scd2_merge
 from starmart.plans import diagnostics, loans, monthly, reports, risk, upkeep
 from starmart.operators.checks import duplicate_values, null_profile, orphans
@@ -89,7 +89,7 @@ def upsert_by_key(spark: SparkSession, folder: str) -> DataFrame:
     mart = _mart(spark, "upsert")
     mart.adopt(t.staging_prev())
     batch = conform_ops.clean_rows(conform_ops.conform(t.api_feed(), conform_ops.API_FEED))
-    merged = upsert(mart.table(loans.STAGING), batch, "loan_id")
+    merged = upsert_stored(mart.table(loans.STAGING), batch, "loan_id")
     mart.store.replace(loans.STAGING, merged)
     return mart.table(loans.STAGING)
 
