@@ -24,6 +24,22 @@ def duplicate_values(df: DataFrame, column: str) -> DataFrame:
             .where(F.col("n_rows") > 1))
 
 
+def key_faults(parent: DataFrame, parent_key: str, child: DataFrame, child_key: str) -> DataFrame:
+    """Faults of a key that grows with the data, in one row: ``repeated`` and ``orphans``.
+
+    ``repeated`` counts the values that several current parent rows have, ``orphans`` the
+    child rows whose non-NULL key no parent row has. Both sides are counted per value
+    before the shuffle; no rows are joined.
+    """
+    current = F.coalesce(F.col("is_current"), F.lit(False)).cast("int")
+    uses = (parent.select(F.col(parent_key).alias("key"), current.alias("current"), F.lit(1).alias("parents"), F.lit(0).alias("children"))
+            .unionAll(child.select(F.col(child_key), F.lit(0), F.lit(0), F.lit(1))))
+    counts = uses.where("key IS NOT NULL").groupBy("key").agg(
+        *[F.sum(c).alias(c) for c in ("current", "parents", "children")])
+    return counts.agg(F.count(F.when(F.col("current") > 1, 1)).alias("repeated"),
+                      F.coalesce(F.sum(F.when(F.col("parents") == 0, F.col("children"))), F.lit(0)).alias("orphans"))
+
+
 def null_profile(df: DataFrame, table_name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """NULL count of every column in one pass: table_name, column_name, null_rows, total_rows."""
     columns = list(columns or df.columns)

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.checks import duplicate_values
+from starmart.operators.checks import duplicate_values, key_faults
 from starmart.operators.star import lookup_join
 from starmart.plans.loans import CUSTOMER, DIMENSIONS, FACT_LOAN, FACT_LOAN_KEYS
 
@@ -28,36 +28,38 @@ def mart_checks(dims: Mapping[str, DataFrame], fact_loan: DataFrame) -> DataFram
       current rows only);
     - not_null: NULL rows, over all rows;
     - relationships: fact rows whose non-NULL key matches no dimension row,
-      closed rows counting as parents. The seven lookups run in one pass over
-      the fact, followed by one aggregate.
+      closed rows counting as parents. The lookups of the six small dimensions run
+      in one pass over the fact, followed by one aggregate.
     """
     parts = []
+    small = [d for d in FACT_LOAN_KEYS if d is not CUSTOMER]
+    # Customer keys grow with the data: they are counted, not joined.
+    customers = key_faults(dims[CUSTOMER.table], CUSTOMER.sk, fact_loan, CUSTOMER.sk)
     for dim in DIMENSIONS:
         table = dims[dim.table]
         current = table.where(F.coalesce(F.col("is_current"), F.lit(False)))
-        parts.append(_row(duplicate_values(current, dim.sk).agg(F.count(F.lit(1)).alias("failures")),
-                          dim.table, dim.sk, "unique"))
+        repeated = (customers.select(F.col("repeated").alias("failures")) if dim is CUSTOMER
+                    else duplicate_values(current, dim.sk).agg(F.count(F.lit(1)).alias("failures")))
+        parts.append(_row(repeated, dim.table, dim.sk, "unique"))
         parts.append(_row(table.agg(F.count(F.when(F.col(dim.sk).isNull(), 1)).alias("failures")),
                           dim.table, dim.sk, "not_null"))
     parts.append(_row(duplicate_values(fact_loan, "loan_id").agg(F.count(F.lit(1)).alias("failures")),
                       FACT_LOAN, "loan_id", "unique"))
-    probed = fact_loan.select("loan_id", *[d.sk for d in FACT_LOAN_KEYS])
-    for i, dim in enumerate(FACT_LOAN_KEYS):
+    probed = fact_loan.select("loan_id", *[d.sk for d in small])
+    for i, dim in enumerate(small):
         parents = (dims[dim.table].select(F.col(dim.sk).alias(f"_parent_{i}"))
                    .dropna().distinct().withColumn(f"_found_{i}", F.lit(True)))
-        # Customer keys grow with the data; NULL keys are spread by loan id.
-        spread = "loan_id" if dim is CUSTOMER else None
-        probed = lookup_join(probed, parents, [dim.sk], [f"_parent_{i}"],
-                             spread_nulls_by=spread)
-    # One pass over the fact for the seven orphan counts and the NULL ids.
+        probed = lookup_join(probed, parents, [dim.sk], [f"_parent_{i}"])
+    # One pass over the fact for the six orphan counts and the NULL ids.
     orphan_counts = probed.agg(
         F.count(F.when(F.col("loan_id").isNull(), 1)).alias("null_ids"),
         *[F.count(F.when(F.col(d.sk).isNotNull() & F.col(f"_found_{i}").isNull(), 1))
-          .alias(f"o{i}") for i, d in enumerate(FACT_LOAN_KEYS)])
+          .alias(f"o{i}") for i, d in enumerate(small)])
     parts.append(_row(orphan_counts.select(F.col("null_ids").alias("failures")),
                       FACT_LOAN, "loan_id", "not_null"))
-    for i, dim in enumerate(FACT_LOAN_KEYS):
+    for i, dim in enumerate(small):
         parts.append(_row(orphan_counts.select(F.col(f"o{i}").alias("failures")),
                           FACT_LOAN, dim.sk, "relationships"))
+    parts.append(_row(customers.select(F.col("orphans").alias("failures")), FACT_LOAN, CUSTOMER.sk, "relationships"))
     report = reduce(DataFrame.unionByName, parts)
     return report.withColumn("passed", F.col("failures") == 0)
