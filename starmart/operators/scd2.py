@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.parsing import ntz
+from starmart.operators.incremental import PLACE, without_places
 
 VALIDITY = ("valid_from", "valid_to", "is_current")
 
@@ -71,7 +72,8 @@ def scd2_merge(previous: DataFrame, source: DataFrame, *, sk: str, sk_expr: Colu
     ``source`` must hold one row per member (``keys`` plus ``attributes``).
     Previous rows are joined to it by natural key, so the join never multiplies
     rows; only current rows can change. With ``mark_changes`` a boolean column
-    ``_changed`` flags the rows this merge closed or opened.
+    ``_changed`` flags the rows this merge closed or opened. Further columns of
+    ``previous`` are kept; opened rows have NULL there.
     """
     prefix = "_src_"
     src = source.select(*[F.col(c).alias(prefix + c) for c in (*keys, *attributes)],
@@ -98,20 +100,17 @@ def scd2_merge(previous: DataFrame, source: DataFrame, *, sk: str, sk_expr: Colu
     else:
         new_members = source.join(still_current, list(keys), "left_anti")
     opened = (open_versions(new_members, sk, sk_expr, [*keys, *attributes], run_ts)
-              .select(*previous.columns, F.lit(True).alias("_changed")))
-    merged = history.unionByName(opened)
+              .withColumn("_changed", F.lit(True)))
+    merged = history.unionByName(opened, allowMissingColumns=True)
     return merged if mark_changes else merged.drop("_changed")
 
 
 def apply_changes(previous: DataFrame, changes: DataFrame) -> DataFrame:
-    """The history after a merge, from the history before and the rows the merge flagged.
+    """The history after a merge, from the stored history before and the rows the merge flagged.
 
-    ``changes`` are the closed and opened rows (see ``mark_changes``). Read from a stored
-    table, these few rows filter the history where it lies, and the merge need not be
-    worked out again.
+    ``changes`` are the closed rows, each with the place that it has in ``previous`` (see
+    ``with_places``), and the opened rows. The history is filtered where it lies, and the
+    merge need not be worked out again.
     """
-    same = [c for c in previous.columns if c not in ("valid_to", "is_current")]
-    closed = changes.where(~F.col("is_current")).select(*[F.col(c).alias("_closed_" + c) for c in same]).distinct()
-    match = [previous[c].eqNullSafe(closed["_closed_" + c]) for c in same]
-    kept = previous.join(closed, [F.coalesce(previous["is_current"], F.lit(False)), *match], "left_anti")
-    return kept.unionByName(changes)
+    closed = changes.where(F.col("_row").isNotNull())
+    return without_places(previous, closed).unionByName(changes.drop(*PLACE))

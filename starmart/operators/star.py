@@ -24,6 +24,20 @@ def current_lookup(dim: DataFrame, keys: Sequence[str], sk: str,
     return current.groupBy(*keys).agg(F.max_by(F.col(sk), preferred).alias(sk))
 
 
+def key_exceptions(fact: DataFrame, fact_key: str, dim: DataFrame, key: str, sk: str, sk_rule: Column) -> DataFrame:
+    """The fact's members whose key in ``current_lookup`` is not what ``sk_rule`` gives.
+
+    One row per such member, its key in ``sk`` (NULL: it has no current row). In a sound
+    dimension these are few, and all other keys follow from the fact itself.
+    """
+    current = dim.where(F.coalesce(F.col("is_current"), F.lit(False)))
+    regular = current.where(F.col(sk) == sk_rule).select(key).dropna()
+    others = (current.where(~F.coalesce(F.col(sk) == sk_rule, F.lit(False))).dropna(subset=[key])
+              .groupBy(key).agg(F.max(sk).alias(sk)))
+    members = fact.select(F.col(fact_key).alias(key)).dropna().distinct()
+    return members.join(regular, key, "left_anti").join(others, key, "left")
+
+
 def lookup_join(fact: DataFrame, lookup: DataFrame, fact_keys: Sequence[str],
                 lookup_keys: Sequence[str],
                 spread_nulls_by: str | None = None) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from starmart.functions.parsing import ntz
 from starmart.operators import conform as conform_ops
 from starmart.operators.audit import AuditLog, metrics_frame, utc_now
-from starmart.operators.incremental import WATERMARK_FLOOR, high_watermark, upsert
+from starmart.operators.incremental import WATERMARK_FLOOR, high_watermark, upsert_stored, with_places
 from starmart.operators.scd2 import apply_changes
 from starmart.plans import loans, monthly
 from starmart.plans.quality import mart_checks
@@ -41,11 +41,14 @@ from starmart.sources.store import TableStore
 RAW_DB = "raw_sqlsrv_loan_data"
 RAW_API = "raw_api_loan_data"
 CHECK_REPORT = "data_checks"
+RAW_ROW_GROUP = 8 * 1024 * 1024
 # The feeds' rows as this load parsed them, and those that it stages.
 PARSED = "stg_loans_parsed"
 BATCH = "stg_loans_batch"
 # Members of the six small dimensions.
 MEMBERS = "dim_category_members"
+# Customers whose surrogate key is not the one of the key formula.
+KEY_EXCEPTIONS = "dim_customer_key_exceptions"
 JOURNAL = "load_journal"
 # Journal entry that holds a run's load type from before its first step.
 STARTED = "load"
@@ -227,9 +230,9 @@ class LoanMart:
         full = result.load_type == FULL
 
         def build_staging():
-            # Rebalanced, an extract in one large file is parsed by many tasks.
-            run_concurrently([lambda: self.store.replace(RAW_DB, db_raw.hint("rebalance")),
-                              lambda: self.store.replace(RAW_API, api_raw.hint("rebalance"))])
+            # In small row groups, an extract in one large file is parsed by many tasks.
+            run_concurrently([lambda: self.store.replace(RAW_DB, db_raw, row_group_bytes=RAW_ROW_GROUP),
+                              lambda: self.store.replace(RAW_API, api_raw, row_group_bytes=RAW_ROW_GROUP)])
             self.store.replace(PARSED, loans.conform_feeds(self.store.read(RAW_DB), self.store.read(RAW_API)))
             conformed = self.store.read(PARSED)
             self.store.replace(loans.QUARANTINE, conform_ops.rejected_rows(conformed))
@@ -238,7 +241,7 @@ class LoanMart:
             batch = loans.staging_batch(conformed, self.watermark(loans.STAGING))
             if not self.store.replace(BATCH, batch):
                 return UNCHANGED
-            return upsert(self.store.read(loans.STAGING), self.store.read(BATCH), "loan_id")
+            return upsert_stored(self.store.read(loans.STAGING), self.store.read(BATCH), "loan_id")
         self._step(result, finished, run_key, loans.STAGING, build_staging, None, stop_after)
         return result
 
@@ -281,13 +284,13 @@ class LoanMart:
             previous = None if full else self.store.read(dim.table)
             if previous is None:
                 return loans.build_dimension(source, dim, run_ts)
-            previous = previous.select(*dim.columns)
-            merged = loans.merge_dimension(previous, source, dim, run_ts, null_safe=null_safe, mark_changes=True)
+            merged = loans.merge_dimension(with_places(previous), source, dim, run_ts, null_safe=null_safe,
+                                           mark_changes=True)
             # The few closed and opened rows are stored first; the new version follows from them.
             changes = f"{dim.table}_changes"
             if not self.store.replace(changes, merged.where("_changed").drop("_changed")):
                 return UNCHANGED
-            return apply_changes(previous, self.store.read(changes))
+            return apply_changes(previous.select(*dim.columns), self.store.read(changes))
 
         def unchanged_fact(name: str) -> tuple[bool, object]:
             mark = self.watermark(name)
@@ -318,18 +321,30 @@ class LoanMart:
             dims = self.dimensions()
             previous = None if full else self.store.read(loans.FACT_LOAN)
             if previous is None:
-                return loans.build_fact_loan(self.store.read(loans.FACT_BASE), dims)
+                base = self.store.read(loans.FACT_BASE)
+                return loans.build_fact_loan(base, dims, self.customer_exceptions(base, dims))
             empty, mark = unchanged_fact(loans.FACT_LOAN)
             if empty:
                 return UNCHANGED
             if self.facts_by_month:
                 return self._monthly_upsert(loans.FACT_LOAN, staged, mark, propagate_deletes,
-                                            lambda rows: loans.with_surrogate_keys(rows, dims))
-            return loans.incremental_fact_loan(previous, staged, dims, propagate_deletes, mark)
+                                            lambda rows: self.keyed_facts(rows, dims))
+            batch = loans.fact_batch(staged, mark, propagate_deletes)
+            return loans.incremental_fact_loan(previous, staged, dims, propagate_deletes, mark,
+                                               self.customer_exceptions(loans.live(batch), dims))
         step(loans.FACT_LOAN, build_fact_loan)
         flush()
         return result
 
+    def customer_exceptions(self, facts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+        """Members of the facts with a customer key of their own, stored so that joins know how few they are."""
+        self.store.replace(KEY_EXCEPTIONS, loans.customer_exceptions(facts, dims))
+        return self.store.read(KEY_EXCEPTIONS)
+
+    def keyed_facts(self, base: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+        """The loan fact's rows for rows of the base fact."""
+        return loans.with_surrogate_keys(base, dims, self.customer_exceptions(base, dims))
+
     def add_members(self, staged: DataFrame, run_ts) -> list[tuple[str, int]]:
         """Open versions for members of live staged rows that have no current one; the
         dimensions written, with their row counts. Known members stay as they are."""
@@ -369,5 +384,6 @@ class LoanMart:
         tasks.append(lambda: self._replace(loans.FACT_BASE, loans.build_fact_base(staged),
                                            loans.watermark_stats()))
         run_concurrently(tasks)
+        base = self.store.read(loans.FACT_BASE)
         self._replace(loans.FACT_LOAN, loans.build_fact_loan(
-            self.store.read(loans.FACT_BASE), built), loans.watermark_stats())
+            base, built, self.customer_exceptions(base, built)), loans.watermark_stats())

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from starmart.functions.keys import BAD_STATUSES, GOOD_STATUSES, status_category, surrogate_key
 from starmart.functions.parsing import ntz
 from starmart.operators import conform as conform_ops
-from starmart.operators.incremental import high_watermark, newer_than, upsert, without_keys
+from starmart.operators.incremental import PLACE, high_watermark, newer_than, upsert, without_stored_keys
 from starmart.operators.scd2 import open_versions, scd2_merge
-from starmart.operators.star import current_lookup, lookup_join
+from starmart.operators.star import current_lookup, key_exceptions, lookup_join
 
 STAGING = "stg_loans_union"
 QUARANTINE = "stg_loans_rejects"
@@ -199,10 +199,11 @@ def merge_dimension(previous: DataFrame, staged: DataFrame, dim: Dimension, run_
                     mark_changes: bool = False) -> DataFrame:
     """Later build: type 2 merge of the live staged members into the stored history.
 
-    With ``mark_changes`` the result flags closed and opened rows in ``_changed``.
+    With ``mark_changes`` the result flags closed and opened rows in ``_changed``, and rows
+    of ``previous`` keep their places (see ``with_places``).
     """
     members = dimension_members(live(staged), dim, rule)
-    return scd2_merge(previous.select(*dim.columns), members, sk=dim.sk, sk_expr=dim.sk_expr(),
+    return scd2_merge(previous.select(*dim.columns, *(PLACE if mark_changes else ())), members, sk=dim.sk, sk_expr=dim.sk_expr(),
                       keys=dim.keys, attributes=dim.attributes, run_ts=run_ts,
                       null_safe=null_safe, null_keys_match=dim.null_keys_are_members,
                       mark_changes=mark_changes)
@@ -228,14 +229,28 @@ def build_fact_base(staged: DataFrame) -> DataFrame:
     return fact_base_rows(staged)
 
 
-def with_surrogate_keys(facts: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
+def customer_exceptions(facts: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
+    """Members of the facts whose customer key is not the one of the key formula."""
+    return key_exceptions(facts, "member_id", dims[CUSTOMER.table], "customer_id", CUSTOMER.sk, CUSTOMER.sk_expr())
+
+
+def with_surrogate_keys(facts: DataFrame, dims: Mapping[str, DataFrame],
+                        exceptions: DataFrame | None = None) -> DataFrame:
     """fact_loan's 19 columns: each natural key swapped for its dimension's key.
 
     Keys come from current rows by exact text; no match (or a NULL key part)
-    gives NULL. Lookups never add or drop fact rows.
+    gives NULL. Lookups never add or drop fact rows. With the stored
+    ``customer_exceptions`` of the facts only those few members are looked up;
+    large facts then need no shuffle.
     """
     out = facts
     for dim in FACT_LOAN_KEYS:
+        if dim is CUSTOMER and exceptions is not None:
+            listed = exceptions.select("customer_id", F.col(dim.sk).alias("_listed_sk"), F.lit(True).alias("_listed"))
+            by_rule = F.when(F.col("member_id").isNotNull(), surrogate_key("member_id"))
+            out = (lookup_join(out, listed, dim.fact_keys, dim.keys, spread_nulls_by="loan_id")
+                   .withColumn(dim.sk, F.when(F.col("_listed"), F.col("_listed_sk")).otherwise(by_rule)))
+            continue
         lookup = current_lookup(dims[dim.table], dim.keys, dim.sk, dim.sk_expr())
         # Only the customer lookup can grow with the data; the other six hold
         # category values and are broadcast by the planner's size check.
@@ -254,8 +269,9 @@ def with_keys_by_rule(facts: DataFrame) -> DataFrame:
     return facts.withColumns(keys).select(*FACT_LOAN_COLUMNS)
 
 
-def build_fact_loan(fact_base: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
-    return with_surrogate_keys(fact_base.where(~F.col("is_deleted")), dims)
+def build_fact_loan(fact_base: DataFrame, dims: Mapping[str, DataFrame],
+                    exceptions: DataFrame | None = None) -> DataFrame:
+    return with_surrogate_keys(fact_base.where(~F.col("is_deleted")), dims, exceptions)
 
 
 def fact_increment(staged: DataFrame, previous_fact: DataFrame | None,
@@ -268,7 +284,7 @@ def fact_increment(staged: DataFrame, previous_fact: DataFrame | None,
 def incremental_fact_base(previous: DataFrame | None, staged: DataFrame,
                           propagate_deletes: bool = True,
                           mark: datetime | None = None) -> DataFrame:
-    """Upsert newer staged loans into fact_base.
+    """Upsert newer staged loans into the stored fact_base.
 
     With ``propagate_deletes`` a loan soft-deleted in the increment leaves the
     fact; without it only live increment rows replace stored rows, so a loan
@@ -280,22 +296,23 @@ def incremental_fact_base(previous: DataFrame | None, staged: DataFrame,
     added = fact_base_rows(increment)
     if previous is None:
         return added
-    kept = without_keys(previous, increment, "loan_id")
+    kept = without_stored_keys(previous, increment, "loan_id")
     return kept.select(*FACT_BASE_COLUMNS).unionByName(added)
 
 
 def incremental_fact_loan(previous: DataFrame | None, staged: DataFrame,
                           dims: Mapping[str, DataFrame],
                           propagate_deletes: bool = True,
-                          mark: datetime | None = None) -> DataFrame:
-    """Upsert newer live loans into fact_loan with keys from the current dimensions."""
+                          mark: datetime | None = None,
+                          exceptions: DataFrame | None = None) -> DataFrame:
+    """Upsert newer live loans into the stored fact_loan with keys from the current dimensions."""
     increment, _ = fact_increment(staged, previous, mark)
     if not propagate_deletes:
         increment = live(increment)
-    added = with_surrogate_keys(fact_base_rows(increment), dims)
+    added = with_surrogate_keys(fact_base_rows(increment), dims, exceptions)
     if previous is None:
         return added
-    kept = without_keys(previous, increment, "loan_id")
+    kept = without_stored_keys(previous, increment, "loan_id")
     return kept.select(*FACT_LOAN_COLUMNS).unionByName(added)
 
 

@@ -139,14 +139,16 @@ class TableStore:
         return reader.parquet(self.table_dir(name))
 
     # -- writing -------------------------------------------------------------
-    def replace(self, name: str, df: DataFrame, stats: dict[str, Column] | None = None) -> int:
+    def replace(self, name: str, df: DataFrame, stats: dict[str, Column] | None = None,
+                row_group_bytes: int | None = None) -> int:
         """Write ``df`` as the next version of ``name``; return its row count.
 
         The count (and any ``stats``, aggregate expressions such as the newest
         timestamp) is observed while writing, so the table is not read twice;
         stats are kept in a small file inside the version (see ``stat``). If
         the write fails, the partial version folder this call made is removed
-        and the previous version stays current.
+        and the previous version stays current. Each row group of a file is read by
+        one task; ``row_group_bytes`` sets their size.
         """
         existing = self._versions(name)
         version = (existing[-1][0] + 1) if existing else 1
@@ -156,7 +158,10 @@ class TableStore:
         metrics += [expr.alias(key) for key, expr in (stats or {}).items()]
         observed = df.observe(observation, *metrics)
         try:
-            observed.write.mode("errorifexists").parquet(target)
+            writer = observed.write.mode("errorifexists")
+            if row_group_bytes:
+                writer = writer.option("parquet.block.size", row_group_bytes)
+            writer.parquet(target)
         except Exception:
             self._fs.delete(self._path(name, f"v{version:08d}"), True)
             raise
