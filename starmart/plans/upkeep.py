@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import conform as conform_ops
 from starmart.operators.history import rebuild_versions, value_spans
-from starmart.operators.incremental import upsert, without_keys
+from starmart.operators.incremental import upsert_stored, without_stored_keys
 from starmart.plans import loans
 from starmart.plans.load import PARSED, LoanMart
 
@@ -114,16 +114,16 @@ def backfill(mart: LoanMart, run_ts: datetime | str) -> int:
     store = mart.store
     run_ts = loans.run_time(run_ts)
     staging = mart.table(loans.STAGING)
-    found = conform_ops.clean_rows(mart.table(PARSED)).join(staging.select("loan_id"), "loan_id", "left_anti")
+    found = conform_ops.clean_rows(without_stored_keys(mart.table(PARSED), staging, "loan_id"))
     n_staged = store.replace(SKIPPED, found.select(*staging.columns))
     if not n_staged:
         return 0
     skipped = store.read(SKIPPED)
     written = mart.add_members(skipped, run_ts)
     base = loans.fact_base_rows(skipped)
-    for name, rows in ((loans.FACT_BASE, base), (loans.FACT_LOAN, loans.with_surrogate_keys(base, mart.dimensions()))):
+    for name, rows in ((loans.FACT_BASE, base), (loans.FACT_LOAN, mart.keyed_facts(base, mart.dimensions()))):
         # Old rows are added, so a table's mark stays what the loads have applied.
-        written.append((name, store.replace(name, upsert(mart.table(name), rows, "loan_id"),
+        written.append((name, store.replace(name, upsert_stored(mart.table(name), rows, "loan_id"),
                                             loans.watermark_stats(mart.watermark(name)))))
     mart.audit.record_many(written, "Incremental", run_ts.isoformat(sep=" "))
     store.replace(loans.STAGING, staging.unionByName(skipped), loans.watermark_stats(mart.watermark(loans.STAGING)))
@@ -154,7 +154,7 @@ def retire_vanished(mart: LoanMart, db_raw: DataFrame, api_raw: DataFrame) -> in
         return 0
     retired = store.read(RETIRED)
     for name in (loans.FACT_BASE, loans.FACT_LOAN):
-        store.replace(name, without_keys(mart.table(name), retired, "loan_id"),
+        store.replace(name, without_stored_keys(mart.table(name), retired, "loan_id"),
                       loans.watermark_stats(mart.watermark(name)))
     marked = staging.join(retired.withColumn("_retired", F.lit(True)), "loan_id", "left").select(
         *[(F.col(c) | F.col("_retired").isNotNull()).alias(c) if c == "is_deleted" else c for c in staging.columns])
