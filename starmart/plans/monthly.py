@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.incremental import without_keys
+from starmart.operators.incremental import without_stored_keys
 from starmart.sources.store import TableStore
 
 # Part of the loans without an issue date.
@@ -34,7 +34,7 @@ def upsert_by_month(store: TableStore, name: str, replaced: DataFrame, added: Da
     """
     changes = changed_months(store.read(name), replaced, added)
     touched = {month for month, (removed, new) in changes.items() if removed or new}
-    rows = without_keys(store.read_parts(name, touched), replaced, "loan_id").unionByName(added)
+    rows = without_stored_keys(store.read_parts(name, touched), replaced, "loan_id").unionByName(added)
     return store.replace_parts(name, rows, issue_month(), touched, stats)
 
 
