@@ -42,7 +42,7 @@ RAW_DB = "raw_sqlsrv_loan_data"
 RAW_API = "raw_api_loan_data"
 CHECK_REPORT = "data_checks"
 RAW_ROW_GROUP = 8 * 1024 * 1024
-# The feeds' rows as this load parsed them, and those that it stages.
+# The feeds' rows that this load parsed to stage or set aside, and those that it stages.
 PARSED = "stg_loans_parsed"
 BATCH = "stg_loans_batch"
 # Members of the six small dimensions.
@@ -214,6 +214,10 @@ class LoanMart:
         if stop_after == model:
             raise LoadInterrupted(f"stopped after {model}")
 
+    def parsed_feeds(self) -> DataFrame:
+        """All rows of the feeds as last extracted, in the staged layout with their parse errors."""
+        return loans.conform_feeds(self.store.read(RAW_DB), self.store.read(RAW_API))
+
     def stage(self, db_raw: DataFrame, api_raw: DataFrame, run_ts: datetime | str, *,
               full_refresh: bool | None = None, result: LoadResult | None = None,
               finished: dict | None = None, stop_after: str | None = None) -> LoadResult:
@@ -233,7 +237,9 @@ class LoanMart:
             # In small row groups, an extract in one large file is parsed by many tasks.
             run_concurrently([lambda: self.store.replace(RAW_DB, db_raw, row_group_bytes=RAW_ROW_GROUP),
                               lambda: self.store.replace(RAW_API, api_raw, row_group_bytes=RAW_ROW_GROUP)])
-            self.store.replace(PARSED, loans.conform_feeds(self.store.read(RAW_DB), self.store.read(RAW_API)))
+            parsed = self.parsed_feeds()
+            mark = None if full else self.watermark(loans.STAGING)
+            self.store.replace(PARSED, parsed if full else loans.new_or_rejected(parsed, mark))
             conformed = self.store.read(PARSED)
             self.store.replace(loans.QUARANTINE, conform_ops.rejected_rows(conformed))
             if full:

@@ -107,6 +107,11 @@ def staging_batch(conformed: DataFrame, mark: datetime) -> DataFrame:
     return newer_than(conform_ops.clean_rows(conformed), mark)
 
 
+def new_or_rejected(conformed: DataFrame, mark: datetime) -> DataFrame:
+    """Feed rows that an incremental load stages or sets aside."""
+    return conformed.where((F.size(conform_ops.ERRORS) > 0) | (F.col("last_updated") > ntz(mark)))
+
+
 def fact_batch(staged: DataFrame, mark: datetime, propagate_deletes: bool = True) -> DataFrame:
     """Staged rows that an incremental fact load applies (newer than ``mark``)."""
     increment = newer_than(staged, mark)

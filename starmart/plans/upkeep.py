@@ -114,6 +114,7 @@ def backfill(mart: LoanMart, run_ts: datetime | str) -> int:
     store = mart.store
     run_ts = loans.run_time(run_ts)
     staging = mart.table(loans.STAGING)
+    store.replace(PARSED, mart.parsed_feeds())
     found = conform_ops.clean_rows(without_stored_keys(mart.table(PARSED), staging, "loan_id"))
     n_staged = store.replace(SKIPPED, found.select(*staging.columns))
     if not n_staged:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans import diagnostics, loans
-from starmart.plans.load import LoadInterrupted, LoanMart
+from starmart.plans.load import PARSED, LoadInterrupted, LoanMart
 from starmart.session import new_run_dir
 from starmart.sources.feeds import LoanTables
 
@@ -38,6 +38,8 @@ def test_repeating_a_load_changes_only_the_audit_log(spark, tables):
         assert mart.store.current_version(m) == versions[m], m
         assert _same_rows(before[m], mart.table(m)), m
     assert mart.audit_log().count() == audited + 9
+    # Of the parsed feeds, only rows that the load stages or sets aside are stored.
+    assert _same_rows(mart.table(PARSED), mart.table(loans.QUARANTINE))
 
 
 def test_a_newer_deleted_row_is_applied_once(spark, tables):
