@@ -55,11 +55,11 @@ def with_places(table: DataFrame) -> DataFrame:
     return table.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
 
 
-def without_places(table: DataFrame, places: DataFrame) -> DataFrame:
-    """Rows of a stored table (as read from its Parquet files), but for those at ``places``.
+def with_marks(table: DataFrame, places: DataFrame) -> DataFrame:
+    """Rows of a stored table (as read from its Parquet files); ``_marked`` flags those at ``places``.
 
     The places reach every executor as one bit for each row of the table. Its rows are
-    filtered where they lie, however many of them go.
+    marked where they lie, however many there are.
     """
     chunk = F.floor(F.col("_row") / _CHUNK)
     # Dealt by chunk first, each string of bits is put together in one task.
@@ -70,7 +70,12 @@ def without_places(table: DataFrame, places: DataFrame) -> DataFrame:
     marked = F.getbit(byte.cast("int"), (F.col("_row") % 8).cast("int")) == 1
     return (with_places(table).withColumn("_chunk", chunk)
             .join(F.broadcast(marks), ["_file", "_chunk"], "left")
-            .where(~F.coalesce(marked, F.lit(False))).select(*table.columns))
+            .select(*table.columns, F.coalesce(marked, F.lit(False)).alias("_marked")))
+
+
+def without_places(table: DataFrame, places: DataFrame) -> DataFrame:
+    """Rows of a stored table, but for those at ``places`` (see ``with_marks``)."""
+    return with_marks(table, places).where("NOT _marked").drop("_marked")
 
 
 def without_stored_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:

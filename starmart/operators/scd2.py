@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.parsing import ntz
-from starmart.operators.incremental import PLACE, without_places
+from starmart.operators.incremental import PLACE, with_marks, with_places
 
 VALIDITY = ("valid_from", "valid_to", "is_current")
 
@@ -58,8 +58,7 @@ def attributes_differ(old: Sequence[Column], new: Sequence[Column], null_safe: b
 
 def scd2_merge(previous: DataFrame, source: DataFrame, *, sk: str, sk_expr: Column,
                keys: Sequence[str], attributes: Sequence[str], run_ts,
-               null_safe: bool = True, null_keys_match: bool = False,
-               mark_changes: bool = False) -> DataFrame:
+               null_safe: bool = True, null_keys_match: bool = False) -> DataFrame:
     """Merge one source version per member into a dimension's full history.
 
     - Every previous row is kept, closed history and repeated rows included.
@@ -71,9 +70,7 @@ def scd2_merge(previous: DataFrame, source: DataFrame, *, sk: str, sk_expr: Colu
 
     ``source`` must hold one row per member (``keys`` plus ``attributes``).
     Previous rows are joined to it by natural key, so the join never multiplies
-    rows; only current rows can change. With ``mark_changes`` a boolean column
-    ``_changed`` flags the rows this merge closed or opened. Further columns of
-    ``previous`` are kept; opened rows have NULL there.
+    rows; only current rows can change.
     """
     prefix = "_src_"
     src = source.select(*[F.col(c).alias(prefix + c) for c in (*keys, *attributes)],
@@ -89,8 +86,7 @@ def scd2_merge(previous: DataFrame, source: DataFrame, *, sk: str, sk_expr: Colu
         *kept_columns,
         F.when(close, ntz(run_ts)).otherwise(F.col("valid_to")).alias("valid_to"),
         F.when(close, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
-        close.alias("_changed"),
-    ).select(*previous.columns, "_changed")
+    ).select(*previous.columns)
 
     still_current = (joined.where(current & in_source & ~changed)
                      .select(*[F.col(prefix + k).alias(k) for k in keys]).distinct())
@@ -99,18 +95,44 @@ def scd2_merge(previous: DataFrame, source: DataFrame, *, sk: str, sk_expr: Colu
         new_members = source.join(still_current, cond, "left_anti")
     else:
         new_members = source.join(still_current, list(keys), "left_anti")
-    opened = (open_versions(new_members, sk, sk_expr, [*keys, *attributes], run_ts)
-              .withColumn("_changed", F.lit(True)))
-    merged = history.unionByName(opened, allowMissingColumns=True)
-    return merged if mark_changes else merged.drop("_changed")
+    opened = open_versions(new_members, sk, sk_expr, [*keys, *attributes], run_ts)
+    return history.unionByName(opened)
 
 
-def apply_changes(previous: DataFrame, changes: DataFrame) -> DataFrame:
-    """The history after a merge, from the stored history before and the rows the merge flagged.
+def merge_changes(previous: DataFrame, source: DataFrame, *, sk: str, sk_expr: Column,
+                  keys: Sequence[str], attributes: Sequence[str], run_ts,
+                  null_safe: bool = True, null_keys_match: bool = False) -> DataFrame:
+    """What ``scd2_merge`` changes in a stored history: versions to open and places to close.
 
-    ``changes`` are the closed rows, each with the place that it has in ``previous`` (see
-    ``with_places``), and the opened rows. The history is filtered where it lies, and the
-    merge need not be worked out again.
+    Opened versions have all columns of the dimension. A version to close has only its
+    place (``_file`` and ``_row``, see ``with_places``). Of the history, just the keys,
+    attributes and places of current rows are shuffled, once.
     """
-    closed = changes.where(F.col("_row").isNotNull())
-    return without_places(previous, closed).unionByName(changes.drop(*PLACE))
+    prefix = "_old_"
+    current = with_places(previous).where("is_current").select(
+        *[F.col(c).alias(prefix + c) for c in (*keys, *attributes)], *PLACE)
+    differs = attributes_differ([F.col(prefix + a) for a in attributes], [F.col(a) for a in attributes], null_safe)
+    found = F.col("_row").isNotNull()
+    member = Window.partitionBy(*keys)
+    pairs = (source.join(current, _key_match(source, current, keys, prefix, null_keys_match), "left")
+             .withColumn("_stays", F.bool_or(found & ~differs).over(member))
+             .withColumn("_number", F.row_number().over(member.orderBy(*PLACE))))
+    # A member's first pair also stands for the version that the member may get.
+    opens = ~F.col("_stays") & (F.col("_number") == 1)
+    steps = F.array_compact(F.array(F.when(found & differs, F.lit(False)), F.when(opens, F.lit(True))))
+    changes = pairs.select("*", F.explode(steps).alias("_opens"))
+    versions = open_versions(changes, sk, sk_expr, [*keys, *attributes, *PLACE, "_opens"], run_ts)
+    return versions.select(*[F.when(F.col("_opens") == (c not in PLACE), F.col(c)).alias(c)
+                             for c in (sk, *keys, *attributes, *VALIDITY, *PLACE)])
+
+
+def apply_changes(previous: DataFrame, changes: DataFrame, run_ts) -> DataFrame:
+    """The stored history after a merge at ``run_ts``, from the stored ``merge_changes``.
+
+    Versions are closed where they lie, and the merge need not be worked out again.
+    """
+    closed = F.col("_row").isNotNull()
+    history = with_marks(previous, changes.where(closed)).withColumns({
+        "valid_to": F.when(F.col("_marked"), ntz(run_ts)).otherwise(F.col("valid_to")),
+        "is_current": F.col("is_current") & ~F.col("_marked")})
+    return history.drop("_marked").unionByName(changes.where(~closed).drop(*PLACE))

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from starmart.functions.parsing import ntz
 from starmart.operators import conform as conform_ops
 from starmart.operators.audit import AuditLog, metrics_frame, utc_now
-from starmart.operators.incremental import WATERMARK_FLOOR, high_watermark, upsert_stored, with_places
+from starmart.operators.incremental import WATERMARK_FLOOR, high_watermark, upsert_stored
 from starmart.operators.scd2 import apply_changes
 from starmart.plans import loans, monthly
 from starmart.plans.quality import mart_checks
@@ -244,8 +244,7 @@ class LoanMart:
             self.store.replace(loans.QUARANTINE, conform_ops.rejected_rows(conformed))
             if full:
                 return loans.stage_full(conformed)
-            batch = loans.staging_batch(conformed, self.watermark(loans.STAGING))
-            if not self.store.replace(BATCH, batch):
+            if not self.store.replace(BATCH, loans.staging_batch(conformed, mark)):
                 return UNCHANGED
             return upsert_stored(self.store.read(loans.STAGING), self.store.read(BATCH), "loan_id")
         self._step(result, finished, run_key, loans.STAGING, build_staging, None, stop_after)
@@ -290,13 +289,11 @@ class LoanMart:
             previous = None if full else self.store.read(dim.table)
             if previous is None:
                 return loans.build_dimension(source, dim, run_ts)
-            merged = loans.merge_dimension(with_places(previous), source, dim, run_ts, null_safe=null_safe,
-                                           mark_changes=True)
-            # The few closed and opened rows are stored first; the new version follows from them.
+            # What closes and opens is stored first; the new version follows from it.
             changes = f"{dim.table}_changes"
-            if not self.store.replace(changes, merged.where("_changed").drop("_changed")):
+            if not self.store.replace(changes, loans.dimension_changes(previous, source, dim, run_ts, null_safe)):
                 return UNCHANGED
-            return apply_changes(previous.select(*dim.columns), self.store.read(changes))
+            return apply_changes(previous.select(*dim.columns), self.store.read(changes), run_ts)
 
         def unchanged_fact(name: str) -> tuple[bool, object]:
             mark = self.watermark(name)

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from starmart.functions.keys import BAD_STATUSES, GOOD_STATUSES, status_category, surrogate_key
 from starmart.functions.parsing import ntz
 from starmart.operators import conform as conform_ops
-from starmart.operators.incremental import PLACE, high_watermark, newer_than, upsert, without_stored_keys
-from starmart.operators.scd2 import open_versions, scd2_merge
+from starmart.operators.incremental import high_watermark, newer_than, upsert, without_stored_keys
+from starmart.operators.scd2 import merge_changes, open_versions, scd2_merge
 from starmart.operators.star import current_lookup, key_exceptions, lookup_join
 
 STAGING = "stg_loans_union"
@@ -200,18 +200,20 @@ def build_dimension(staged: DataFrame, dim: Dimension, run_ts,
 
 
 def merge_dimension(previous: DataFrame, staged: DataFrame, dim: Dimension, run_ts,
-                    null_safe: bool = True, rule: StatusRule = DEFAULT_STATUS_RULE,
-                    mark_changes: bool = False) -> DataFrame:
-    """Later build: type 2 merge of the live staged members into the stored history.
-
-    With ``mark_changes`` the result flags closed and opened rows in ``_changed``, and rows
-    of ``previous`` keep their places (see ``with_places``).
-    """
+                    null_safe: bool = True, rule: StatusRule = DEFAULT_STATUS_RULE) -> DataFrame:
+    """Later build: type 2 merge of the live staged members into the stored history."""
     members = dimension_members(live(staged), dim, rule)
-    return scd2_merge(previous.select(*dim.columns, *(PLACE if mark_changes else ())), members, sk=dim.sk, sk_expr=dim.sk_expr(),
+    return scd2_merge(previous.select(*dim.columns), members, sk=dim.sk, sk_expr=dim.sk_expr(),
                       keys=dim.keys, attributes=dim.attributes, run_ts=run_ts,
-                      null_safe=null_safe, null_keys_match=dim.null_keys_are_members,
-                      mark_changes=mark_changes)
+                      null_safe=null_safe, null_keys_match=dim.null_keys_are_members)
+
+
+def dimension_changes(previous: DataFrame, staged: DataFrame, dim: Dimension, run_ts,
+                      null_safe: bool = True) -> DataFrame:
+    """What ``merge_dimension`` changes in a stored dimension (see ``merge_changes``)."""
+    return merge_changes(previous, dimension_members(live(staged), dim), sk=dim.sk, sk_expr=dim.sk_expr(),
+                         keys=dim.keys, attributes=dim.attributes, run_ts=run_ts,
+                         null_safe=null_safe, null_keys_match=dim.null_keys_are_members)
 
 
 def new_members(previous: DataFrame, staged: DataFrame, dim: Dimension, run_ts) -> DataFrame:

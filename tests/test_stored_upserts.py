@@ -7,6 +7,7 @@ import re
 import pytest
 
 from starmart.operators.incremental import without_keys, without_stored_keys
+from starmart.operators.scd2 import apply_changes
 from starmart.plans import loans
 from starmart.session import new_run_dir
 from starmart.sources.feeds import LoanTables
@@ -62,3 +63,28 @@ def test_customer_keys_off_the_formula_are_looked_up(spark, sf001):
     keyed, expected = loans.build_fact_loan(base, dims, listed), loans.build_fact_loan(base, dims)
     assert listed.where("customer_sk IS NULL").count() and listed.where("customer_sk LIKE 'old-%'").count()
     assert keyed.exceptAll(expected).count() == expected.exceptAll(keyed).count() == 0
+
+
+@pytest.mark.parametrize("null_safe", [True, False])
+@pytest.mark.parametrize("dim", [loans.CUSTOMER, loans.CREDIT_GRADE], ids=lambda d: d.table)
+def test_stored_changes_give_the_merged_history(spark, sf001, no_broadcast, dim, null_safe):
+    staged = LoanTables(spark, sf001).staging_prev()
+    store = TableStore(spark, new_run_dir(spark, "merge-test"))
+    known = staged.where("crc32(loan_id) % 4 > 0 AND crc32(sub_grade) % 4 > 0")
+    first = loans.build_dimension(known, dim, "2025-04-01 02:00:00")
+    if dim is loans.CUSTOMER:
+        # Made up for the test: changed, missing and repeated attributes, and members without a current row.
+        first = first.selectExpr("* EXCEPT (emp_title, is_current)", "crc32(customer_id) % 7 > 0 AS is_current",
+                                 "CASE crc32(customer_id) % 5 WHEN 0 THEN 'other' WHEN 1 THEN NULL ELSE emp_title END AS emp_title")
+        first = first.unionByName(first.where("crc32(customer_id) % 3 = 0")).unionByName(
+            first.where("crc32(customer_id) % 11 = 0").selectExpr("* EXCEPT (emp_title)", "'third' AS emp_title"))
+    store.replace("dim", first.select(*dim.columns))
+    history, run_ts = store.read("dim"), "2025-07-01 02:00:00"
+    changes = loans.dimension_changes(history, staged, dim, run_ts, null_safe)
+    if dim is loans.CUSTOMER:
+        # The history is shuffled once, without its surrogate keys and validity.
+        assert plan(changes).count("dim/v00000001") == 1 and max(shuffled_columns(changes)) <= 6
+    assert store.replace("changes", changes)
+    merged = apply_changes(history, store.read("changes"), run_ts)
+    expected = loans.merge_dimension(history, staged, dim, run_ts, null_safe)
+    assert merged.exceptAll(expected).count() == expected.exceptAll(merged).count() == 0
