@@ -33,14 +33,19 @@ def mart_checks(dims: Mapping[str, DataFrame], fact_loan: DataFrame) -> DataFram
     """
     parts = []
     small = [d for d in FACT_LOAN_KEYS if d is not CUSTOMER]
-    # Customer keys grow with the data: they are counted, not joined.
+    # Customer keys grow with the data: they are counted, not joined, once for both of their tests.
     customers = key_faults(dims[CUSTOMER.table], CUSTOMER.sk, fact_loan, CUSTOMER.sk)
+    parts.append(customers.select(F.explode(F.array(*[
+        F.struct(F.lit(table).alias("table_name"), F.lit(CUSTOMER.sk).alias("column_name"),
+                 F.lit(check).alias("check_name"), F.col(faults).cast("bigint").alias("failures"))
+        for table, check, faults in ((CUSTOMER.table, "unique", "repeated"), (FACT_LOAN, "relationships", "orphans"))
+    ])).alias("t")).select("t.*"))
     for dim in DIMENSIONS:
         table = dims[dim.table]
-        current = table.where(F.coalesce(F.col("is_current"), F.lit(False)))
-        repeated = (customers.select(F.col("repeated").alias("failures")) if dim is CUSTOMER
-                    else duplicate_values(current, dim.sk).agg(F.count(F.lit(1)).alias("failures")))
-        parts.append(_row(repeated, dim.table, dim.sk, "unique"))
+        if dim is not CUSTOMER:
+            current = table.where(F.coalesce(F.col("is_current"), F.lit(False)))
+            parts.append(_row(duplicate_values(current, dim.sk).agg(F.count(F.lit(1)).alias("failures")),
+                              dim.table, dim.sk, "unique"))
         parts.append(_row(table.agg(F.count(F.when(F.col(dim.sk).isNull(), 1)).alias("failures")),
                           dim.table, dim.sk, "not_null"))
     parts.append(_row(duplicate_values(fact_loan, "loan_id").agg(F.count(F.lit(1)).alias("failures")),
@@ -60,6 +65,5 @@ def mart_checks(dims: Mapping[str, DataFrame], fact_loan: DataFrame) -> DataFram
     for i, dim in enumerate(small):
         parts.append(_row(orphan_counts.select(F.col(f"o{i}").alias("failures")),
                           FACT_LOAN, dim.sk, "relationships"))
-    parts.append(_row(customers.select(F.col("orphans").alias("failures")), FACT_LOAN, CUSTOMER.sk, "relationships"))
     report = reduce(DataFrame.unionByName, parts)
     return report.withColumn("passed", F.col("failures") == 0)

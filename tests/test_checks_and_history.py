@@ -10,6 +10,7 @@ from starmart.operators.checks import duplicate_values, null_profile, orphans
 from starmart.plans import diagnostics, loans
 from starmart.plans.quality import mart_checks
 from tests.test_dimensions import staged
+from tests.test_plans import plan
 
 D = dt.datetime
 
@@ -45,6 +46,13 @@ def test_mart_checks_report_each_fault(spark):
     assert sum(report.values()) == 4
 
 
+def test_mart_checks_count_customer_keys_once(spark):
+    rows = staged(spark, [dict(member_id="a", grade="A", sub_grade="A1")])
+    dims = {d.table: loans.build_dimension(rows, d, "2025-07-01 02:00:00") for d in loans.DIMENSIONS}
+    report = mart_checks(dims, loans.build_fact_loan(loans.build_fact_base(rows), dims))
+    assert len({line for line in plan(report).splitlines() if "partial_sum(parents" in line}) == 1
+
+
 def _brute_force(rows):
     never = D(9999, 1, 1)
     covers = lambda r: r[1] < (r[2] or never)  # an empty span covers no moment
