@@ -29,12 +29,15 @@ def key_faults(parent: DataFrame, parent_key: str, child: DataFrame, child_key:
 
     ``repeated`` counts the values that several current parent rows have, ``orphans`` the
     child rows whose non-NULL key no parent row has. Both sides are counted per value
-    before the shuffle; no rows are joined.
+    before the shuffle; no rows are joined. Keys in hexadecimal text travel as bytes.
     """
     current = F.coalesce(F.col("is_current"), F.lit(False)).cast("int")
     uses = (parent.select(F.col(parent_key).alias("key"), current.alias("current"), F.lit(1).alias("parents"), F.lit(0).alias("children"))
             .unionAll(child.select(F.col(child_key), F.lit(0), F.lit(0), F.lit(1))))
-    counts = uses.where("key IS NOT NULL").groupBy("key").agg(
+    code = F.unhex("key")
+    is_hex = F.coalesce(F.lower(F.hex(code)) == F.col("key"), F.lit(False))
+    counts = uses.where("key IS NOT NULL").groupBy(
+        F.when(is_hex, code).alias("code"), F.when(~is_hex, F.col("key")).alias("text")).agg(
         *[F.sum(c).alias(c) for c in ("current", "parents", "children")])
     return counts.agg(F.count(F.when(F.col("current") > 1, 1)).alias("repeated"),
                       F.coalesce(F.sum(F.when(F.col("parents") == 0, F.col("children"))), F.lit(0)).alias("orphans"))

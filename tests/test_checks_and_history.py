@@ -6,7 +6,7 @@ import datetime as dt
 import itertools
 import random
 
-from starmart.operators.checks import duplicate_values, null_profile, orphans
+from starmart.operators.checks import duplicate_values, key_faults, null_profile, orphans
 from starmart.plans import diagnostics, loans
 from starmart.plans.quality import mart_checks
 from tests.test_dimensions import staged
@@ -46,6 +46,13 @@ def test_mart_checks_report_each_fault(spark):
     assert sum(report.values()) == 4
 
 
+def test_key_faults_tell_keys_of_any_text_apart(spark):
+    keys = ["0a0b", "0A0B", "a0b", "", "x", None]
+    parent = spark.createDataFrame([(k, True) for k in keys[:3] + keys[:1]], "k string, is_current boolean")
+    child = spark.createDataFrame([(k,) for k in keys * 2], "c string")
+    assert tuple(key_faults(parent, "k", child, "c").first()) == (1, 4)
+
+
 def test_mart_checks_count_customer_keys_once(spark):
     rows = staged(spark, [dict(member_id="a", grade="A", sub_grade="A1")])
     dims = {d.table: loans.build_dimension(rows, d, "2025-07-01 02:00:00") for d in loans.DIMENSIONS}
