@@ -167,12 +167,15 @@ def surrogate_key_collisions(staged: DataFrame) -> DataFrame:
 def multiset_differences(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Keys whose multiset of rows differs between two tables, with row counts.
 
-    Copies of each whole row are counted on both sides in one grouping, then
-    compared per key.
+    Copies of each row are counted on both sides in one grouping, then compared per
+    key. A row is told from others of its key by a 64-bit hash of its columns, so
+    only keys and hashes are shuffled.
     """
-    sides = (left.withColumns({"_l": F.lit(1), "_r": F.lit(0)})
-             .unionByName(right.withColumns({"_l": F.lit(0), "_r": F.lit(1)})))
-    rows = sides.groupBy(*left.columns).agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
+    # A hash passes over NULLs; with the flags a value that moves to another column counts.
+    content = F.xxhash64(*[x for c in left.columns for x in (F.col(c), F.col(c).isNull())])
+    sides = (left.select(key, content.alias("_row"), F.lit(1).alias("_l"), F.lit(0).alias("_r"))
+             .unionByName(right.select(key, content.alias("_row"), F.lit(0).alias("_l"), F.lit(1).alias("_r"))))
+    rows = sides.groupBy(key, "_row").agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
     return (rows.groupBy(key)
             .agg(F.sum("_l").alias("n_left"), F.sum("_r").alias("n_right"),
                  F.bool_or(F.col("_l") != F.col("_r")).alias("_differs"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+import re
 
 from starmart.operators.checks import duplicate_values, key_faults, null_profile, orphans
 from starmart.plans import diagnostics, loans
@@ -60,6 +61,18 @@ def test_mart_checks_count_customer_keys_once(spark):
     assert len({line for line in plan(report).splitlines() if "partial_sum(parents" in line}) == 1
 
 
+def test_reconcile_finds_a_value_moved_to_another_column(spark):
+    rows = [("1", "x", None), ("2", "x", "y"), ("3", None, None), ("3", None, None), (None, "x", None)]
+    other = [("1", None, "x"), ("2", "x", "y"), ("3", None, None), (None, "x", None), ("4", "x", "x")]
+    left, right = (spark.createDataFrame(r, "loan_id string, a string, b string") for r in (rows, other))
+    found = diagnostics.reconcile(left, right)
+    assert sorted(map(tuple, found.collect())) == [
+        ("1", 1, 1, "changed"), ("3", 2, 1, "changed"), ("4", 0, 1, "missing")]
+    wide = left.selectExpr("*", *[f"a AS c{i}" for i in range(9)])
+    shuffled = [int(n) for n in re.findall(r"\) Exchange\nInput \[(\d+)\]", plan(diagnostics.reconcile(wide, wide)))]
+    assert shuffled and max(shuffled) <= 5
+
+
 def _brute_force(rows):
     never = D(9999, 1, 1)
     covers = lambda r: r[1] < (r[2] or never)  # an empty span covers no moment
