@@ -40,6 +40,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 _VERSION = re.compile(r"^v(\d{8})$")
+# Surrogate keys are hexadecimal text, which Spark's default codec hardly shrinks.
+CODEC = "zstd"
 
 
 def _jsonable(value):
@@ -158,7 +160,7 @@ class TableStore:
         metrics += [expr.alias(key) for key, expr in (stats or {}).items()]
         observed = df.observe(observation, *metrics)
         try:
-            writer = observed.write.mode("errorifexists")
+            writer = observed.write.mode("errorifexists").option("compression", CODEC)
             if row_group_bytes:
                 writer = writer.option("parquet.block.size", row_group_bytes)
             writer.parquet(target)
@@ -195,7 +197,7 @@ class TableStore:
                                  *[expr.alias(key) for key, expr in (stats or {}).items()])
         target = f"{self.table_dir(name)}/{folder}"
         try:
-            observed.write.partitionBy("part").mode("errorifexists").parquet(target)
+            observed.write.partitionBy("part").mode("errorifexists").option("compression", CODEC).parquet(target)
             values = observation.get
             counts = []
             if values["rows"]:

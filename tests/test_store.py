@@ -38,3 +38,10 @@ def test_append_only_log(spark):
     store.append("log", spark.range(2))
     store.append("log", spark.range(3))
     assert store.read_log("log").count() == 5
+
+
+def test_hexadecimal_keys_are_stored_in_little_more_than_their_bytes(spark):
+    store = TableStore(spark, new_run_dir(spark, "store-test"))
+    store.replace("t", spark.range(0, 50_000, 1, 1).selectExpr("md5(cast(id AS string)) AS k"))
+    [size] = spark.read.format("binaryFile").load(f"{store.current_path('t')}/*.parquet").select("length").first()
+    assert size < 50_000 * 20
