@@ -80,6 +80,23 @@ def test_large_regions_of_paragraphs_are_linked_without_pairs(spark, monkeypatch
     assert largest[0] in (None, 1)
 
 
+def test_only_sets_near_a_smaller_one_leave_out_several_runs(spark, monkeypatch):
+    rng = random.Random(9)
+    hub, other = prose(rng, 19), prose(rng, 12)
+    texts = [[*hub[:18], f"x{k}"] for k in range(100)]
+    # Twelve words over and over have twelve runs; with three more before them, fifteen.
+    texts += [(other * 2)[:19], ["x", "y", "z", *(other * 2)[:16]]]
+    members = spark.createDataFrame([(1, k, " ".join(words)) for k, words in enumerate(texts)],
+                                    "region long, set_key long, text string")
+    tables = {}
+    monkeypatch.setattr(regions, "stored", lambda df, label: tables.setdefault(label, df.localCheckpoint()))
+    links = regions.links_by_rest(members, 0.8, 5, 15)
+    found = {r.node: r.component for r in connected_components(links).collect()}
+    assert found == {k: 0 for k in range(100)} | {100: 100, 101: 100}
+    listed = {r.set_key: r["count"] for r in tables["rests"].groupBy("set_key").count().collect()}
+    assert listed == {k: 1 + 15 for k in range(100)} | {100: 1 + 12, 101: 1 + 15 + 105 + 455}
+
+
 def test_odd_rows_of_groups(spark):
     found = near_duplicate_groups(documents(spark, ODD)).collect()
     assert len(found) == len(ODD)
